@@ -1,35 +1,43 @@
-"""Column expressions shared by the feed cleaners.
+"""Expressions shared by the feed cleaners.
 
-Every helper returns a ``Column`` built from Spark's own functions, so the
-work stays inside whole-stage code generation; nothing here evaluates Python
-per row.
+Helpers named ``*_sql`` return Spark SQL expression text, composed into one
+expression per output column and parsed once on the JVM; the others wrap
+them as ``Column`` objects. Everything runs inside Spark's generated code;
+nothing here evaluates Python per row.
 """
 
-from tillwright.functions.fields import arity, field, split_fields
-from tillwright.functions.money import is_signed_decimal, is_unsigned_decimal, unit_price
-from tillwright.functions.text import strip_leading_zeros, trim_control
+from tillwright.functions.fields import arity, arity_sql, field, field_sql, split_fields, split_sql
+from tillwright.functions.money import signed_decimal_sql, unit_price_sql, unsigned_decimal_sql
+from tillwright.functions.text import strip_leading_zeros, strip_zeros_sql, trim_control, trim_sql
 from tillwright.functions.times import (
-    local_epoch_millis,
+    DEFAULT_ZONE,
+    epoch_millis_sql,
     local_text_to_epoch_millis,
-    promotion_date,
-    promotion_minutes,
-    promotion_instant,
-    trade_seconds_text,
+    promotion_date_sql,
+    promotion_instant_sql,
+    promotion_minutes_sql,
+    trade_seconds_sql,
 )
 
 __all__ = [
     "arity",
+    "arity_sql",
     "field",
+    "field_sql",
     "split_fields",
-    "is_signed_decimal",
-    "is_unsigned_decimal",
-    "unit_price",
+    "split_sql",
+    "signed_decimal_sql",
+    "unit_price_sql",
+    "unsigned_decimal_sql",
     "strip_leading_zeros",
+    "strip_zeros_sql",
     "trim_control",
-    "local_epoch_millis",
+    "trim_sql",
+    "DEFAULT_ZONE",
+    "epoch_millis_sql",
     "local_text_to_epoch_millis",
-    "promotion_date",
-    "promotion_minutes",
-    "promotion_instant",
-    "trade_seconds_text",
+    "promotion_date_sql",
+    "promotion_instant_sql",
+    "promotion_minutes_sql",
+    "trade_seconds_sql",
 ]

@@ -3,6 +3,9 @@
 Feed lines are split on tab with no quoting, keeping trailing empty fields.
 Fields are addressed from zero; a missing field reads as null instead of
 raising, which ANSI mode would otherwise do for an out-of-range index.
+
+Helpers here build Spark SQL expression text: a whole rule is then parsed
+once on the JVM rather than assembled from many small ``Column`` calls.
 """
 
 from __future__ import annotations
@@ -11,17 +14,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def split_fields(text: Column | str) -> Column:
+def split_sql(text: str = "text") -> str:
     """Split a decoded line on tab, keeping empty fields (limit -1)."""
-    return F.split(F.col(text) if isinstance(text, str) else text, "\t", -1)
+    return rf"split({text}, '\t', -1)"
 
 
-def field(fields: Column | str, index: int) -> Column:
-    """Zero-based field ``index`` of a split line, null when the line is shorter."""
-    arr = F.col(fields) if isinstance(fields, str) else fields
-    return F.get(arr, F.lit(index))
+def field_sql(index: int | str, fields: str = "f") -> str:
+    """Field ``index`` (a number or an int expression) of a split line; null when absent."""
+    return f"get({fields}, {index})"
 
 
-def arity(fields: Column | str) -> Column:
+def arity_sql(fields: str = "f") -> str:
     """Number of fields of a split line."""
-    return F.size(F.col(fields) if isinstance(fields, str) else fields)
+    return f"size({fields})"
+
+
+def split_fields(text: str = "text") -> Column:
+    """Column of :func:`split_sql`."""
+    return F.expr(split_sql(text))
+
+
+def field(fields: str, index: int) -> Column:
+    """Column of :func:`field_sql`."""
+    return F.expr(field_sql(index, fields))
+
+
+def arity(fields: str = "f") -> Column:
+    """Column of :func:`arity_sql`."""
+    return F.expr(arity_sql(fields))

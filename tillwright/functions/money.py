@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 QUANTITY_TYPE = "decimal(18,3)"
 MONEY_TYPE = "decimal(18,2)"
 SUM_QUANTITY_TYPE = "decimal(28,3)"
 SUM_MONEY_TYPE = "decimal(28,2)"
 
-_UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-_SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_UNSIGNED_DECIMAL = "'^[0-9]+([.][0-9]+)?$'"
+_SIGNED_DECIMAL = "'^-?[0-9]+([.][0-9]+)?$'"
 
 
-def is_unsigned_decimal(c: Column) -> Column:
+def unsigned_decimal_sql(x: str) -> str:
     """Digits, optionally a point and more digits; false for null."""
-    return F.coalesce(c.rlike(_UNSIGNED_DECIMAL), F.lit(False))
+    return f"coalesce({x} RLIKE {_UNSIGNED_DECIMAL}, false)"
 
 
-def is_signed_decimal(c: Column) -> Column:
-    """As :func:`is_unsigned_decimal`, with an optional leading minus sign."""
-    return F.coalesce(c.rlike(_SIGNED_DECIMAL), F.lit(False))
+def signed_decimal_sql(x: str) -> str:
+    """As :func:`unsigned_decimal_sql`, with an optional leading minus sign."""
+    return f"coalesce({x} RLIKE {_SIGNED_DECIMAL}, false)"
 
 
-def unit_price(gross: Column, quantity: Column) -> Column:
+def unit_price_sql(gross: str, quantity: str) -> str:
     """``gross / quantity`` in double precision, rounded to cents.
 
     Rounding is half-even on the exact binary value of the double quotient
@@ -32,7 +29,6 @@ def unit_price(gross: Column, quantity: Column) -> Column:
     5.35 / 2 gives 2.67 and 4.45 / 2 gives 2.23. The result is null when the
     quantity is zero or the gross is not a number.
     """
-    g = gross.try_cast("double")
-    q = quantity.try_cast("double")
-    quotient = F.when((q != 0) & ~F.isnan(g), g / q)
-    return F.call_function("format_number", quotient, F.lit("0.00")).try_cast(MONEY_TYPE)
+    g, q = f"try_cast({gross} AS double)", f"try_cast({quantity} AS double)"
+    quotient = f"CASE WHEN {q} <> 0 AND NOT isnan({g}) THEN {g} / {q} END"
+    return f"try_cast(format_number({quotient}, '0.00') AS {MONEY_TYPE})"

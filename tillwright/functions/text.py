@@ -6,18 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing characters at or below U+0020 (space and all ASCII
-# control characters), the set Java's String.trim removes.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# control characters), the set Java's String.trim removes. Written as a SQL
+# string literal, whose backslashes are unescaped once by the parser.
+_EDGE_CONTROL = r"'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
 
 
-def trim_control(c: Column) -> Column:
+def trim_sql(x: str) -> str:
     """Remove leading and trailing characters at or below U+0020.
 
     Spark's ``trim`` only removes spaces, so a ``\\r`` or tab would survive.
     """
-    return F.regexp_replace(c, _EDGE_CONTROL, "")
+    return f"regexp_replace({x}, {_EDGE_CONTROL}, '')"
 
 
-def strip_leading_zeros(c: Column) -> Column:
+def strip_zeros_sql(x: str) -> str:
     """Drop leading ``0`` characters; a code of zeros only becomes ``''``."""
-    return F.regexp_replace(c, r"^0+", "")
+    return f"regexp_replace({x}, '^0+', '')"
+
+
+def trim_control(c: str) -> Column:
+    """Column of :func:`trim_sql` over SQL expression ``c``."""
+    return F.expr(trim_sql(c))
+
+
+def strip_leading_zeros(c: str) -> Column:
+    """Column of :func:`strip_zeros_sql` over SQL expression ``c``."""
+    return F.expr(strip_zeros_sql(c))

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions import trim_control
+from tillwright.functions import trim_sql
 
 STAGED_COLUMNS = [
     "bar_code",
@@ -139,9 +139,9 @@ def join_promotions(staged: DataFrame, promotions: DataFrame, scope: Sequence[st
     )
 
 
-def promotion_flag(promotion_type: Column) -> Column:
-    """1 when the promotion type is present and not blank, else 0."""
-    return F.when(F.length(trim_control(promotion_type)) > 0, F.lit(1)).otherwise(F.lit(0))
+def promotion_flag(promotion_type: str = "promotion_type") -> Column:
+    """1 when the promotion type (a column name) is present and not blank, else 0."""
+    return F.expr(f"CASE WHEN length({trim_sql(promotion_type)}) > 0 THEN 1 ELSE 0 END")
 
 
 def build_staged_rows(
@@ -163,6 +163,6 @@ def build_final_rows(
 ) -> DataFrame:
     """Final rows: paid staged rows with canonical product, shop and promotions."""
     enriched = join_promotions(join_shop_map(join_product_map(paid_staged, product_map), shop_map), promotions, scope)
-    enriched = enriched.withColumn("promotion", promotion_flag(F.col("promotion_type")))
+    enriched = enriched.withColumn("promotion", promotion_flag("promotion_type"))
     extra = ITEM_LINEAGE if lineage else []
     return enriched.select(*FINAL_COLUMNS, *extra)

@@ -1,7 +1,7 @@
 """Sale-item lines: validation, typed sale lines, quarantine and returns.
 
-A line is judged alone, so every rule is a Column expression over its own
-fields and the whole cleaner is one narrow projection (no shuffle). One
+A line is judged alone, so every rule is an expression over its own fields
+and the whole cleaner is a narrow projection (no shuffle). One
 ``reject_reason`` column names the first rule a line fails; accepted and
 quarantined lines are two filters on it, so every non-blank line lands in
 exactly one of them.
@@ -9,19 +9,19 @@ exactly one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions import (
-    arity,
-    field,
-    is_signed_decimal,
-    is_unsigned_decimal,
-    local_text_to_epoch_millis,
-    split_fields,
-    strip_leading_zeros,
-    trade_seconds_text,
-    unit_price,
+    arity_sql,
+    epoch_millis_sql,
+    field_sql,
+    signed_decimal_sql,
+    split_sql,
+    strip_zeros_sql,
+    trade_seconds_sql,
+    unit_price_sql,
+    unsigned_decimal_sql,
 )
 from tillwright.functions.money import MONEY_TYPE, QUANTITY_TYPE, SUM_MONEY_TYPE, SUM_QUANTITY_TYPE
 from tillwright.functions.times import DEFAULT_ZONE
@@ -54,71 +54,52 @@ SALE_ITEM_COLUMNS = [
     "day",
 ]
 
+F0, F2, F3, F6, F9, F10, F11 = (field_sql(i) for i in (0, 2, 3, 6, 9, 10, 11))
 
-def _f(i: int) -> Column:
-    return field("f", i)
+# Rules shared by sale and return lines: exact arity, no header, not void.
+_ARITY = f"{arity_sql()} <> {ITEM_ARITY}"
+_HEADER = f"contains({F0}, '{RECEIPT_HEADER}')"
+_VOID = f"contains({F0}, '{VOID_MARKER}')"
+
+ITEM_REJECT_REASON = f"""CASE
+    WHEN {_ARITY} THEN 'arity'
+    WHEN {_HEADER} THEN 'header'
+    WHEN {_VOID} THEN 'void'
+    WHEN startswith({F9}, '-') OR startswith({F11}, '-') THEN 'negative'
+    WHEN length({F2}) < 20 THEN 'short_time'
+    WHEN trade_date_timestamp IS NULL THEN 'bad_time'
+    WHEN length({F3}) < 4 THEN 'shop'
+    WHEN NOT {unsigned_decimal_sql(F9)} OR NOT {unsigned_decimal_sql(F11)}
+      OR try_cast({F9} AS {QUANTITY_TYPE}) IS NULL OR try_cast({F11} AS {MONEY_TYPE}) IS NULL THEN 'bad_number'
+END"""
 
 
 def item_fields(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Split item lines once and derive the parsed time columns every rule needs."""
-    seconds = trade_seconds_text(_f(2))
-    return (
-        decoded.withColumn("f", split_fields("text"))
-        .withColumn("trade_date_time", seconds)
-        .withColumn("trade_date_timestamp", local_text_to_epoch_millis(F.col("trade_date_time"), zone))
-    )
-
-
-def _common_guards() -> list[tuple[str, Column]]:
-    """Rules shared by sale and return lines, except the sign and number rules."""
-    return [
-        ("arity", arity("f") != ITEM_ARITY),
-        ("header", _f(0).contains(RECEIPT_HEADER)),
-        ("void", _f(0).contains(VOID_MARKER)),
-    ]
-
-
-def item_reject_reason() -> Column:
-    """First failing rule of an item line (null when the line is accepted)."""
-    rules = _common_guards() + [
-        ("negative", _f(9).startswith("-") | _f(11).startswith("-")),
-        ("short_time", F.length(_f(2)) < 20),
-        ("bad_time", F.col("trade_date_timestamp").isNull()),
-        ("shop", F.length(_f(3)) < 4),
-        (
-            "bad_number",
-            ~is_unsigned_decimal(_f(9))
-            | ~is_unsigned_decimal(_f(11))
-            | _f(9).try_cast(QUANTITY_TYPE).isNull()
-            | _f(11).try_cast(MONEY_TYPE).isNull(),
-        ),
-    ]
-    reason = F.when(rules[0][1], F.lit(rules[0][0]))
-    for name, test in rules[1:]:
-        reason = reason.when(test, F.lit(name))
-    return reason
+    return decoded.selectExpr("*", f"{split_sql()} AS f").selectExpr(
+        "*", f"{trade_seconds_sql(F2)} AS trade_date_time"
+    ).selectExpr("*", f"{epoch_millis_sql('trade_date_time', zone)} AS trade_date_timestamp")
 
 
 def judged_items(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Item lines with their split fields and ``reject_reason``."""
-    return item_fields(decoded, zone).withColumn("reject_reason", item_reject_reason())
-
-
-def _sale_projection() -> list[Column]:
-    return [
-        *[F.col(c) for c in LINEAGE],
-        _f(0).alias("flow_no"),
-        F.col("banner").alias("banner_code"),
-        F.substring(_f(3), 1, 4).alias("retailer_shop_code"),
-        strip_leading_zeros(_f(6)).alias("good_code"),
-        F.col("trade_date_time"),
-        F.col("trade_date_timestamp"),
-        F.lit(None).cast("string").alias("card_code"),
-        _f(9).try_cast(QUANTITY_TYPE).alias("quantity"),
-        unit_price(_f(10), _f(9)).alias("price"),
-        _f(11).try_cast(MONEY_TYPE).alias("amount"),
-        F.to_date(F.substring("trade_date_time", 1, 10)).alias("day"),
-    ]
+    return item_fields(decoded, zone).selectExpr("*", f"{ITEM_REJECT_REASON} AS reject_reason")
+
+
+SALE_PROJECTION = [
+    *LINEAGE,
+    f"{F0} AS flow_no",
+    "banner AS banner_code",
+    f"substring({F3}, 1, 4) AS retailer_shop_code",
+    f"{strip_zeros_sql(F6)} AS good_code",
+    "trade_date_time",
+    "trade_date_timestamp",
+    "CAST(NULL AS string) AS card_code",
+    f"try_cast({F9} AS {QUANTITY_TYPE}) AS quantity",
+    f"{unit_price_sql(F10, F9)} AS price",
+    f"try_cast({F11} AS {MONEY_TYPE}) AS amount",
+    "to_date(substring(trade_date_time, 1, 10)) AS day",
+]
 
 
 def clean_sale_items(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -127,41 +108,36 @@ def clean_sale_items(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     ``day`` is the trade date, not the drop day, so a late line lands under
     the day it was sold. Repeated lines stay.
     """
-    return judged_items(decoded, zone).where(F.col("reject_reason").isNull()).select(*_sale_projection())
+    return judged_items(decoded, zone).where("reject_reason IS NULL").selectExpr(*SALE_PROJECTION)
 
 
 def quarantine_sale_items(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Rejected item lines with the first rule they fail and their text."""
     return (
         judged_items(decoded, zone)
-        .where(F.col("reject_reason").isNotNull())
-        .select(*LINEAGE, F.col("reject_reason").alias("reason"), "text")
+        .where("reject_reason IS NOT NULL")
+        .selectExpr(*LINEAGE, "reject_reason AS reason", "text")
     )
 
 
+# Lines the sign rule alone rejects: otherwise well formed, f9 negative and
+# both f9 and f11 signed decimal numbers.
+_RETURN_LINE = f"""NOT ({_ARITY}) AND NOT {_HEADER} AND NOT {_VOID}
+    AND startswith({F9}, '-') AND length({F2}) >= 20 AND trade_date_timestamp IS NOT NULL
+    AND length({F3}) >= 4 AND {signed_decimal_sql(F9)} AND {signed_decimal_sql(F11)}"""
+
+
 def return_lines(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Lines the sign rule alone rejects: negative quantity, otherwise well formed."""
-    ok = F.lit(True)
-    for _, test in _common_guards():
-        ok = ok & ~test
-    ok = (
-        ok
-        & _f(9).startswith("-")
-        & (F.length(_f(2)) >= 20)
-        & F.col("trade_date_timestamp").isNotNull()
-        & (F.length(_f(3)) >= 4)
-        & is_signed_decimal(_f(9))
-        & is_signed_decimal(_f(11))
-    )
+    """Return lines with retailer shop, trade day and signed quantity and amount."""
     return (
         item_fields(decoded, zone)
-        .where(ok)
-        .select(
+        .where(_RETURN_LINE)
+        .selectExpr(
             "banner",
-            F.substring(_f(3), 1, 4).alias("retailer_shop_code"),
-            F.to_date(F.substring("trade_date_time", 1, 10)).alias("day"),
-            _f(9).try_cast(QUANTITY_TYPE).alias("quantity"),
-            _f(11).try_cast(MONEY_TYPE).alias("amount"),
+            f"substring({F3}, 1, 4) AS retailer_shop_code",
+            "to_date(substring(trade_date_time, 1, 10)) AS day",
+            f"try_cast({F9} AS {QUANTITY_TYPE}) AS quantity",
+            f"try_cast({F11} AS {MONEY_TYPE}) AS amount",
         )
     )
 
@@ -179,7 +155,7 @@ def returns_by_shop_day(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     )
 
 
-_DOT_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_DOT_MILLIS = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$'"
 
 
 def normalize_fractional_times(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -188,15 +164,13 @@ def normalize_fractional_times(decoded: DataFrame, zone: str = DEFAULT_ZONE) ->
     Covers item lines with at least three fields that are not headers; a time
     not of the exact form ``yyyy-MM-dd HH:mm:ss.fff`` gives nulls.
     """
-    raw = _f(2)
-    seconds = F.when(raw.rlike(_DOT_MILLIS), F.expr("substring(f[2], 1, length(f[2]) - 4)"))
     return (
-        decoded.select(*LINEAGE, split_fields("text").alias("f"))
-        .where((arity("f") >= 3) & ~_f(0).contains(RECEIPT_HEADER))
-        .select(
+        decoded.selectExpr(*LINEAGE, f"{split_sql()} AS f")
+        .where(f"{arity_sql()} >= 3 AND NOT {_HEADER}")
+        .selectExpr(
             *LINEAGE,
-            raw.alias("raw_time"),
-            seconds.alias("seconds_time"),
+            f"{F2} AS raw_time",
+            f"CASE WHEN {F2} RLIKE {_DOT_MILLIS} THEN substring({F2}, 1, length({F2}) - 4) END AS seconds_time",
         )
-        .withColumn("epoch_ms", local_text_to_epoch_millis(F.col("seconds_time"), zone))
+        .selectExpr("*", f"{epoch_millis_sql('seconds_time', zone)} AS epoch_ms")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions import arity, field, split_fields
+from tillwright.functions import arity_sql, field_sql, split_sql
 from tillwright.operators.items import RECEIPT_HEADER, VOID_MARKER
 from tillwright.sources.decode import LINEAGE
 
@@ -15,44 +15,31 @@ PAYMENT_REASONS = ("arity", "header", "void")
 
 PAYMENT_COLUMNS = [*LINEAGE, "flow_no_m", "pay_type", "is_useful"]
 
-
-def payment_reject_reason() -> Column:
-    """First failing rule of a payment line (null when accepted)."""
-    f0 = field("f", 0)
-    return (
-        F.when(arity("f") != PAYMENT_ARITY, F.lit("arity"))
-        .when(f0.contains(RECEIPT_HEADER), F.lit("header"))
-        .when(f0.contains(VOID_MARKER), F.lit("void"))
-    )
+PAYMENT_REJECT_REASON = f"""CASE
+    WHEN {arity_sql()} <> {PAYMENT_ARITY} THEN 'arity'
+    WHEN contains({field_sql(0)}, '{RECEIPT_HEADER}') THEN 'header'
+    WHEN contains({field_sql(0)}, '{VOID_MARKER}') THEN 'void'
+END"""
 
 
 def judged_payments(decoded: DataFrame) -> DataFrame:
     """Payment lines with split fields and ``reject_reason``."""
-    return decoded.withColumn("f", split_fields("text")).withColumn(
-        "reject_reason", payment_reject_reason()
-    )
+    return decoded.selectExpr("*", f"{split_sql()} AS f").selectExpr("*", f"{PAYMENT_REJECT_REASON} AS reject_reason")
 
 
 def clean_payments(decoded: DataFrame) -> DataFrame:
     """One tender per accepted payment line; nothing is trimmed or deduplicated."""
     return (
         judged_payments(decoded)
-        .where(F.col("reject_reason").isNull())
-        .select(
-            *LINEAGE,
-            field("f", 0).alias("flow_no_m"),
-            field("f", 3).alias("pay_type"),
-            F.lit(1).alias("is_useful"),
-        )
+        .where("reject_reason IS NULL")
+        .selectExpr(*LINEAGE, f"{field_sql(0)} AS flow_no_m", f"{field_sql(3)} AS pay_type", "1 AS is_useful")
     )
 
 
 def quarantine_payments(decoded: DataFrame) -> DataFrame:
     """Rejected payment lines with their reason and text."""
-    return (
-        judged_payments(decoded)
-        .where(F.col("reject_reason").isNotNull())
-        .select(*LINEAGE, F.col("reject_reason").alias("reason"), "text")
+    return judged_payments(decoded).where("reject_reason IS NOT NULL").selectExpr(
+        *LINEAGE, "reject_reason AS reason", "text"
     )
 
 

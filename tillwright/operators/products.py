@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions import arity, field, split_fields, strip_leading_zeros, trim_control
+from tillwright.functions import arity_sql, field_sql, split_sql, strip_zeros_sql, trim_sql
 from tillwright.sources.decode import LINEAGE
 
 PRODUCT_ARITY = 78
@@ -14,21 +14,16 @@ PRODUCT_HEADER = "ABC类别"
 
 PRODUCT_REASONS = ("arity", "header", "no_barcode")
 
-
-def product_reject_reason() -> Column:
-    """First failing rule of a product-master line (null when accepted)."""
-    return (
-        F.when(arity("f") != PRODUCT_ARITY, F.lit("arity"))
-        .when(field("f", 0).contains(PRODUCT_HEADER), F.lit("header"))
-        .when(trim_control(field("f", 3)) == "", F.lit("no_barcode"))
-    )
+PRODUCT_REJECT_REASON = f"""CASE
+    WHEN {arity_sql()} <> {PRODUCT_ARITY} THEN 'arity'
+    WHEN contains({field_sql(0)}, '{PRODUCT_HEADER}') THEN 'header'
+    WHEN {trim_sql(field_sql(3))} = '' THEN 'no_barcode'
+END"""
 
 
 def judged_products(decoded: DataFrame) -> DataFrame:
     """Product lines with split fields and ``reject_reason``."""
-    return decoded.withColumn("f", split_fields("text")).withColumn(
-        "reject_reason", product_reject_reason()
-    )
+    return decoded.selectExpr("*", f"{split_sql()} AS f").selectExpr("*", f"{PRODUCT_REJECT_REASON} AS reject_reason")
 
 
 def clean_products(decoded: DataFrame) -> DataFrame:
@@ -38,21 +33,19 @@ def clean_products(decoded: DataFrame) -> DataFrame:
     """
     return (
         judged_products(decoded)
-        .where(F.col("reject_reason").isNull())
-        .select(
+        .where("reject_reason IS NULL")
+        .selectExpr(
             *LINEAGE,
-            strip_leading_zeros(trim_control(field("f", 1))).alias("dim_product_code"),
-            trim_control(field("f", 3)).alias("bar_code"),
+            f"{strip_zeros_sql(trim_sql(field_sql(1)))} AS dim_product_code",
+            f"{trim_sql(field_sql(3))} AS bar_code",
         )
     )
 
 
 def quarantine_products(decoded: DataFrame) -> DataFrame:
     """Rejected product lines with their reason and text."""
-    return (
-        judged_products(decoded)
-        .where(F.col("reject_reason").isNotNull())
-        .select(*LINEAGE, F.col("reject_reason").alias("reason"), "text")
+    return judged_products(decoded).where("reject_reason IS NOT NULL").selectExpr(
+        *LINEAGE, "reject_reason AS reason", "text"
     )
 
 

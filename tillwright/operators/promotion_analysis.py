@@ -8,6 +8,8 @@ calendar rather than by sales volume.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +94,9 @@ def active_promotions_at(
 
     Each retailer's snapshot is its latest drop not after the date of ``at``.
     """
-    at_ms = local_text_to_epoch_millis(F.lit(at), zone)
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", at):
+        raise ValueError(f"expected local time 'yyyy-MM-dd HH:mm:ss', got {at!r}")
+    at_ms = local_text_to_epoch_millis(f"'{at}'", zone)
     latest = latest_snapshot_days(snapshot_days, F.to_date(F.lit(at[:10])))
     return (
         promotions.join(latest, ["banner", "drop_day"], "inner")

@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions import (
-    arity,
-    field,
-    promotion_date,
-    promotion_instant,
-    promotion_minutes,
-    split_fields,
-    strip_leading_zeros,
-    trim_control,
+    arity_sql,
+    field_sql,
+    promotion_date_sql,
+    promotion_instant_sql,
+    promotion_minutes_sql,
+    split_sql,
+    strip_zeros_sql,
+    trim_sql,
 )
 from tillwright.functions.times import DEFAULT_ZONE
 from tillwright.sources.decode import LINEAGE
@@ -89,12 +89,15 @@ PROMOTION_COLUMNS = [
 ]
 
 
-def layout_of(file_name: Column) -> Column:
-    """Layout name of a promotion file, or null when its name has no marker."""
-    expr = F.when(file_name.contains(LAYOUTS[0].marker), F.lit(LAYOUTS[0].name))
-    for layout in LAYOUTS[1:]:
-        expr = expr.when(file_name.contains(layout.marker), F.lit(layout.name))
-    return expr
+def layout_of_sql(file_name: str = "file_name") -> str:
+    """Layout name of a promotion file (first marker its name contains), or null."""
+    cases = " ".join(f"WHEN contains({file_name}, '{l.marker}') THEN '{l.name}'" for l in LAYOUTS)
+    return f"CASE {cases} END"
+
+
+def layout_of(file_name: str = "file_name") -> Column:
+    """Column of :func:`layout_of_sql`."""
+    return F.expr(layout_of_sql(file_name))
 
 
 _LAYOUT_SCHEMA = (
@@ -113,22 +116,16 @@ def layout_table(spark) -> DataFrame:
     return spark.createDataFrame(rows, _LAYOUT_SCHEMA)
 
 
-def _fld(index) -> Column:
-    return field("f", index) if isinstance(index, int) else F.get(F.col("f"), F.col(index))
-
-
 def route_promotion_files(promo_lines: DataFrame) -> DataFrame:
     """One row per promotion file with its layout and count of non-empty lines."""
-    from tillwright.sources.decode import drop_day_date
-
     return (
         promo_lines.groupBy("banner", "drop_day", "file_name")
         .agg(F.count(F.when(F.length("line") > 0, 1)).alias("lines"))
-        .select(
+        .selectExpr(
             "banner",
-            drop_day_date(F.col("drop_day")).alias("drop_day"),
+            "to_date(drop_day, 'yyyyMMdd') AS drop_day",
             "file_name",
-            layout_of(F.col("file_name")).alias("layout"),
+            f"{layout_of_sql()} AS layout",
             "lines",
         )
     )
@@ -142,80 +139,65 @@ def routed_promotion_lines(decoded: DataFrame) -> DataFrame:
     """
     layouts = F.broadcast(layout_table(decoded.sparkSession))
     return (
-        decoded.select(*LINEAGE, "text", layout_of(F.col("file_name")).alias("layout"))
-        .where(F.col("layout").isNotNull())
+        decoded.selectExpr(*LINEAGE, "text", f"{layout_of_sql()} AS layout")
+        .where("layout IS NOT NULL")
         .join(layouts, "layout")
-        .withColumn("f", split_fields("text"))
+        .selectExpr("*", f"{split_sql()} AS f")
     )
 
 
+_IS_HEADER = " OR ".join(f"contains({field_sql(0)}, '{h}')" for h in PROMOTION_HEADERS)
+
+
 def with_windows(routed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add ``start_ms`` / ``end_ms``: date plus hour-minute of each end, in ``zone``.
 
     Price rows read their dates from f28/f29 when f11 is under five
     characters, and those fallback dates must be at least 15 characters.
     """
-    fallback = (F.col("layout") == "price") & (F.length(_fld("end_date_idx")) < PRICE_FALLBACK_TRIGGER)
+    fallback = (
+        f"coalesce(layout = 'price' AND length({field_sql('end_date_idx')}) < {PRICE_FALLBACK_TRIGGER}, false)"
+    )
     return (
-        routed.withColumn("fallback", F.coalesce(fallback, F.lit(False)))
-        .withColumn(
-            "start_date_raw",
-            F.get(F.col("f"), F.when(F.col("fallback"), PRICE_FALLBACK_START).otherwise(F.col("start_date_idx"))),
-        )
-        .withColumn(
-            "end_date_raw",
-            F.get(F.col("f"), F.when(F.col("fallback"), PRICE_FALLBACK_END).otherwise(F.col("end_date_idx"))),
+        routed.selectExpr("*", f"{fallback} AS fallback")
+        .selectExpr(
+            "*",
+            f"{field_sql(f'CASE WHEN fallback THEN {PRICE_FALLBACK_START} ELSE start_date_idx END')} AS start_date_raw",
+            f"{field_sql(f'CASE WHEN fallback THEN {PRICE_FALLBACK_END} ELSE end_date_idx END')} AS end_date_raw",
+            f"CASE WHEN fallback THEN {PRICE_FALLBACK_MIN_DATE_LENGTH} ELSE min_date_length END AS date_min_length",
+            f"{promotion_minutes_sql(field_sql('start_time_idx'))} AS start_minutes",
+            f"{promotion_minutes_sql(field_sql('end_time_idx'))} AS end_minutes",
         )
-        .withColumn(
-            "date_min_length",
-            F.when(F.col("fallback"), PRICE_FALLBACK_MIN_DATE_LENGTH).otherwise(F.col("min_date_length")),
-        )
-        .withColumn(
-            "start_ms",
-            promotion_instant(
-                promotion_date(F.col("start_date_raw")), promotion_minutes(_fld("start_time_idx")), zone
-            ),
-        )
-        .withColumn(
-            "end_ms",
-            promotion_instant(promotion_date(F.col("end_date_raw")), promotion_minutes(_fld("end_time_idx")), zone),
+        .selectExpr(
+            "*",
+            f"{promotion_instant_sql(promotion_date_sql('start_date_raw'), 'start_minutes', zone)} AS start_ms",
+            f"{promotion_instant_sql(promotion_date_sql('end_date_raw'), 'end_minutes', zone)} AS end_ms",
         )
     )
 
 
-def _is_header() -> Column:
-    f0 = _fld(0)
-    test = f0.contains(PROMOTION_HEADERS[0])
-    for marker in PROMOTION_HEADERS[1:]:
-        test = test | f0.contains(marker)
-    return test
-
-
 def promotion_windows(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Start and end instants of every routed, non-header line with five or more fields."""
-    routed = routed_promotion_lines(decoded).where((arity("f") >= 5) & ~_is_header())
+    routed = routed_promotion_lines(decoded).where(f"{arity_sql()} >= 5 AND NOT ({_IS_HEADER})")
     return with_windows(routed, zone).select(*LINEAGE, "layout", "start_ms", "end_ms")
 
 
-def promotion_reject_reason() -> Column:
-    """First failing rule of a routed promotion line (null when accepted)."""
-    min_len = F.col("date_min_length")
-    too_short = min_len.isNotNull() & F.coalesce(
-        (F.length("start_date_raw") < min_len) | (F.length("end_date_raw") < min_len), F.lit(True)
-    )
-    return (
-        F.when(arity("f") < 5, F.lit("short"))
-        .when(_is_header(), F.lit("header"))
-        .when(arity("f") < F.col("min_fields"), F.lit("arity"))
-        .when((F.col("layout") == "combo") & _fld("good_idx").startswith(GROUP_GOOD_PREFIX), F.lit("group_good"))
-        .when(too_short, F.lit("date_length"))
-        .when(F.col("start_ms").isNull() | F.col("end_ms").isNull(), F.lit("window"))
-    )
+PROMOTION_REJECT_REASON = f"""CASE
+    WHEN {arity_sql()} < 5 THEN 'short'
+    WHEN {_IS_HEADER} THEN 'header'
+    WHEN {arity_sql()} < min_fields THEN 'arity'
+    WHEN layout = 'combo' AND startswith({field_sql('good_idx')}, '{GROUP_GOOD_PREFIX}') THEN 'group_good'
+    WHEN date_min_length IS NOT NULL AND coalesce(
+        length(start_date_raw) < date_min_length OR length(end_date_raw) < date_min_length, true) THEN 'date_length'
+    WHEN start_ms IS NULL OR end_ms IS NULL THEN 'window'
+END"""
 
 
 def judged_promotions(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Routed promotion lines with windows and ``reject_reason``."""
-    return with_windows(routed_promotion_lines(decoded), zone).withColumn("reject_reason", promotion_reject_reason())
+    return with_windows(routed_promotion_lines(decoded), zone).selectExpr(
+        "*", f"{PROMOTION_REJECT_REASON} AS reject_reason"
+    )
 
 
 def normalize_promotions(decoded: DataFrame, include_item_total: bool = False, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -225,19 +207,19 @@ def normalize_promotions(decoded: DataFrame, include_item_total: bool = False, z
     columns hold the retailer. ``include_item_total`` opts in the per-product
     spend layout, which the daily load ignores. Repeats stay.
     """
-    judged = judged_promotions(decoded, zone).where(F.col("reject_reason").isNull())
+    judged = judged_promotions(decoded, zone).where("reject_reason IS NULL")
     if not include_item_total:
-        judged = judged.where(F.col("layout") != "item_total")
-    return judged.select(
+        judged = judged.where("layout <> 'item_total'")
+    return judged.selectExpr(
         *LINEAGE,
-        F.lit(None).cast("string").alias("promotion_code"),
-        trim_control(strip_leading_zeros(_fld("good_idx"))).alias("promotion_good_id"),
-        trim_control(_fld("shop_idx")).alias("promotion_shop_id"),
+        "CAST(NULL AS string) AS promotion_code",
+        f"{trim_sql(strip_zeros_sql(field_sql('good_idx')))} AS promotion_good_id",
+        f"{trim_sql(field_sql('shop_idx'))} AS promotion_shop_id",
         "promotion_type",
-        F.col("start_ms").alias("promotion_start"),
-        F.col("end_ms").alias("promotion_end"),
-        F.col("banner").alias("promotion_banner"),
-        F.col("banner").alias("promotion_banner_code"),
+        "start_ms AS promotion_start",
+        "end_ms AS promotion_end",
+        "banner AS promotion_banner",
+        "banner AS promotion_banner_code",
     )
 
 
@@ -245,6 +227,6 @@ def quarantine_promotions(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataF
     """Routed promotion lines (item total included) that normalisation rejects."""
     return (
         judged_promotions(decoded, zone)
-        .where(F.col("reject_reason").isNotNull())
-        .select(*LINEAGE, "layout", F.col("reject_reason").alias("reason"), "text")
+        .where("reject_reason IS NOT NULL")
+        .selectExpr(*LINEAGE, "layout", "reject_reason AS reason", "text")
     )

@@ -255,7 +255,7 @@ def drop_completeness_check(spark: SparkSession, root: str, start=None, end=None
     for feed in FEEDS:
         lines = feed_files(feed_lines(spark, root, feed, None, start, end), feed)
         if feed == "promotions":
-            lines = lines.where(promo_ops.layout_of(F.col("file_name")).isNotNull())
+            lines = lines.where(promo_ops.layout_of().isNotNull())
         counts.append(
             lines.groupBy("banner", drop_day_date(F.col("drop_day")).alias("drop_day"))
             .agg(F.count_distinct("file_name").alias("files"))

@@ -33,7 +33,7 @@ def normalize_promotions(
 def promotions_item_total(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per-product spend promotions, which the daily load leaves out by default."""
     return normalize_promotions(spark, root, True, zone).where(
-        promo_ops.layout_of(F.col("file_name")) == "item_total"
+        promo_ops.layout_of() == "item_total"
     )
 
 

@@ -9,6 +9,7 @@ always covers the whole span of data it is given.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,22 +102,24 @@ def missing_drop_days(
 ) -> dict[str, list[dt.date]]:
     """Days of ``[start, end]`` on which the retailer's drop lacks a feed's files.
 
-    Collects at most one row per day of the range.
+    One query over the feeds' file lists; collects at most one row per feed
+    and day of the range.
     """
     wanted = days_between(start, end)
     if not wanted:
         return {}
-    missing: dict[str, list[dt.date]] = {}
+    parts = []
     for feed in feeds:
         lines = feed_lines(spark, root, feed, banner, start, end)
         prefix = FEED_PREFIXES[feed]
         if prefix is not None:
             lines = lines.where(F.col("file_name").startswith(prefix))
-        present = {as_date(r[0]) for r in lines.select("drop_day").distinct().collect()}
-        absent = [d for d in wanted if d not in present]
-        if absent:
-            missing[feed] = absent
-    return missing
+        parts.append(lines.select(F.lit(feed).alias("feed"), "drop_day"))
+    present: dict[str, set[dt.date]] = {feed: set() for feed in feeds}
+    for row in reduce(DataFrame.unionByName, parts).distinct().collect():
+        present[row["feed"]].add(as_date(row["drop_day"]))
+    missing = {feed: [d for d in wanted if d not in present[feed]] for feed in feeds}
+    return {feed: days for feed, days in missing.items() if days}
 
 
 def require_drops(spark: SparkSession, root: str, banner: str, start: dt.date, end: dt.date) -> None:
