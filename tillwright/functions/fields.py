@@ -10,7 +10,7 @@ once on the JVM rather than assembled from many small ``Column`` calls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,16 @@ def field(fields: str, index: int) -> Column:
 def arity(fields: str = "f") -> Column:
     """Column of :func:`arity_sql`."""
     return F.expr(arity_sql(fields))
+
+
+def with_computed(df: DataFrame, **columns: str) -> DataFrame:
+    """Add columns from SQL expressions, each evaluated exactly once per row.
+
+    The columns are produced by a one-row ``inline`` generator. A filter on
+    a generated column cannot be pushed below the generator, so the
+    optimizer does not copy expensive expressions (decoding, splitting,
+    parsing) into every predicate that uses them; they stay computed once
+    and read as plain columns by everything downstream.
+    """
+    fields = ", ".join(f"'{name}', {expr}" for name, expr in columns.items())
+    return df.selectExpr("*", f"inline(array(named_struct({fields})))")

@@ -22,6 +22,7 @@ from tillwright.functions import (
     trade_seconds_sql,
     unit_price_sql,
     unsigned_decimal_sql,
+    with_computed,
 )
 from tillwright.functions.money import MONEY_TYPE, QUANTITY_TYPE, SUM_MONEY_TYPE, SUM_QUANTITY_TYPE
 from tillwright.functions.times import DEFAULT_ZONE
@@ -76,14 +77,14 @@ END"""
 
 def item_fields(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Split item lines once and derive the parsed time columns every rule needs."""
-    return decoded.selectExpr("*", f"{split_sql()} AS f").selectExpr(
-        "*", f"{trade_seconds_sql(F2)} AS trade_date_time"
-    ).selectExpr("*", f"{epoch_millis_sql('trade_date_time', zone)} AS trade_date_timestamp")
+    split = with_computed(decoded, f=split_sql())
+    timed = with_computed(split, trade_date_time=trade_seconds_sql(F2))
+    return with_computed(timed, trade_date_timestamp=epoch_millis_sql("trade_date_time", zone))
 
 
 def judged_items(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Item lines with their split fields and ``reject_reason``."""
-    return item_fields(decoded, zone).selectExpr("*", f"{ITEM_REJECT_REASON} AS reject_reason")
+    return with_computed(item_fields(decoded, zone), reject_reason=ITEM_REJECT_REASON)
 
 
 SALE_PROJECTION = [
@@ -165,7 +166,7 @@ def normalize_fractional_times(decoded: DataFrame, zone: str = DEFAULT_ZONE) ->
     not of the exact form ``yyyy-MM-dd HH:mm:ss.fff`` gives nulls.
     """
     return (
-        decoded.selectExpr(*LINEAGE, f"{split_sql()} AS f")
+        with_computed(decoded.select(*LINEAGE, "text"), f=split_sql())
         .where(f"{arity_sql()} >= 3 AND NOT {_HEADER}")
         .selectExpr(
             *LINEAGE,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions import arity_sql, field_sql, split_sql
+from tillwright.functions import arity_sql, field_sql, split_sql, with_computed
 from tillwright.operators.items import RECEIPT_HEADER, VOID_MARKER
 from tillwright.sources.decode import LINEAGE
 
@@ -24,7 +24,7 @@ END"""
 
 def judged_payments(decoded: DataFrame) -> DataFrame:
     """Payment lines with split fields and ``reject_reason``."""
-    return decoded.selectExpr("*", f"{split_sql()} AS f").selectExpr("*", f"{PAYMENT_REJECT_REASON} AS reject_reason")
+    return with_computed(with_computed(decoded, f=split_sql()), reject_reason=PAYMENT_REJECT_REASON)
 
 
 def clean_payments(decoded: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions import arity_sql, field_sql, split_sql, strip_zeros_sql, trim_sql
+from tillwright.functions import arity_sql, field_sql, split_sql, strip_zeros_sql, trim_sql, with_computed
 from tillwright.sources.decode import LINEAGE
 
 PRODUCT_ARITY = 78
@@ -23,7 +23,7 @@ END"""
 
 def judged_products(decoded: DataFrame) -> DataFrame:
     """Product lines with split fields and ``reject_reason``."""
-    return decoded.selectExpr("*", f"{split_sql()} AS f").selectExpr("*", f"{PRODUCT_REJECT_REASON} AS reject_reason")
+    return with_computed(with_computed(decoded, f=split_sql()), reject_reason=PRODUCT_REJECT_REASON)
 
 
 def clean_products(decoded: DataFrame) -> DataFrame:

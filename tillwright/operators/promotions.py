@@ -25,6 +25,7 @@ from tillwright.functions import (
     split_sql,
     strip_zeros_sql,
     trim_sql,
+    with_computed,
 )
 from tillwright.functions.times import DEFAULT_ZONE
 from tillwright.sources.decode import LINEAGE
@@ -142,7 +143,7 @@ def routed_promotion_lines(decoded: DataFrame) -> DataFrame:
         decoded.selectExpr(*LINEAGE, "text", f"{layout_of_sql()} AS layout")
         .where("layout IS NOT NULL")
         .join(layouts, "layout")
-        .selectExpr("*", f"{split_sql()} AS f")
+        .transform(lambda df: with_computed(df, f=split_sql()))
     )
 
 
@@ -158,21 +159,18 @@ def with_windows(routed: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     fallback = (
         f"coalesce(layout = 'price' AND length({field_sql('end_date_idx')}) < {PRICE_FALLBACK_TRIGGER}, false)"
     )
-    return (
-        routed.selectExpr("*", f"{fallback} AS fallback")
-        .selectExpr(
-            "*",
-            f"{field_sql(f'CASE WHEN fallback THEN {PRICE_FALLBACK_START} ELSE start_date_idx END')} AS start_date_raw",
-            f"{field_sql(f'CASE WHEN fallback THEN {PRICE_FALLBACK_END} ELSE end_date_idx END')} AS end_date_raw",
-            f"CASE WHEN fallback THEN {PRICE_FALLBACK_MIN_DATE_LENGTH} ELSE min_date_length END AS date_min_length",
-            f"{promotion_minutes_sql(field_sql('start_time_idx'))} AS start_minutes",
-            f"{promotion_minutes_sql(field_sql('end_time_idx'))} AS end_minutes",
-        )
-        .selectExpr(
-            "*",
-            f"{promotion_instant_sql(promotion_date_sql('start_date_raw'), 'start_minutes', zone)} AS start_ms",
-            f"{promotion_instant_sql(promotion_date_sql('end_date_raw'), 'end_minutes', zone)} AS end_ms",
-        )
+    dated = with_computed(
+        with_computed(routed, fallback=fallback),
+        start_date_raw=field_sql(f"CASE WHEN fallback THEN {PRICE_FALLBACK_START} ELSE start_date_idx END"),
+        end_date_raw=field_sql(f"CASE WHEN fallback THEN {PRICE_FALLBACK_END} ELSE end_date_idx END"),
+        date_min_length=f"CASE WHEN fallback THEN {PRICE_FALLBACK_MIN_DATE_LENGTH} ELSE min_date_length END",
+        start_minutes=promotion_minutes_sql(field_sql("start_time_idx")),
+        end_minutes=promotion_minutes_sql(field_sql("end_time_idx")),
+    )
+    return with_computed(
+        dated,
+        start_ms=promotion_instant_sql(promotion_date_sql("start_date_raw"), "start_minutes", zone),
+        end_ms=promotion_instant_sql(promotion_date_sql("end_date_raw"), "end_minutes", zone),
     )
 
 
@@ -195,9 +193,7 @@ END"""
 
 def judged_promotions(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Routed promotion lines with windows and ``reject_reason``."""
-    return with_windows(routed_promotion_lines(decoded), zone).selectExpr(
-        "*", f"{PROMOTION_REJECT_REASON} AS reject_reason"
-    )
+    return with_computed(with_windows(routed_promotion_lines(decoded), zone), reject_reason=PROMOTION_REJECT_REASON)
 
 
 def normalize_promotions(decoded: DataFrame, include_item_total: bool = False, zone: str = DEFAULT_ZONE) -> DataFrame:
