@@ -288,3 +288,16 @@ def dimension_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("shop_map").alias("dimension"), "owner", "code", "rows", "targets")
     )
     return pm.unionByName(sm).where(F.col("rows") > 1)
+
+
+# DuckDB SQL over the map tables (views ``product_map`` and ``shop_map``),
+# stating what dimension_duplicate_keys returns; tests compare the two.
+DIMENSION_DUPLICATE_KEYS_SQL = """
+SELECT 'product_map' AS dimension, banner_code AS owner, gid AS code,
+       count(*) AS rows, count(DISTINCT product_code) AS targets
+FROM product_map GROUP BY banner_code, gid HAVING count(*) > 1
+UNION ALL
+SELECT 'shop_map' AS dimension, banner_id AS owner, banner_shop_code AS code,
+       count(*) AS rows, count(DISTINCT shop_code) AS targets
+FROM shop_map GROUP BY banner_id, banner_shop_code HAVING count(*) > 1
+"""

@@ -72,3 +72,18 @@ def active_promotions_at(spark: SparkSession, root: str, at: str | None = None,
     return analysis.active_promotions_at(
         normalize_promotions(spark, root, False, zone), snapshot_days(spark, root), at, zone
     )
+
+
+# DuckDB SQL over the promotion line table (view ``promo_lines``), stating what
+# route_promotion_files returns: the first layout marker in the file name, and
+# the file's count of lines holding at least one byte.
+PROMOTION_FILE_ROUTES_SQL = """
+SELECT banner, CAST(strptime(drop_day, '%Y%m%d') AS DATE) AS drop_day, file_name,
+       CASE WHEN contains(file_name, '进价') THEN 'price'
+            WHEN contains(file_name, '组合优惠') THEN 'combo'
+            WHEN contains(file_name, '商品总额') THEN 'item_total'
+            WHEN contains(file_name, '全场总额') THEN 'storewide'
+            WHEN contains(file_name, '等级优惠') THEN 'tier' END AS layout,
+       count(*) FILTER (WHERE octet_length(line) > 0) AS lines
+FROM promo_lines GROUP BY banner, drop_day, file_name
+"""
