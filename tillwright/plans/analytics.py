@@ -19,6 +19,7 @@ from tillwright.operators.promotion_analysis import merge_promotion_windows
 from tillwright.plans.feeds import decoded
 from tillwright.plans.lines import LINE_KEY, PAID_LINE_COLUMNS, paid_lines_once
 from tillwright.plans.sales import all_promotions
+from tillwright.plans.warehouse import shared_folder
 
 
 def approx_distinct_receipts(
@@ -112,9 +113,14 @@ def forecast_good_demand(
 
     ``forecast_quantity = baseline * (uplift if promoted else 1)``.
     """
+    shared_folder(spark)
     lines = paid_lines_once(spark, root, zone)
-    daily = lines.groupBy("banner", "retailer_shop_code", "good_code", "day").agg(
-        F.sum("quantity").alias("qty"), F.max("promoted").alias("promoted")
+    # One row per shop, good and sale day; computed once and reused by the
+    # three aggregations below.
+    daily = (
+        lines.groupBy("banner", "retailer_shop_code", "good_code", "day")
+        .agg(F.sum("quantity").alias("qty"), F.max("promoted").alias("promoted"))
+        .checkpoint()
     )
     last_day = daily.groupBy("banner").agg(F.max("day").alias("last_day"))
     recent = (
@@ -194,6 +200,7 @@ def detect_anomalous_receipts(
     z-score; ``reason`` names that feature. Receipts scoring at least
     ``threshold`` are returned with every z-score.
     """
+    shared_folder(spark)
     lines = paid_lines_once(spark, root, zone)
     tenders = (
         payment_ops.clean_payments(decoded(spark, root, "payments"))
@@ -221,6 +228,7 @@ def detect_anomalous_receipts(
             F.coalesce("tenders", F.lit(0)).cast("double").alias("tenders"),
             F.substring("first_time", 12, 2).cast("double").alias("hour"),
         )
+        .checkpoint()
     )
     shop = ["banner", "retailer_shop_code"]
     stats = receipts.groupBy(*shop).agg(

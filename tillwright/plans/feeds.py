@@ -195,10 +195,22 @@ def feed_quality_report(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE
 
 
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
-    """Lines repeated within one drop file, for every feed."""
+    """Lines repeated within one drop file, for every feed.
+
+    Two phases keep long texts out of the big shuffle: lines are first
+    counted per file by a 64-bit hash and length of their text, which finds
+    the few candidate repeats; only lines of candidate (file, hash) groups are
+    then grouped by their exact text, so hash collisions cannot merge
+    different lines.
+    """
+    file_key = ["feed", "banner", "drop_day", "file_name"]
+    lines = scan_all_feeds(spark, root).withColumn("h", F.xxhash64("text")).withColumn("n", F.length("text"))
+    candidates = (
+        lines.groupBy(*file_key, "h", "n").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).drop("c")
+    )
     return (
-        scan_all_feeds(spark, root)
-        .groupBy("feed", "banner", "drop_day", "file_name", "text")
+        lines.join(candidates, [*file_key, "h", "n"], "left_semi")
+        .groupBy(*file_key, "text")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

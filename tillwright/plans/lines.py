@@ -240,27 +240,25 @@ def canonical_shop_daily_sales(spark: SparkSession, root: str, zone: str = DEFAU
 
 
 def tender_overcount_audit(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Paid amount over-counted by repeated staged and final rows, per retailer and day."""
+    """Paid amount over-counted by repeated staged and final rows, per retailer and day.
+
+    A paid line appears ``staged_rows`` times among the paid staged rows, so
+    the staged amount is the sum of ``amount * staged_rows`` over the lines;
+    the final amount is summed over the final rows themselves.
+    """
     lines = (
         paid_lines_once(spark, root, zone)
         .groupBy("banner", "day")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             _sum_amt().alias("line_amount"),
+            F.sum(F.col("amount") * F.col("staged_rows")).cast(SUM_MONEY_TYPE).alias("staged_amount"),
             F.count(F.when(F.col("staged_rows") > 1, 1)).alias("repeated_lines"),
         )
     )
-    staged = (
-        daily_staged_sales(spark, root, zone)
-        .where(F.col("is_useful") == 1)
-        .groupBy("banner", "day")
-        .agg(_sum_amt().alias("staged_amount"))
-    )
     final = daily_final_sales(spark, root, zone).groupBy("banner", "day").agg(_sum_amt().alias("final_amount"))
-    return (
-        lines.join(staged, ["banner", "day"], "left")
-        .join(final, ["banner", "day"], "left")
-        .select("banner", "day", "lines", "line_amount", "staged_amount", "final_amount", "repeated_lines")
+    return lines.join(final, ["banner", "day"], "left").select(
+        "banner", "day", "lines", "line_amount", "staged_amount", "final_amount", "repeated_lines"
     )
 
 
