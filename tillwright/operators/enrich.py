@@ -2,8 +2,9 @@
 
 All joins are left outer and none deduplicates its right side: a receipt
 with two tenders gives two staged rows, each carrying the line's full amount,
-and overlapping promotions repeat a final row. That repetition is part of the
-table contract; :mod:`tillwright.plans.lines` undoes it for reporting.
+and overlapping promotions repeat a final row. That repetition is what the
+staged and final tables hold; :mod:`tillwright.plans.lines` undoes it for
+reporting.
 
 ``scope`` names the columns both sides must also agree on. A single-retailer
 load scopes by ``banner``; the daily history scopes by ``(banner, drop_day)``
