@@ -45,8 +45,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread line rows over at least ``min_partitions`` tasks when the scan yields fewer.
+
+    Decoding and parsing are CPU work done per line; a table stored as a few
+    large row groups would otherwise be processed by a few tasks while the
+    other cores idle. Rows are hash-partitioned by their line key, so the
+    split is deterministic under retries. Scans that already have enough
+    splits (any large input) are left as they are: no extra shuffle.
+    """
+    spark = lines.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= wanted:
+        return lines
+    return lines.repartition(wanted, "file_name", "line_no")
+
+
 def read_feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Raw line table of ``feed`` (items, payments, products or promotions)."""
+    """Raw line table of ``feed`` (items, payments, products or promotions), spread over the cores."""
     if feed not in FEED_TABLES:
         raise ValueError(f"unknown feed {feed!r}; expected one of {', '.join(FEEDS)}")
-    return read_table(spark, root, FEED_TABLES[feed])
+    return spread(read_table(spark, root, FEED_TABLES[feed]))
