@@ -330,13 +330,11 @@ def load_date_range(
         require_drops(spark, root, banner, start, end)
         items, payments, products = range_inputs(spark, root, banner, start, end, warehouse.zone)
         new = build_staged_rows(items, payments, products, RANGE_SCOPE, lineage=True).checkpoint()
-        staged_rows = new.count()
+        per_day = new.groupBy("day").count().collect()
+        staged_rows = sum(r["count"] for r in per_day)
         in_range = (F.col("banner") == banner) & F.col("drop_day").between(F.lit(start), F.lit(end))
         previous = warehouse.staged().where(in_range)
-        days = sorted(
-            {r[0] for r in new.select("day").distinct().collect()}
-            | {r[0] for r in previous.select("day").distinct().collect()}
-        )
+        days = sorted({r["day"] for r in per_day} | {r[0] for r in previous.select("day").distinct().collect()})
         days = [d for d in days if d is not None]
         kept = warehouse.staged().where((F.col("banner") == banner) & F.col("day").isin(days) & ~in_range)
         merged = kept.unionByName(new.select(*[f.name for f in STAGED_SCHEMA.fields])).checkpoint()

@@ -25,19 +25,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillwright.sources.line_tables import FEED_TABLES
-
-LINE_SCHEMA = StructType(
-    [
-        StructField("banner", StringType()),
-        StructField("drop_day", StringType()),
-        StructField("file_name", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line", BinaryType()),
-    ]
-)
+from tillwright.sources.line_tables import LINE_TABLE_SCHEMA as LINE_SCHEMA
 
 LANDING_PARTITIONS = ("feed", "banner", "drop_day", "batch_id")
 
