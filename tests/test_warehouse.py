@@ -128,3 +128,15 @@ def test_write_ledger_events_switch(spark, small_root):
     written = W.write_ledger_events(wh, events, STAMP).collect()
     assert wh.ledger().count() == before + 1
     assert written[0]["hostname"] == "test-host" and written[0]["log_type"] == "1"
+
+
+def test_drop_partitions_and_register_tables(spark, small_root):
+    wh = fresh(spark, small_root)
+    W.load_date_range(wh, small_root, BANNER, START, START, STAMP)
+    days = [r[0] for r in wh.final().select("day").distinct().collect()]
+    names = wh.register_tables("tillwright_test")
+    assert "tillwright_test.final" in names
+    assert spark.table("tillwright_test.final").count() == wh.final().count()
+    wh.drop_partitions("final", BANNER, days)
+    assert wh.final().count() == 0
+    assert wh.staged().count() > 0

@@ -201,6 +201,38 @@ class Warehouse:
             folder = "/".join(f"{p}={_partition_text(v)}" for p, v in zip(partitions, values))
             self.spark.createDataFrame([], data_fields).write.mode("overwrite").parquet(f"{target}/{folder}")
 
+    def drop_partitions(self, name: str, banner: str, days: list[dt.date]) -> None:
+        """Empty the ``(day, banner)`` partitions of the staged or final table."""
+        schema = {"staged": STAGED_SCHEMA, "final": FINAL_SCHEMA}[name]
+        data_fields = StructType([f for f in schema.fields if f.name not in SALES_PARTITIONS])
+        for day in days:
+            folder = f"{self.path}/{name}/day={_partition_text(day)}/banner={banner}"
+            self.spark.createDataFrame([], data_fields).write.mode("overwrite").parquet(folder)
+
+    def register_tables(self, database: str) -> list[str]:
+        """Register the four tables in the session catalog under ``database``.
+
+        Tables are external Parquet tables over this warehouse's folders;
+        their partitions are recovered from the folder layout (run again after
+        loads add partitions). Returns the table names. Tables not written
+        yet are skipped.
+        """
+        if not database.replace("_", "").isalnum():
+            raise ValueError(f"unexpected database name {database!r}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        names = []
+        for name, frame in (("staged", self.staged), ("final", self.final),
+                            ("promotions", self.promotions), ("ledger", self.ledger)):
+            if not frame().inputFiles():
+                continue
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{self.path}/{name}'"
+            )
+            if name != "ledger":
+                self.spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
+            names.append(f"{database}.{name}")
+        return names
+
     def append_ledger(self, events: DataFrame) -> None:
         events.select(*ledger_ops.LEDGER_COLUMNS).write.mode("append").parquet(f"{self.path}/ledger")
 
