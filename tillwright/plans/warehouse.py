@@ -44,12 +44,11 @@ from pyspark.sql.types import (
 
 from tillwright.functions.times import DEFAULT_ZONE
 from tillwright.operators import ledger as ledger_ops
-from tillwright.operators.enrich import FINAL_COLUMNS, STAGED_COLUMNS, build_final_rows, build_staged_rows
+from tillwright.operators.enrich import STAGED_COLUMNS, build_final_rows, build_staged_rows
 from tillwright.operators.promotions import PROMOTION_COLUMNS
 from tillwright.plans.ledger_jobs import read_ledger
 from tillwright.plans.sales import RANGE_SCOPE, dimension_maps, promotions_of_drop, range_inputs
 from tillwright.plans.scope import (
-    MissingDropError,
     as_date,
     days_between,
     default_scope,
@@ -381,8 +380,6 @@ def load_date_range(
         log(ledger_ops.SUCCESS, end, f"loaded {ymd(start)}-{ymd(end)}")
     except Exception as exc:
         log(ledger_ops.ERROR, start, f"load failed: {type(exc).__name__}: {exc}"[:500])
-        if isinstance(exc, (MissingDropError, LoadInterrupted)):
-            raise LoadFailed(str(exc)) from exc
         raise LoadFailed(str(exc)) from exc
     return _final_rows_of(warehouse, banner, days), staged_rows
 
