@@ -260,3 +260,77 @@ def test_drop_completeness_check(spark, small_root):
     banners = {r["banner"] for r in bf.read(small_root, "pos_item_lines")}
     assert len(got) == len(banners) * 14 * 4
     assert feeds.drop_completeness_check(spark, small_root, "20240610", "20240601").count() == 0
+
+
+def _paid(root):
+    return list(bf.paid_lines_once(root).values())
+
+
+def test_daily_shop_sales(spark, table_root):
+    groups = defaultdict(list)
+    for line in _paid(table_root):
+        groups[(line["banner"], line["retailer_shop_code"], line["day"])].append(line)
+    want = Counter(
+        (*k, len(v), len({x["flow_no"] for x in v}), sum(x["quantity"] for x in v), sum(x["amount"] for x in v))
+        for k, v in groups.items()
+    )
+    assert rows(lines.daily_shop_sales(spark, table_root)) == want
+
+
+def test_promotion_share_by_day(spark, table_root):
+    groups = defaultdict(list)
+    for line in _paid(table_root):
+        groups[(line["banner"], line["day"])].append(line)
+    want = Counter()
+    for k, v in groups.items():
+        amount = sum(x["amount"] for x in v)
+        promoted = [x for x in v if x["promoted"] == 1]
+        p_amount = sum((x["amount"] for x in promoted), Decimal(0))
+        share = float(p_amount) / float(amount) if amount != 0 else None
+        want[(*k, len(v), amount, len(promoted), p_amount, share)] += 1
+    got = Counter(
+        (r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in lines.promotion_share_by_day(spark, table_root).collect()
+    )
+    assert got == want
+
+
+def test_receipt_baskets_and_hourly_traffic(spark, table_root):
+    baskets, hours = defaultdict(list), defaultdict(list)
+    for line in _paid(table_root):
+        baskets[(line["banner"], line["drop_day"], line["flow_no"])].append(line)
+        hours[(line["banner"], line["retailer_shop_code"], line["day"], int(line["trade_date_time"][11:13]))].append(line)
+    want_baskets = Counter(
+        (*k, len(v), len({x["good_code"] for x in v}), sum(x["quantity"] for x in v), sum(x["amount"] for x in v),
+         min(x["trade_date_time"] for x in v))
+        for k, v in baskets.items()
+    )
+    want_hours = Counter((*k, len({x["flow_no"] for x in v}), len(v)) for k, v in hours.items())
+    assert rows(lines.receipt_baskets(spark, table_root)) == want_baskets
+    assert rows(lines.hourly_traffic(spark, table_root)) == want_hours
+
+
+def test_good_sales_and_promotion_effect(spark, table_root):
+    per_day, per_good = defaultdict(list), defaultdict(list)
+    for line in _paid(table_root):
+        per_day[(line["banner"], line["good_code"], line["day"])].append(line)
+        per_good[(line["banner"], line["good_code"])].append(line)
+    want_days = Counter(
+        (*k, len(v), len({x["flow_no"] for x in v}), sum(x["quantity"] for x in v), sum(x["amount"] for x in v))
+        for k, v in per_day.items()
+    )
+    want_effect = Counter()
+    for k, v in per_good.items():
+        p = [x for x in v if x["promoted"] == 1]
+        r = [x for x in v if x["promoted"] == 0]
+        want_effect[(*k, len(p), sum((x["quantity"] for x in p), Decimal("0.000")), sum((x["amount"] for x in p), Decimal("0.00")),
+                     len(r), sum((x["quantity"] for x in r), Decimal("0.000")), sum((x["amount"] for x in r), Decimal("0.00")))] += 1
+    assert rows(lines.good_daily_sales(spark, table_root)) == want_days
+    assert rows(lines.promotion_effect_by_good(spark, table_root)) == want_effect
+
+
+def test_pay_type_mix(spark, table_root):
+    groups = defaultdict(list)
+    for p in bf.clean_payments(table_root):
+        groups[(p["banner"], p["drop_day"], p["pay_type"])].append(p["flow_no_m"])
+    want = Counter((*k, len(v), len(set(v))) for k, v in groups.items())
+    assert rows(feeds.pay_type_mix(spark, table_root)) == want
