@@ -180,44 +180,76 @@ def start_daily_shop_totals(
 ):
     """Keep per-shop daily paid totals current, revising earlier days when late lines land.
 
-    A batch recomputes the trade days of the drops it touched, from every
-    landed drop of the same retailers, and replaces those ``(banner, day)``
-    partitions.
+    Work per batch follows the drops it touched, not the history:
+
+    1. the touched drops' paid lines are reduced to one row per receipt,
+       shop and trade day, replacing those drops' partitions of a receipt
+       table partitioned by ``(banner, day, drop_day)`` (next to ``output``);
+    2. the trade days those receipts fall on are re-totalled from the receipt
+       table, reading only their ``(banner, day)`` partitions, and replace
+       the same partitions of ``output``.
     """
     land = Landing(spark, landing)
+    receipts_path = output.rstrip("/") + "_receipts"
 
     def recompute(keys: DataFrame, batch_id: int) -> None:
         drops = _drops_of(keys, ("items", "payments"))
-        touched_lines = item_ops.clean_sale_items(decode_lines(land.lines("items", drops), "items"), zone)
-        days = touched_lines.select("banner", "day").distinct()
-        banners = drops.select("banner").distinct()
-        all_drops = land.lines("items").join(F.broadcast(banners), "banner", "left_semi")
-        lines = item_ops.clean_sale_items(decode_lines(all_drops, "items"), zone).join(
-            days.hint("broadcast"), ["banner", "day"], "left_semi"
-        )
-        payments = payment_ops.clean_payments(
-            decode_lines(land.lines("payments").join(F.broadcast(banners), "banner", "left_semi"), "payments")
-        )
-        overwrite_partitions(shop_day_totals(lines, payments), output, ("banner", "day"))
+        lines = item_ops.clean_sale_items(decode_lines(land.lines("items", drops), "items"), zone)
+        payments = payment_ops.clean_payments(decode_lines(land.lines("payments", drops), "payments"))
+        receipts = paid_receipts(lines, payments)
+        overwrite_partitions(receipts, receipts_path, RECEIPT_PARTITIONS)
+        touched = receipts.select("banner", "day").distinct().collect()
+        if not touched:
+            return
+        days_of = {}
+        for row in touched:
+            days_of.setdefault(row["banner"], []).append(row["day"])
+        wanted = None
+        for banner, days in days_of.items():
+            test = (F.col("banner") == banner) & F.col("day").isin(days)
+            wanted = test if wanted is None else wanted | test
+        stored = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path).where(wanted)
+        overwrite_partitions(totals_from_receipts(stored), output, ("banner", "day"))
 
     return run_landing_stream(spark, sources, land, checkpoint, recompute, available_now, files_per_trigger)
 
 
-def shop_day_totals(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """Paid lines once per retailer shop and trade day: lines, receipts, quantity, amount."""
+RECEIPT_PARTITIONS = ("banner", "day", "drop_day")
+RECEIPT_SCHEMA = (
+    "retailer_shop_code string, flow_no string, lines bigint, quantity decimal(28,3), amount decimal(28,2), "
+    "banner string, day date, drop_day date"
+)
+
+
+def paid_receipts(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid lines (a tender in their own drop) reduced to one row per receipt, shop, trade day and drop."""
     paid = payments.select("banner", "drop_day", F.col("flow_no_m").alias("flow_no")).distinct()
     return (
         lines.join(paid, ["banner", "drop_day", "flow_no"], "left_semi")
-        .groupBy("banner", "retailer_shop_code", "day")
+        .groupBy("banner", "day", "drop_day", "retailer_shop_code", "flow_no")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("flow_no").alias("receipts"),
             F.sum("quantity").cast(SUM_QUANTITY_TYPE).alias("quantity"),
             F.sum("amount").cast(SUM_MONEY_TYPE).alias("amount"),
         )
     )
 
 
+def totals_from_receipts(receipts: DataFrame) -> DataFrame:
+    """Per retailer shop and trade day: lines, distinct receipts, quantity and amount."""
+    return receipts.groupBy("banner", "retailer_shop_code", "day").agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("flow_no").alias("receipts"),
+        F.sum("quantity").cast(SUM_QUANTITY_TYPE).alias("quantity"),
+        F.sum("amount").cast(SUM_MONEY_TYPE).alias("amount"),
+    )
+
+
+def shop_day_totals(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid lines once per retailer shop and trade day: lines, receipts, quantity, amount."""
+    return totals_from_receipts(paid_receipts(lines, payments))
+
+
 # -- one catch-up run over a folder of line tables ---------------------------
 
 
