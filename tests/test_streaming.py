@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillwright.plans import feeds, lines, sales
 from tillwright.plans.warehouse import shared_folder
@@ -105,6 +106,7 @@ def test_stream_payment_matching(spark, small_root, split_drops):
         )]
 
     work = run_in_two_parts(spark, split_drops, start)
+    jobs.release_held_matches(spark, f"{work}/matches", f"{work}/landing")
     got = spark.read.parquet(f"{work}/matches")
     items = feeds.clean_sale_items(spark, small_root)
     pays = feeds.clean_payments(spark, small_root).collect()
@@ -123,3 +125,37 @@ def test_stream_payment_matching(spark, small_root, split_drops):
               first["pay_type"] if first else None)] += 1
     cols = ["banner", "drop_day", "file_name", "line_no", "tenders", "late_tenders", "first_pay_type"]
     assert rows(got, cols) == want
+
+
+def test_unmatched_lines_wait_for_the_next_day(spark, small_root, split_drops):
+    source = tempfile.mkdtemp(prefix="landing-src-")
+    work = tempfile.mkdtemp(prefix="stream-", dir=shared_folder(spark))
+    days = sorted({day for day, _, _ in split_drops})
+    feeds_used = ("items", "payments")
+
+    def run(upto):
+        land_files(source, [f for f in split_drops if f[0] <= upto and f[1] in feeds_used])
+        q = jobs.start_payment_matching(
+            spark, sources(source, feeds_used), f"{work}/matches", f"{work}/landing", f"{work}/ckpt"
+        )
+        q.awaitTermination()
+        assert q.exception() is None
+        return spark.read.parquet(f"{work}/matches")
+
+    first = run(days[0])
+    assert first.where("tenders = 0").count() == 0
+    assert first.count() > 0
+    second = run(days[1])
+    first_day = second.where(F.col("drop_day") == F.to_date(F.lit(days[0]), "yyyyMMdd"))
+    all_first_day = feeds.clean_sale_items(spark, small_root).where(
+        F.col("drop_day") == F.to_date(F.lit(days[0]), "yyyyMMdd")
+    )
+    assert first_day.count() == all_first_day.count()
+    held = second.where((F.col("drop_day") == F.to_date(F.lit(days[1]), "yyyyMMdd")) & (F.col("tenders") == 0))
+    assert held.count() == 0
+    jobs.release_held_matches(spark, f"{work}/matches", f"{work}/landing")
+    released = spark.read.parquet(f"{work}/matches")
+    landed_lines = feeds.clean_sale_items(spark, small_root).where(
+        F.col("drop_day") <= F.to_date(F.lit(days[1]), "yyyyMMdd")
+    )
+    assert released.count() == landed_lines.count()

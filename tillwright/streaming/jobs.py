@@ -117,33 +117,63 @@ def start_payment_matching(
 ):
     """Match each sale line to tenders of its drop or the next day's drop.
 
-    A line's result is provisional until the next day's payments have
-    landed: a batch with items of drop ``d`` or payments of drop ``p``
-    recomputes the lines of ``d``, ``p`` and ``p - 1``. Each tender is joined
-    under the two drop days it can pay (its own and the day before), so the
-    match is an equi-join on ``(banner, drop_day, receipt)``.
+    Each tender is joined under the two drop days it can pay (its own and
+    the day before), so the match is an equi-join on ``(banner, drop_day,
+    receipt)``. A retailer's *watermark* is its latest landed drop day. A
+    line without a tender yet is held back until the watermark has passed
+    its drop day (the following day has arrived, or will not); lines with
+    tenders are written at once and revised when next-day tenders land.
+
+    A batch recomputes the lines of the drops whose items it brought, of the
+    drops its payments can pay (``p`` and ``p - 1``) and of the drops the
+    advancing watermark released; each replaces its ``(banner, drop_day)``
+    partition of ``output``.
     """
     land = Landing(spark, landing)
 
     def recompute(keys: DataFrame, batch_id: int) -> None:
         item_drops = _drops_of(keys, ("items",))
         pay_drops = _drops_of(keys, ("payments",))
-        earlier = pay_drops.select(
-            "banner", F.date_format(F.date_sub(F.to_date("drop_day", "yyyyMMdd"), 1), "yyyyMMdd").alias("drop_day")
-        )
-        lines_of = item_drops.unionByName(pay_drops).unionByName(earlier).distinct()
-        later = lines_of.select(
-            "banner", F.date_format(F.date_add(F.to_date("drop_day", "yyyyMMdd"), 1), "yyyyMMdd").alias("drop_day")
-        )
-        pay_of = lines_of.unionByName(later).distinct()
-        lines = item_ops.clean_sale_items(decode_lines(land.lines("items", lines_of), "items"), zone)
-        tenders = payment_ops.clean_payments(decode_lines(land.lines("payments", pay_of), "payments"))
-        matched = match_tenders(lines, tenders)
-        overwrite_partitions(matched, output, ("banner", "drop_day"))
+        earlier = pay_drops.select("banner", _shift_day("drop_day", -1).alias("drop_day"))
+        marks = land.watermarks(batch_id)
+        released = _released_drops(land, marks)
+        lines_of = item_drops.unionByName(pay_drops).unionByName(earlier).unionByName(released).distinct()
+        write_matches(land, lines_of, marks.select("banner", "watermark"), output, zone)
 
     return run_landing_stream(spark, sources, land, checkpoint, recompute, available_now, files_per_trigger)
 
 
+def _shift_day(column: str, days: int):
+    return F.date_format(F.date_add(F.to_date(column, "yyyyMMdd"), days), "yyyyMMdd")
+
+
+def _released_drops(land: Landing, marks: DataFrame) -> DataFrame:
+    """Drops of each retailer between its previous and current watermark."""
+    drops = land.drop_days().join(marks, "banner")
+    opened = F.col("previous").isNull() | (F.col("drop_day") >= F.col("previous"))
+    return drops.where(opened & (F.col("drop_day") < F.col("watermark"))).select("banner", "drop_day")
+
+
+def write_matches(land: Landing, lines_of: DataFrame, marks: DataFrame | None, output: str, zone: str) -> None:
+    """Recompute and write the tender matches of the lines of ``lines_of`` drops.
+
+    With ``marks`` (``banner, watermark``), unmatched lines of drops not yet
+    passed by their retailer's watermark are held back; without, all are written.
+    """
+    pay_of = lines_of.unionByName(lines_of.select("banner", _shift_day("drop_day", 1).alias("drop_day"))).distinct()
+    lines = item_ops.clean_sale_items(decode_lines(land.lines("items", lines_of), "items"), zone)
+    tenders = payment_ops.clean_payments(decode_lines(land.lines("payments", pay_of), "payments"))
+    matched = match_tenders(lines, tenders)
+    if marks is not None:
+        passed = F.date_format("drop_day", "yyyyMMdd") < F.col("watermark")
+        matched = (
+            matched.join(F.broadcast(marks), "banner", "left")
+            .where((F.col("tenders") > 0) | F.coalesce(passed, F.lit(False)))
+            .drop("watermark")
+        )
+    overwrite_partitions(matched, output, ("banner", "drop_day"))
+
+
 def match_tenders(lines: DataFrame, tenders: DataFrame) -> DataFrame:
     """Per sale line: tenders of its drop or the next, late tenders, and the first tender's pay type."""
     targets = tenders.select(
@@ -283,11 +313,29 @@ def stream_ingest_drops_job(spark: SparkSession, root: str, folder: str | None =
     return spark.read.parquet(f"{folder}/staged").select(*STAGED_COLUMNS, "drop_day", "file_name", "line_no")
 
 
+def release_held_matches(spark: SparkSession, output: str, landing: str, zone: str = DEFAULT_ZONE) -> None:
+    """Write the lines still held back, once no more input will arrive.
+
+    Only the drops not yet passed by their retailer's watermark can hold
+    lines; those drops are recomputed without holding.
+    """
+    land = Landing(spark, landing)
+    held = land.drop_days().join(land.watermarks(None).select("banner", "watermark"), "banner").where(
+        F.col("drop_day") >= F.col("watermark")
+    )
+    write_matches(land, held.select("banner", "drop_day"), None, output, zone)
+
+
 def stream_payment_matching_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Tender matches of every sale line, kept by the matching stream."""
+    """Tender matches of every sale line, kept by the matching stream.
+
+    The run processes every line file present, then releases the lines held
+    for a following day that will not come in this run.
+    """
     folder = folder or _scratch(spark, "stream-match")
     sources = _sources(root, ("items", "payments"))
     _wait(start_payment_matching(spark, sources, f"{folder}/matches", f"{folder}/landing", f"{folder}/checkpoint"))
+    release_held_matches(spark, f"{folder}/matches", f"{folder}/landing")
     return spark.read.parquet(f"{folder}/matches").select(
         "banner", F.col("drop_day").cast("date").alias("drop_day"), "file_name", "line_no",
         "tenders", "late_tenders", "first_pay_type",

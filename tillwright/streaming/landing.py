@@ -85,6 +85,23 @@ class Landing:
         schema = StructType([StructField(c, StringType()) for c in ("feed", "banner", "drop_day")])
         return self.spark.createDataFrame([tuple(r) for r in rows], schema)
 
+    def drop_days(self) -> DataFrame:
+        """Every landed ``(banner, drop_day)``, from the partition folders."""
+        return self._landed().select("banner", "drop_day").distinct()
+
+    def watermarks(self, batch_id: int | None) -> DataFrame:
+        """Per retailer: latest landed drop day, and the latest before batch ``batch_id``.
+
+        Columns ``banner, watermark, previous``; ``previous`` is null for a
+        retailer first seen in that batch (or when ``batch_id`` is None).
+        """
+        landed = self._landed()
+        before = F.col("batch_id") < F.lit(batch_id) if batch_id is not None else F.lit(False)
+        return landed.groupBy("banner").agg(
+            F.max("drop_day").alias("watermark"),
+            F.max(F.when(before, F.col("drop_day"))).alias("previous"),
+        )
+
     def _landed(self) -> DataFrame:
         schema = StructType(
             [f for f in LINE_SCHEMA.fields if f.name not in ("banner", "drop_day")]
