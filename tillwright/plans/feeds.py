@@ -29,7 +29,7 @@ from tillwright.sources.decode import (
     strip_carriage_return,
 )
 from tillwright.sources.decode import scan_drop_lines as _scan_drop_lines
-from tillwright.sources.line_tables import FEEDS
+from tillwright.sources.line_tables import FEEDS, read_table
 
 
 def scan_drop_lines(spark: SparkSession, root: str, feed: str = "items") -> DataFrame:
@@ -285,8 +285,6 @@ def drop_completeness_check(spark: SparkSession, root: str, start=None, end=None
 
 def dimension_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Join keys matching several rows in the product or shop map."""
-    from tillwright.sources.line_tables import read_table
-
     pm = (
         read_table(spark, root, "product_map")
         .groupBy(F.col("banner_code").alias("owner"), F.col("gid").alias("code"))
