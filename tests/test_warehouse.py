@@ -140,3 +140,32 @@ def test_drop_partitions_and_register_tables(spark, small_root):
     wh.drop_partitions("final", BANNER, days)
     assert wh.final().count() == 0
     assert wh.staged().count() > 0
+
+
+def test_catch_up_equals_one_retailer_day_at_a_time(spark, small_root):
+    as_of = dt.date(2024, 6, 7)
+    batched = fresh(spark, small_root)
+    result = W.catch_up_until_current(batched, small_root, as_of, STAMP).collect()
+    sequential = fresh(spark, small_root)
+    by_day = sorted(result, key=lambda r: (r["day"], r["banner"]))
+    for r in by_day:
+        if r["outcome"] == "success":
+            _, count = W.load_date_range(sequential, small_root, r["banner"], r["day"], r["day"], STAMP)
+            assert count == r["staged_rows"]
+    assert {(r["banner"], r["day"]) for r in result} == {
+        (b, dt.date(2024, 6, d)) for b in ("BN11", "BN27", "BN53") for d in range(3, 7)
+    }
+    assert all(r["outcome"] == "success" for r in result)
+    for table in ("staged", "final", "promotions"):
+        assert rows(getattr(batched, table)()) == rows(getattr(sequential, table)()), table
+    assert not W.pending_ranges(batched, as_of)
+
+
+def test_catch_up_stops_a_retailer_at_its_missing_day(spark, small_root):
+    wh = fresh(spark, small_root)
+    result = W.catch_up_until_current(wh, small_root, dt.date(2024, 6, 15), STAMP).collect()
+    bn53 = sorted((r["day"], r["outcome"]) for r in result if r["banner"] == "BN53")
+    assert bn53[-1] == (dt.date(2024, 6, 12), "error")
+    assert all(outcome == "success" for _, outcome in bn53[:-1])
+    others = [r for r in result if r["banner"] != "BN53"]
+    assert max(r["day"] for r in others) == dt.date(2024, 6, 14)

@@ -127,3 +127,43 @@ def require_drops(spark: SparkSession, root: str, banner: str, start: dt.date, e
     missing = missing_drop_days(spark, root, banner, start, end)
     if missing:
         raise MissingDropError(banner, missing)
+
+
+def in_spans(spans: list[tuple[str, dt.date, dt.date]], day_column: str = "drop_day"):
+    """Rows of any ``(banner, first, last)`` span: retailer matches and text day in range."""
+    test = None
+    for banner, first, last in spans:
+        one = (F.col("banner") == banner) & (F.col(day_column) >= ymd(first)) & (F.col(day_column) <= ymd(last))
+        test = one if test is None else test | one
+    return test if test is not None else F.lit(False)
+
+
+def spans_lines(spark: SparkSession, root: str, feed: str, spans: list[tuple[str, dt.date, dt.date]]) -> DataFrame:
+    """Raw lines of a feed within several retailers' drop-day spans (one scan, pushed-down filter)."""
+    return read_feed_lines(spark, root, feed).where(in_spans(spans))
+
+
+def missing_drops_by_retailer(
+    spark: SparkSession, root: str, spans: list[tuple[str, dt.date, dt.date]], feeds=("items", "payments")
+) -> dict[str, dict[str, list[dt.date]]]:
+    """Per retailer, the days of its span lacking a feed's files; one query for all retailers."""
+    parts = []
+    for feed in feeds:
+        lines = spans_lines(spark, root, feed, spans)
+        prefix = FEED_PREFIXES[feed]
+        if prefix is not None:
+            lines = lines.where(F.col("file_name").startswith(prefix))
+        parts.append(lines.select(F.lit(feed).alias("feed"), "banner", "drop_day"))
+    present: set[tuple[str, str, dt.date]] = set()
+    if spans:
+        for row in reduce(DataFrame.unionByName, parts).distinct().collect():
+            present.add((row["feed"], row["banner"], as_date(row["drop_day"])))
+    result = {}
+    for banner, first, last in spans:
+        missing = {
+            feed: [d for d in days_between(first, last) if (feed, banner, d) not in present] for feed in feeds
+        }
+        missing = {feed: days for feed, days in missing.items() if days}
+        if missing:
+            result[banner] = missing
+    return result

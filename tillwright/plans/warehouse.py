@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import socket
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
@@ -47,15 +47,22 @@ from tillwright.operators import ledger as ledger_ops
 from tillwright.operators.enrich import STAGED_COLUMNS, build_final_rows, build_staged_rows
 from tillwright.operators.promotions import PROMOTION_COLUMNS
 from tillwright.plans.ledger_jobs import read_ledger
-from tillwright.plans.sales import RANGE_SCOPE, dimension_maps, promotions_of_drop, range_inputs
+from tillwright.operators.items import clean_sale_items
+from tillwright.operators.payments import clean_payments
+from tillwright.operators.products import clean_products
+from tillwright.operators.promotions import normalize_promotions
+from tillwright.plans.sales import RANGE_SCOPE, dimension_maps
 from tillwright.plans.scope import (
+    MissingDropError,
     as_date,
     days_between,
     default_scope,
     latest_drop_day,
-    require_drops,
+    missing_drops_by_retailer,
+    spans_lines,
     ymd,
 )
+from tillwright.sources.decode import decode_lines
 
 _TYPES: dict[str, DataType] = {
     "string": StringType(),
@@ -291,37 +298,44 @@ def write_ledger_events(
     return rows
 
 
+def _refresh_snapshots(warehouse: Warehouse, root: str, snapshots: list[tuple[str, dt.date]]) -> None:
+    """Replace each retailer's promotions partition with the snapshot of its given drop."""
+    spans = [(banner, day, day) for banner, day in snapshots]
+    decoded = decode_lines(spans_lines(warehouse.spark, root, "promotions", spans), "promotions")
+    rows = normalize_promotions(decoded, False, warehouse.zone).select(*PROMOTION_COLUMNS).checkpoint()
+    touched = [{"promotion_banner_code": banner} for banner, _ in snapshots]
+    warehouse._overwrite_partitions("promotions", rows, PROMOTION_SCHEMA, PROMOTION_PARTITIONS, touched)
+
+
 def refresh_promotions(warehouse: Warehouse, root: str, banner: str, day) -> DataFrame:
     """Replace the retailer's promotions partition with the snapshot of drop ``day``."""
-    spark = warehouse.spark
-    snapshot = promotions_of_drop(spark, root, banner, as_date(day), False, warehouse.zone)
-    rows = snapshot.select(*PROMOTION_COLUMNS).checkpoint()
-    warehouse._overwrite_partitions(
-        "promotions", rows, PROMOTION_SCHEMA, PROMOTION_PARTITIONS, [{"promotion_banner_code": banner}]
-    )
+    _refresh_snapshots(warehouse, root, [(banner, as_date(day))])
     return warehouse.promotions().where(F.col("promotion_banner_code") == banner)
 
 
-def _enrich_from_tables(warehouse: Warehouse, root: str, banner: str, paid_staged: DataFrame) -> DataFrame:
-    """Final rows of paid staged rows, with the retailer's maps and promotions table."""
-    product_map, shop_map = dimension_maps(warehouse.spark, root, banner)
-    promotions = warehouse.promotions().where(F.col("promotion_banner_code") == banner).withColumnRenamed(
-        "promotion_banner", "banner"
-    )
-    return build_final_rows(paid_staged, product_map, shop_map, promotions, RANGE_SCOPE)
+def _days_filter(days_by_banner: dict[str, list[dt.date]]):
+    test = None
+    for banner, days in days_by_banner.items():
+        one = (F.col("banner") == banner) & F.col("day").isin(days)
+        test = one if test is None else test | one
+    return test if test is not None else F.lit(False)
 
 
-def _rebuild_final_days(warehouse: Warehouse, root: str, banner: str, days: list[dt.date]) -> None:
-    """Recompute the final partitions of ``days`` from all staged rows of those days."""
-    if not days:
+def _rebuild_final(warehouse: Warehouse, root: str, days_by_banner: dict[str, list[dt.date]]) -> None:
+    """Recompute the final partitions of the given retailers' days from all their staged rows."""
+    days_by_banner = {b: d for b, d in days_by_banner.items() if d}
+    if not days_by_banner:
         return
-    staged = warehouse.staged().where(
-        (F.col("banner") == banner) & F.col("day").isin(days) & (F.col("is_useful") == 1)
-    )
-    rows = _enrich_from_tables(warehouse, root, banner, staged.select(*STAGED_COLUMNS)).checkpoint()
-    warehouse._overwrite_partitions(
-        "final", rows, FINAL_SCHEMA, SALES_PARTITIONS, [{"day": d, "banner": banner} for d in days]
+    staged = warehouse.staged().where(_days_filter(days_by_banner) & (F.col("is_useful") == 1))
+    product_map, shop_map = dimension_maps(warehouse.spark, root)
+    promotions = (
+        warehouse.promotions()
+        .where(F.col("promotion_banner_code").isin(list(days_by_banner)))
+        .withColumnRenamed("promotion_banner", "banner")
     )
+    rows = build_final_rows(staged.select(*STAGED_COLUMNS), product_map, shop_map, promotions, RANGE_SCOPE)
+    touched = [{"day": d, "banner": b} for b, days in days_by_banner.items() for d in days]
+    warehouse._overwrite_partitions("final", rows.checkpoint(), FINAL_SCHEMA, SALES_PARTITIONS, touched)
 
 
 def _final_rows_of(warehouse: Warehouse, banner: str, days: list[dt.date]) -> DataFrame:
@@ -329,6 +343,112 @@ def _final_rows_of(warehouse: Warehouse, banner: str, days: list[dt.date]) -> Da
     return final.where(F.col("day").isin(days)) if days else final.where(F.lit(False))
 
 
+@dataclass
+class LoadOutcome:
+    """What a range load did for one retailer."""
+
+    banner: str
+    start: dt.date
+    end: dt.date
+    outcome: str
+    staged_rows: int | None = None
+    days: list[dt.date] = field(default_factory=list)
+    error: str | None = None
+
+
+def load_ranges(
+    warehouse: Warehouse,
+    root: str,
+    ranges: list[tuple[str, object, object]],
+    stamp: RunStamp | None = None,
+    logging_enabled: bool = True,
+    stop_after_staged: bool = False,
+) -> dict[str, LoadOutcome]:
+    """Load several retailers' drop ranges (one range per retailer) in one set of Spark jobs.
+
+    Each retailer is loaded exactly as :func:`load_date_range` would: its
+    drops' staged rows replace those of an earlier load of the same drops
+    in every trade day they touch, its promotions partition becomes its
+    last drop's snapshot, and its touched final days are rebuilt. The
+    retailers share the scans, joins and writes (their partitions are
+    disjoint), so a catch-up over many retailers costs one load, not one
+    per retailer. A retailer whose range lacks an item or payment file fails
+    alone, before anything is written for it; an error in the shared work
+    fails every retailer of the call. Each outcome is logged in the ledger.
+    """
+    spark = warehouse.spark
+    stamp = stamp or RunStamp.local()
+    spans = [(b, as_date(s), as_date(e)) for b, s, e in ranges]
+    outcomes = {b: LoadOutcome(b, s, e, "skipped", 0) for b, s, e in spans if s > e}
+    spans = [(b, s, e) for b, s, e in spans if s <= e]
+    events: list[tuple[str, str, str, str, str]] = []
+
+    def log(now: list, banner: str, level: str, day: dt.date, msg: str, start: dt.date) -> None:
+        now.append((banner, ymd(day), level, msg, ymd(start)))
+
+    def flush(batch: list) -> None:
+        if logging_enabled and batch:
+            warehouse.append_ledger(ledger_events(spark, batch, stamp, warehouse.zone))
+
+    missing = missing_drops_by_retailer(spark, root, spans)
+    failed_now: list = []
+    for banner, start, end in spans:
+        if banner in missing:
+            error = str(MissingDropError(banner, missing[banner]))
+            outcomes[banner] = LoadOutcome(banner, start, end, "error", error=error)
+            log(failed_now, banner, ledger_ops.ERROR, start, f"load failed: {error}"[:500], start)
+    flush(failed_now)
+    spans = [span for span in spans if span[0] not in missing]
+    if not spans:
+        return outcomes
+    try:
+        zone = warehouse.zone
+        items = clean_sale_items(decode_lines(spans_lines(spark, root, "items", spans), "items"), zone)
+        payments = clean_payments(decode_lines(spans_lines(spark, root, "payments", spans), "payments"))
+        last_drops = [(b, e, e) for b, _, e in spans]
+        products = clean_products(decode_lines(spans_lines(spark, root, "products", last_drops), "products"))
+        new = build_staged_rows(items, payments, products, RANGE_SCOPE, lineage=True).checkpoint()
+        per_day = new.groupBy("banner", "day").count().collect()
+        drop_test = None
+        for banner, start, end in spans:
+            one = (F.col("banner") == banner) & F.col("drop_day").between(F.lit(start), F.lit(end))
+            drop_test = one if drop_test is None else drop_test | one
+        previous = warehouse.staged().where(drop_test).select("banner", "day").distinct().collect()
+        days_by_banner: dict[str, set] = {b: set() for b, _, _ in spans}
+        for row in [*per_day, *previous]:
+            if row["day"] is not None:
+                days_by_banner[row["banner"]].add(row["day"])
+        days_by_banner = {b: sorted(d) for b, d in days_by_banner.items()}
+        kept = warehouse.staged().where(_days_filter(days_by_banner) & ~drop_test)
+        merged = kept.unionByName(new.select(*[f.name for f in STAGED_SCHEMA.fields])).checkpoint()
+        touched = [{"day": d, "banner": b} for b, days in days_by_banner.items() for d in days]
+        warehouse._overwrite_partitions("staged", merged, STAGED_SCHEMA, SALES_PARTITIONS, touched)
+        counts = {b: 0 for b, _, _ in spans}
+        for row in per_day:
+            counts[row["banner"]] += row["count"]
+        infos: list = []
+        for banner, start, end in spans:
+            log(infos, banner, ledger_ops.INFO, end, f"staged rows: {counts[banner]}", start)
+        flush(infos)
+        if stop_after_staged:
+            raise LoadInterrupted("load stopped after the staged write")
+        _refresh_snapshots(warehouse, root, [(b, e) for b, _, e in spans])
+        _rebuild_final(warehouse, root, days_by_banner)
+        successes: list = []
+        for banner, start, end in spans:
+            log(successes, banner, ledger_ops.SUCCESS, end, f"loaded {ymd(start)}-{ymd(end)}", start)
+            outcomes[banner] = LoadOutcome(banner, start, end, "success", counts[banner], days_by_banner[banner])
+        flush(successes)
+    except Exception as exc:
+        errors: list = []
+        for banner, start, end in spans:
+            message = f"{type(exc).__name__}: {exc}"
+            log(errors, banner, ledger_ops.ERROR, start, f"load failed: {message}"[:500], start)
+            outcomes[banner] = LoadOutcome(banner, start, end, "error", error=message)
+        flush(errors)
+    return outcomes
+
+
 def load_date_range(
     warehouse: Warehouse,
     root: str,
@@ -342,46 +462,16 @@ def load_date_range(
     """Load one retailer's drops ``[start, end]`` into the staged, promotion and final tables.
 
     Returns the final rows of the touched trade days and the staged row
-    count. Fails (after logging an error under ``start``) when a day lacks
-    the retailer's item or payment file; nothing is written in that case.
-    ``stop_after_staged`` stops the load after its staged write, as a crash
-    there would, for recovery drills.
+    count. Raises :class:`LoadFailed` (after logging an error under
+    ``start``) when a day lacks the retailer's item or payment file, in
+    which case nothing is written. ``stop_after_staged`` stops the load after
+    its staged write, as a crash there would, for recovery drills. A range
+    whose start is after its end changes nothing.
     """
-    spark = warehouse.spark
-    stamp = stamp or RunStamp.local()
-    start, end = as_date(start), as_date(end)
-    if start > end:
-        return _final_rows_of(warehouse, banner, []), 0
-
-    def log(level: str, day: dt.date, msg: str) -> None:
-        if logging_enabled:
-            warehouse.append_ledger(ledger_events(spark, [(banner, ymd(day), level, msg, ymd(start))], stamp, warehouse.zone))
-
-    try:
-        require_drops(spark, root, banner, start, end)
-        items, payments, products = range_inputs(spark, root, banner, start, end, warehouse.zone)
-        new = build_staged_rows(items, payments, products, RANGE_SCOPE, lineage=True).checkpoint()
-        per_day = new.groupBy("day").count().collect()
-        staged_rows = sum(r["count"] for r in per_day)
-        in_range = (F.col("banner") == banner) & F.col("drop_day").between(F.lit(start), F.lit(end))
-        previous = warehouse.staged().where(in_range)
-        days = sorted({r["day"] for r in per_day} | {r[0] for r in previous.select("day").distinct().collect()})
-        days = [d for d in days if d is not None]
-        kept = warehouse.staged().where((F.col("banner") == banner) & F.col("day").isin(days) & ~in_range)
-        merged = kept.unionByName(new.select(*[f.name for f in STAGED_SCHEMA.fields])).checkpoint()
-        warehouse._overwrite_partitions(
-            "staged", merged, STAGED_SCHEMA, SALES_PARTITIONS, [{"day": d, "banner": banner} for d in days]
-        )
-        log(ledger_ops.INFO, end, f"staged rows: {staged_rows}")
-        if stop_after_staged:
-            raise LoadInterrupted(f"load of {banner} {ymd(start)}-{ymd(end)} stopped after the staged write")
-        refresh_promotions(warehouse, root, banner, end)
-        _rebuild_final_days(warehouse, root, banner, days)
-        log(ledger_ops.SUCCESS, end, f"loaded {ymd(start)}-{ymd(end)}")
-    except Exception as exc:
-        log(ledger_ops.ERROR, start, f"load failed: {type(exc).__name__}: {exc}"[:500])
-        raise LoadFailed(str(exc)) from exc
-    return _final_rows_of(warehouse, banner, days), staged_rows
+    outcome = load_ranges(warehouse, root, [(banner, start, end)], stamp, logging_enabled, stop_after_staged)[banner]
+    if outcome.outcome == "error":
+        raise LoadFailed(outcome.error)
+    return _final_rows_of(warehouse, banner, outcome.days), outcome.staged_rows
 
 
 def backfill_final_sales(warehouse: Warehouse, root: str, banner: str, start, end) -> DataFrame:
@@ -391,7 +481,7 @@ def backfill_final_sales(warehouse: Warehouse, root: str, banner: str, start, en
     no ledger event is written.
     """
     days = days_between(as_date(start), as_date(end))
-    _rebuild_final_days(warehouse, root, banner, days)
+    _rebuild_final(warehouse, root, {banner: days})
     return _final_rows_of(warehouse, banner, days)
 
 
@@ -404,31 +494,33 @@ def pending_ranges(warehouse: Warehouse, as_of: dt.date) -> list[tuple[str, dt.d
 
 def load_incremental(warehouse: Warehouse, root: str, as_of, stamp: RunStamp | None = None) -> DataFrame:
     """Load every retailer's pending range; one retailer failing does not stop the others."""
-    results = []
-    for banner, start, end in pending_ranges(warehouse, as_date(as_of)):
-        try:
-            _, rows = load_date_range(warehouse, root, banner, start, end, stamp)
-            results.append((banner, start, end, "success", rows))
-        except LoadFailed:
-            results.append((banner, start, end, "error", None))
+    ranges = pending_ranges(warehouse, as_date(as_of))
+    outcomes = load_ranges(warehouse, root, ranges, stamp)
+    results = [(b, s, e, outcomes[b].outcome, outcomes[b].staged_rows if outcomes[b].outcome == "success" else None)
+               for b, s, e in ranges]
     schema = "banner string, range_start date, range_end date, outcome string, staged_rows bigint"
     return warehouse.spark.createDataFrame(results, schema)
 
 
 def catch_up_until_current(warehouse: Warehouse, root: str, as_of, stamp: RunStamp | None = None) -> DataFrame:
-    """Load pending days one at a time per retailer, re-reading the ledger after each round."""
+    """Load pending days one at a time per retailer, re-reading the ledger after each round.
+
+    Each round loads every pending retailer's first pending day together;
+    a retailer stops at its first failed day while the others go on.
+    """
     as_of = as_date(as_of)
     failed: set[str] = set()
     results = []
     while True:
-        todo = [(b, s) for b, s, _ in pending_ranges(warehouse, as_of) if b not in failed]
+        todo = [(b, s, s) for b, s, _ in pending_ranges(warehouse, as_of) if b not in failed]
         if not todo:
             break
-        for banner, day in todo:
-            try:
-                _, rows = load_date_range(warehouse, root, banner, day, day, stamp)
-                results.append((banner, day, "success", rows))
-            except LoadFailed:
+        outcomes = load_ranges(warehouse, root, todo, stamp)
+        for banner, day, _ in todo:
+            outcome = outcomes[banner]
+            if outcome.outcome == "success":
+                results.append((banner, day, "success", outcome.staged_rows))
+            else:
                 failed.add(banner)
                 results.append((banner, day, "error", None))
     schema = "banner string, day date, outcome string, staged_rows bigint"
