@@ -20,8 +20,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Dynamic overwrite replaces only the partitions a load writes.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
