@@ -169,3 +169,14 @@ def test_catch_up_stops_a_retailer_at_its_missing_day(spark, small_root):
     assert all(outcome == "success" for _, outcome in bn53[:-1])
     others = [r for r in result if r["banner"] != "BN53"]
     assert max(r["day"] for r in others) == dt.date(2024, 6, 14)
+
+
+def test_load_on_awkward_tables(spark, odd_root):
+    wh = fresh(spark, odd_root)
+    banner, start, end = "BN11", dt.date(2024, 6, 3), dt.date(2024, 6, 16)
+    first, count = W.load_date_range(wh, odd_root, banner, start, end, STAMP)
+    first = rows(first)
+    assert rows(wh.final()) == rows(sales.build_final_sales(spark, odd_root, banner, start, end))
+    assert count == sales.build_staged_sales(spark, odd_root, banner, start, end).count()
+    again, _ = W.load_date_range(wh, odd_root, banner, start, end, STAMP)
+    assert rows(again) == first
