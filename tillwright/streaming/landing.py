@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -73,18 +74,6 @@ class Landing:
             .parquet(self.path)
         )
 
-    def batch_keys(self, batch_id: int) -> DataFrame:
-        """``(feed, banner, drop_day)`` keys one landed batch holds (read from partition folders)."""
-        rows = (
-            self._landed()
-            .where(F.col("batch_id") == batch_id)
-            .select("feed", "banner", "drop_day")
-            .distinct()
-            .collect()
-        )
-        schema = StructType([StructField(c, StringType()) for c in ("feed", "banner", "drop_day")])
-        return self.spark.createDataFrame([tuple(r) for r in rows], schema)
-
     def drop_days(self) -> DataFrame:
         """Every landed ``(banner, drop_day)``, from the partition folders."""
         return self._landed().select("banner", "drop_day").distinct()
@@ -160,9 +149,16 @@ def run_landing_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landing.land(batch, batch_id)
-        keys = landing.batch_keys(batch_id)
-        recompute(keys, batch_id)
+        # The batch is read twice (landed, then its keys), so keep it once;
+        # lost blocks are recomputed from the batch's own files.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            landing.land(batch, batch_id)
+            keys = batch.select("feed", "banner", "drop_day").distinct().collect()
+        finally:
+            batch.unpersist()
+        schema = StructType([StructField(c, StringType()) for c in ("feed", "banner", "drop_day")])
+        recompute(spark.createDataFrame([tuple(k) for k in keys], schema), batch_id)
 
     writer = (
         feeds_stream(spark, sources, files_per_trigger)
