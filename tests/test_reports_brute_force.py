@@ -334,3 +334,32 @@ def test_pay_type_mix(spark, table_root):
         groups[(p["banner"], p["drop_day"], p["pay_type"])].append(p["flow_no_m"])
     want = Counter((*k, len(v), len(set(v))) for k, v in groups.items())
     assert rows(feeds.pay_type_mix(spark, table_root)) == want
+
+
+def test_build_final_sales_range_count(spark, table_root):
+    banner, start, end = "BN11", dt.date(2024, 6, 5), dt.date(2024, 6, 8)
+    items = [i for i in bf.clean_items(table_root) if i["banner"] == banner and start <= i["drop_day"] <= end]
+    pays = Counter(
+        p["flow_no_m"] for p in bf.clean_payments(table_root) if p["banner"] == banner and start <= p["drop_day"] <= end
+    )
+    prods = Counter(
+        p["dim_product_code"] for p in bf.clean_products(table_root) if p["banner"] == banner and p["drop_day"] == end
+    )
+    pmap = Counter(r["gid"] for r in bf.read(table_root, "product_map") if r["banner_code"] == banner)
+    smap = Counter(r["banner_shop_code"] for r in bf.read(table_root, "shop_map") if r["banner_id"] == banner)
+    promos = defaultdict(list)
+    for p in bf.promotions(table_root):
+        if p["banner"] == banner and p["drop_day"] == end:
+            promos[(p["promotion_good_id"], p["promotion_shop_id"])].append((p["promotion_start"], p["promotion_end"]))
+    want = promoted = 0
+    for it in items:
+        ts = it["trade_date_timestamp"]
+        hits = sum(1 for s, e in promos[(it["good_code"], it["retailer_shop_code"])] if s <= ts <= e)
+        n = pays[it["flow_no"]] * max(prods[it["good_code"]], 1) * max(pmap[it["good_code"]], 1) * max(
+            smap[it["retailer_shop_code"]], 1
+        )
+        want += n * max(hits, 1)
+        promoted += n * hits
+    final = sales.build_final_sales(spark, table_root, banner, start, end)
+    assert final.count() == want
+    assert final.where("promotion = 1").count() == promoted
