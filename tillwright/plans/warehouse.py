@@ -466,7 +466,9 @@ def load_date_range(
     ``start``) when a day lacks the retailer's item or payment file, in
     which case nothing is written. ``stop_after_staged`` stops the load after
     its staged write, as a crash there would, for recovery drills. A range
-    whose start is after its end changes nothing.
+    whose start is after its end changes nothing. The returned rows read the
+    final table's files as they are now: use them before a later load
+    rewrites the same partitions.
     """
     outcome = load_ranges(warehouse, root, [(banner, start, end)], stamp, logging_enabled, stop_after_staged)[banner]
     if outcome.outcome == "error":
