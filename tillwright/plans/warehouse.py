@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -190,7 +190,12 @@ class Warehouse:
         Partitions in ``touched`` that receive no row are emptied.
         """
         target = f"{self.path}/{name}"
-        ordered = rows.select(*[f.name for f in schema.fields])
+        # The partitions written are gathered while writing (a set bounded by
+        # the touched partitions), so no second pass over the rows is needed.
+        written = Observation(f"partitions of {name}")
+        ordered = rows.select(*[f.name for f in schema.fields]).observe(
+            written, F.collect_set(F.struct(*partitions)).alias("parts")
+        )
         (
             ordered.hint("rebalance", *partitions)
             .write.mode("overwrite")
@@ -198,7 +203,7 @@ class Warehouse:
             .partitionBy(*partitions)
             .parquet(target)
         )
-        present = {tuple(r) for r in rows.select(*partitions).distinct().collect()}
+        present = {tuple(part) for part in written.get["parts"]}
         data_fields = StructType([f for f in schema.fields if f.name not in partitions])
         for part in touched:
             values = tuple(part[p] for p in partitions)
