@@ -275,11 +275,6 @@ def totals_from_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def shop_day_totals(lines: DataFrame, payments: DataFrame) -> DataFrame:
-    """Paid lines once per retailer shop and trade day: lines, receipts, quantity, amount."""
-    return totals_from_receipts(paid_receipts(lines, payments))
-
-
 # -- one catch-up run over a folder of line tables ---------------------------
 
 
