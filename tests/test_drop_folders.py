@@ -76,3 +76,29 @@ def test_line_numbers_across_many_splits(spark):
     big = {r["line_no"]: bytes(r["line"]) for r in got if r["file_name"] == "实物流水_big.txt"}
     assert big == {i: f"line {i:04d}".encode() for i in range(1, 501)}
     assert [(r["line_no"], bytes(r["line"])) for r in got if r["file_name"] == "实物流水_small.txt"] == [(1, b"only")]
+
+
+def test_round_trip_of_real_line_tables(spark, small_root):
+    """Line tables written out as drop folders and read back give the same rows."""
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    from tillwright.sources.line_tables import FEED_TABLES
+
+    root = tempfile.mkdtemp(prefix="drops-")
+    original = set()
+    for table in FEED_TABLES.values():
+        files = defaultdict(list)
+        for r in pq.read_table(os.path.join(small_root, f"{table}.parquet")).to_pylist():
+            files[(r["banner"], r["drop_day"], r["file_name"])].append((r["line_no"], r["line"]))
+            original.add((r["banner"], r["drop_day"], r["file_name"], r["line_no"], r["line"]))
+        for (banner, day, name), lines in files.items():
+            lines.sort()
+            assert [n for n, _ in lines] == list(range(1, len(lines) + 1))
+            write_drop(root, banner, day, name, [line for _, line in lines])
+    back = {
+        (r["banner"], r["drop_day"], r["file_name"], r["line_no"], bytes(r["line"]))
+        for r in read_drop_folder_lines(spark, root).collect()
+    }
+    assert back == original
