@@ -81,9 +81,11 @@ def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Decoding and parsing are CPU work done per line; a table stored as a few
     large row groups would otherwise be processed by a few tasks while the
     other cores idle. Rows are hash-partitioned by their line key, so the
-    split is deterministic under retries. Scans that already have enough
-    splits (any large input) are left as they are, and so are inputs too
-    small for the extra shuffle to pay off.
+    split is deterministic under retries, into the session's shuffle
+    partitions, which adaptive execution coalesces to the data's size (a
+    small table never becomes thousands of tiny tasks on a big cluster).
+    Scans that already have enough splits (any large input) are left as they
+    are, and so are inputs too small for the extra shuffle to pay off.
     """
     spark = lines.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
@@ -93,7 +95,7 @@ def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     have = lines.rdd.getNumPartitions()
     if have >= wanted or (stored is not None and stored < SPREAD_MIN_BYTES_PER_TASK * have * 2):
         return lines
-    return lines.repartition(wanted, "file_name", "line_no")
+    return lines.repartition("file_name", "line_no")
 
 
 def read_feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
