@@ -1,0 +1,38 @@
+"""Scans are spread over tasks only when that pays: one large split, not many or tiny ones."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+from tillwright.sources.line_tables import LINE_TABLE_SCHEMA, spread
+
+
+def lines_frame(spark, n_rows: int, n_files: int, payload: int):
+    folder = os.path.join(tempfile.mkdtemp(prefix="lines-"), "lines")
+    # Made-up filler lines, only their size matters here.
+    rows = [("B1", "20240101", "f.txt", i, bytearray(os.urandom(payload))) for i in range(n_rows)]
+    spark.createDataFrame(rows, LINE_TABLE_SCHEMA).repartition(n_files).write.parquet(folder)
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(folder)
+
+
+def exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_tiny_input_is_left_alone(spark):
+    df = lines_frame(spark, 100, 1, 50)
+    assert exchanges(spread(df)) == 0
+
+
+def test_input_with_enough_splits_is_left_alone(spark):
+    df = lines_frame(spark, 4000, spark.sparkContext.defaultParallelism, 2000)
+    assert exchanges(spread(df)) == 0
+
+
+def test_one_large_split_is_spread_by_line_key(spark):
+    df = lines_frame(spark, 3000, 1, 2000)
+    spread_df = spread(df)
+    plan = spread_df._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_name" in plan
+    assert sorted(r["line_no"] for r in spread_df.collect()) == list(range(3000))
