@@ -21,11 +21,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.llm.recent import Recent
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Encoded words that a Python worker remembers, and texts that it encodes at once.
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 1024
+# Encoded words that a Python worker remembers (see `Recent`), and texts that it encodes at once.
+REMEMBERED_WORDS = 200_000
+TEXTS_AT_ONCE = 512
+# Pairs of neighbouring tokens that it remembers.
+REMEMBERED_PAIRS = 400_000
 
 _BYTES = [bytes([b]) for b in range(256)]
 
@@ -94,7 +98,7 @@ class Vocabulary:
                 before = made[b] + 1
                 b = self.halves[b][0]
         if limit is None:
-            if len(self._apart) > 1_000_000:
+            if len(self._apart) > REMEMBERED_PAIRS:
                 self._apart.clear()
             self._apart[left, right] = result
         return result
@@ -107,7 +111,7 @@ class Vocabulary:
             for byte in word:
                 node = node.setdefault(byte, {})
             node[-1] = word
-        found, beginnings, stay_apart, longest = {}, self.beginnings, self.stay_apart, self.longest
+        found, beginnings, longest, apart = {}, self.beginnings, self.longest, self._apart
         # Of each prefix of the current path: its last token, that token's start, and where the
         # earliest token starts that may still go on.
         tokens, starts, earliest = [-1], [0], [0]
@@ -122,7 +126,9 @@ class Vocabulary:
                 while (token := beginnings.get(tail[start - skipped :])) is None:
                     start += 1
                 earliest.append(start)
-                while token is None or token < 0 or start and not stay_apart(tokens[start], token):
+                while token is None or token < 0 or (
+                    start and not (apart.get((tokens[start], token)) or self.stay_apart(tokens[start], token))
+                ):
                     start += 1
                     token = beginnings.get(tail[start - skipped :])
                 tokens.append(token)
@@ -145,11 +151,11 @@ class Encoder:
     def __init__(self, spec: str) -> None:
         self.vocabulary = Vocabulary(spec)
         special = self.vocabulary.special
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.words = Recent(REMEMBERED_WORDS)
+        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def _split(self, text: str) -> list[str]:
-        if self.special is None or not self.special.search(text):
+        if not any(s in text for s in self.vocabulary.special):
             return WORDS.findall(text)
         parts = self.special.split(text)
         return list(chain.from_iterable([p] if n % 2 else WORDS.findall(p) for n, p in enumerate(parts)))
@@ -157,19 +163,15 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text. A special token's own string stands for that token."""
         split = [self._split(t) for t in texts]
-        new = {w for words in split for w in words if w not in self.words}
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = {w for words in split for w in words}
-        special = self.vocabulary.special
-        self.words |= {w: (special[w],) for w in new if w in special}
+        new, special = self.words.missing(chain.from_iterable(split)), self.vocabulary.special
         encoded = {w: w.encode() for w in new if w not in special}
+        self.words.update((w, (special[w],)) for w in new if w in special)
         gc.disable()  # Tries are large and free of cycles; looking through them takes as long as the walk.
         try:
             found = self.vocabulary.encode_words(list(encoded.values()))
         finally:
             gc.enable()
-        self.words |= {w: found[b] for w, b in encoded.items()}
+        self.words.update((w, found[b]) for w, b in encoded.items())
         return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:

@@ -17,10 +17,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillwright.llm.recent import Recent
 from tillwright.llm.storage import shared_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,8 +29,8 @@ END_ID = 1
 BLOCK_IDS = 1024
 # Documents are written together in records of about so many ids.
 RECORD_IDS = 1 << 18
-# Pieces of text whose ids a Python worker remembers.
-REMEMBERED_PIECES = 400_000
+# Pieces of text whose ids a Python worker remembers (see `Recent`).
+REMEMBERED_PIECES = 150_000
 
 # Ids in a word and bits for each, by selector. Selector 15 holds the place of an exception.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -103,18 +104,32 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text, without special tokens around it."""
+        self.known = Recent(REMEMBERED_PIECES)
+        # An added token parts the texts around it: pieces joined by one are encoded in a single call.
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.border_id, self.border = next(((i, t.content) for i, t in added.items() if not t.normalized), (None, None))
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
+        joined = [p for p in pieces if self.border and self.border not in p]
+        groups = [joined[i : i + 100] for i in range(0, len(joined), 100)]
+        texts = [self.border.join(g) for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids, at = [*found.ids, self.border_id], 0
+            for piece in group:
+                end = ids.index(self.border_id, at)
+                self.known[piece] = tuple(ids[at:end])
+                at = end + 1
+        for piece in pieces:
+            if piece not in self.known:
+                self.known[piece] = tuple(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """Token ids of all texts in a row, without special tokens around them, and each text's number of ids."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            new = list({p for pieces in split for p in pieces})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = tuple(found.ids)
-        return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in split]
+        self._encode_pieces(self.known.missing(chain.from_iterable(split)))
+        found = [list(map(self.known.__getitem__, pieces)) for pieces in split]
+        flat = chain.from_iterable(chain.from_iterable(found))
+        return np.fromiter(flat, np.uint64), [sum(map(len, f)) for f in found]
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -140,7 +155,7 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part, record = _encoder(spec), TaskContext.get().partitionId(), 0
-        doc_ids, lengths, ids, size = [], [], [], 0
+        doc_ids, lengths, ids, size, end = [], [], [], 0, np.array([end_id], np.uint64)
 
         def rows() -> pa.RecordBatch:
             words, blocks, exceptions = pack(np.concatenate(ids))
@@ -151,13 +166,12 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
         for batch in batches:
             for start in range(0, len(batch), 512):
                 some = batch.slice(start, 512)
-                found = encoder.encode([t or "" for t in some.column("text").to_pylist()])
-                for doc_id, own in zip(some.column("doc_id").to_pylist(), found, strict=True):
-                    own.append(end_id)
+                found, counts = encoder.encode([t or "" for t in some.column("text").to_pylist()])
+                for doc_id, count, own in zip(some.column("doc_id").to_pylist(), counts, np.split(found, np.cumsum(counts)[:-1]), strict=True):
                     doc_ids.append(doc_id)
-                    lengths.append(len(own))
-                    ids.append(np.array(own, np.uint64))
-                    size += len(own)
+                    lengths.append(count + 1)
+                    ids += [own, end]
+                    size += count + 1
                     if size >= RECORD_IDS:
                         yield rows()
                         record, size = record + 1, 0
@@ -169,40 +183,52 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
     ordered.mapInArrow(packed, RECORD).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of the files in ``path``: ``(doc_id, start, ids)``, ``start`` being the number of ids before them."""
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records in ``path`` with ``first``, the number of ids before each."""
     records = spark.read.schema(RECORD).parquet(path)
     sizes = records.select("part", "record", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
     before = lambda over: F.coalesce(F.sum("n").over(over.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # One row for each file orders the files; the records of a file are then counted file by file.
-    starts = sizes.withColumn("inner", before(Window.partitionBy("part").orderBy("record"))).join(
-        parts.select("part", before(Window.orderBy("part")).alias("outer")), "part"
-    )
+    # One row for each file puts the files in order; records are counted file by file.
+    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", before(Window.orderBy("part")).alias("outer"))
+    starts = sizes.withColumn("inner", before(Window.partitionBy("part").orderBy("record"))).join(parts, "part")
+    return records.join(starts.select("part", "record", (F.col("inner") + F.col("outer")).alias("first")), ["part", "record"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """Document ids, first places in the whole sequence, ends in the record, and ids of each record."""
+    for row in batch.to_pylist():
+        ids = unpack(np.frombuffer(row["words"], "<u8"), np.array(row["exceptions"], np.int64).view(np.uint64))
+        ends = np.cumsum(row["lengths"])
+        yield row["doc_ids"], row["first"] + ends - np.array(row["lengths"]), ends, ids
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of the files in ``path``: ``(doc_id, start, ids)``, ``start`` being the number of ids before them."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = unpack(np.frombuffer(row["words"], "<u8"), np.array(row["exceptions"], np.int64).view(np.uint64))
-                ends = np.cumsum(row["lengths"])
+            for doc_ids, starts, ends, ids in _unpacked(batch):
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids.view(np.int64)))
-                starts = row["first"] + ends - np.array(row["lengths"])
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(starts), lists], ["doc_id", "start", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(starts), lists], ["doc_id", "start", "ids"])
 
-    placed = records.join(starts.select("part", "record", (F.col("inner") + F.col("outer")).alias("first")), ["part", "record"])
-    return placed.mapInArrow(documents, "doc_id long, start long, ids array<long>")
+    return _records(spark, path).mapInArrow(documents, "doc_id long, start long, ids array<long>")
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """CRC-32 of an array of ids as little-endian unsigned 32-bit integers."""
+def token_file_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of the files in ``path`` by digest: ``(doc_id, start, n_tokens, ids_crc32)``.
+
+    The digest is the CRC-32 of the ids as little-endian unsigned 32-bit integers.
+    """
 
-    @F.arrow_udf("long")
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, ends = batch.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.cumsum([0, *batch.value_lengths().to_pylist()])
-            yield pa.array([zlib.crc32(values[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+            for doc_ids, starts, ends, ids in _unpacked(batch):
+                counts, narrow = np.diff(ends, prepend=0), ids.astype("<u4")
+                crcs = [zlib.crc32(narrow[end - n : end]) for end, n in zip(ends, counts, strict=True)]
+                columns = [pa.array(x, pa.int64()) for x in (doc_ids, starts, counts, crcs)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return digest(ids)
+    return _records(spark, path).mapInArrow(digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -214,4 +240,4 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         spec = file.read()
     path = shared_path(spark, "token-files")
     write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), spec, path)
-    return read_token_files(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    return token_file_digests(spark, path)
