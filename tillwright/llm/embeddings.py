@@ -24,7 +24,7 @@ MIN_COSINE = 0.95
 TARGET_RECALL = 0.999
 # Vectors that the codebooks are fitted on, and of these the ones used to find how far visits must go.
 SAMPLE_VECTORS = 20_000
-PROBE_VECTORS = 2_000
+PROBE_VECTORS = 1_000
 # Mean number of vectors in a cell.
 CELL_VECTORS = 800
 # Vectors compared in one piece; a cell with more is dealt over several.
@@ -68,9 +68,10 @@ def distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def reach(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float) -> float:
     """How much farther than the nearest cell a visit must go.
 
-    For each vector a partner at exactly ``cosine`` is made in a random
-    direction; the given share of partners lies in cells within the result.
+    For each vector ten partners at exactly ``cosine`` are made in random
+    directions; the given share of partners lies in cells within the result.
     """
+    units = np.tile(units, (10, 1))
     noise = np.random.default_rng(0).standard_normal(units.shape)
     noise = unit_rows(noise - (noise * units).sum(1, keepdims=True) * units + 1e-300)
     partners = cosine * units + np.sqrt(1 - cosine**2) * noise
