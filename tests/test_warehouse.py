@@ -180,3 +180,82 @@ def test_load_on_awkward_tables(spark, odd_root):
     assert count == sales.build_staged_sales(spark, odd_root, banner, start, end).count()
     again, _ = W.load_date_range(wh, odd_root, banner, start, end, STAMP)
     assert rows(again) == first
+
+
+def tables_with(spark, small_root, **changed) -> str:
+    """A folder of the small tables in which some are replaced by changed ones."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(small_root):
+        table = name.removesuffix(".parquet")
+        if table in changed:
+            changed[table](spark.read.parquet(os.path.join(small_root, name))).write.parquet(os.path.join(folder, name))
+        else:
+            os.symlink(os.path.join(small_root, name), os.path.join(folder, name))
+    return folder
+
+
+def test_drop_without_promotions_or_paid_lines_empties_the_tables(spark, small_root):
+    wh = fresh(spark, small_root)
+    W.load_date_range(wh, small_root, BANNER, START, START, STAMP)
+    assert wh.promotions().count() > 0 and wh.final().count() > 0
+    no_promotions = tables_with(spark, small_root, promo_lines=lambda t: t.where("false"))
+    got, _ = W.load_date_range(wh, no_promotions, BANNER, START, START, STAMP)
+    assert wh.promotions().count() == 0 and got.count() > 0
+    assert got.where("promotion = 1").count() == 0
+    # Only the header is left of each item file, so the drop has files but no accepted line.
+    headers = tables_with(spark, small_root, pos_item_lines=lambda t: t.where("line_no = 1"))
+    got, count = W.load_date_range(wh, headers, BANNER, START, START, STAMP)
+    assert count == 0 and got.count() == 0
+    assert wh.staged().count() == 0 and wh.final().count() == 0
+
+
+def test_backfill_of_days_without_staged_rows(spark, small_root):
+    wh = fresh(spark, small_root)
+    assert W.backfill_final_sales(wh, small_root, BANNER, START, END).count() == 0
+    W.load_date_range(wh, small_root, BANNER, START, START, STAMP)
+    wh.drop_partitions("staged", BANNER, [START])
+    assert W.backfill_final_sales(wh, small_root, BANNER, START, START).count() == 0
+    assert wh.final().where(F.col("day") == START).count() == 0
+
+
+def test_late_drop_leaves_other_drops_files_and_gives_the_rows_of_one_load(spark, small_root):
+    wh = fresh(spark, small_root)
+    W.load_date_range(wh, small_root, BANNER, START, END - dt.timedelta(days=1), STAMP)
+    before = set(wh.staged().inputFiles())
+    W.load_date_range(wh, small_root, BANNER, END, END, STAMP)
+    assert before < set(wh.staged().inputFiles())
+    # A load sees the products and payments of its own drops, so their columns are not compared.
+    want = sales.build_staged_sales(spark, small_root, BANNER, START, END).drop("bar_code", "pay_type", "is_useful").distinct()
+    assert rows(wh.staged().select(want.columns).distinct()) == rows(want)
+
+
+def test_one_retailers_bad_data_fails_alone(spark, small_root, monkeypatch):
+    real = W.build_staged_rows
+
+    def failing(items, *args, **kwargs):
+        # Made-up fault: any row of BN27 breaks the shared work.
+        return real(items.where("if(banner = 'BN27', raise_error('bad data'), true)"), *args, **kwargs)
+
+    monkeypatch.setattr(W, "build_staged_rows", failing)
+    wh = fresh(spark, small_root)
+    outcomes = W.load_ranges(wh, small_root, [(b, START, START) for b in ("BN11", "BN27", "BN53")], STAMP)
+    assert {b: o.outcome for b, o in outcomes.items()} == {"BN11": "success", "BN27": "error", "BN53": "success"}
+    assert {r[0] for r in wh.final().select("banner").distinct().collect()} == {"BN11", "BN53"}
+
+
+def test_drop_folders_load_like_line_tables(spark, small_root):
+    folders = tempfile.mkdtemp(prefix="drops-")
+    days = [START, START + dt.timedelta(days=1)]
+    for table in ("pos_item_lines", "pos_pay_lines", "product_master_lines", "promo_lines"):
+        lines = spark.read.parquet(os.path.join(small_root, f"{table}.parquet"))
+        wanted = lines.where((F.col("banner") == BANNER) & F.col("drop_day").isin([f"{d:%Y%m%d}" for d in days]))
+        for r in wanted.orderBy("file_name", "line_no").collect():
+            folder = os.path.join(folders, r["banner"], r["drop_day"])
+            os.makedirs(folder, exist_ok=True)
+            with open(os.path.join(folder, r["file_name"]), "ab") as file:
+                file.write(bytes(r["line"]) + b"\n")
+    want, _ = W.load_date_range(fresh(spark, small_root), small_root, BANNER, *days, STAMP)
+    got = W.load_drop_folders(fresh(spark, small_root), folders, small_root, BANNER, *days, STAMP)
+    assert rows(got) == rows(want)
+    with pytest.raises(W.LoadFailed):
+        W.load_drop_folders(fresh(spark, small_root), folders, small_root, BANNER, START, END, STAMP)

@@ -6,9 +6,9 @@ them as ``Column`` objects. Everything runs inside Spark's generated code;
 nothing here evaluates Python per row.
 """
 
-from tillwright.functions.fields import arity, arity_sql, field, field_sql, split_fields, split_sql, with_computed
+from tillwright.functions.fields import arity, arity_sql, field, field_sql, split_sql, with_computed
 from tillwright.functions.money import signed_decimal_sql, unit_price_sql, unsigned_decimal_sql
-from tillwright.functions.text import strip_leading_zeros, strip_zeros_sql, trim_control, trim_sql
+from tillwright.functions.text import strip_zeros_sql, trim_sql
 from tillwright.functions.times import (
     DEFAULT_ZONE,
     epoch_millis_sql,
@@ -24,15 +24,12 @@ __all__ = [
     "arity_sql",
     "field",
     "field_sql",
-    "split_fields",
     "split_sql",
     "with_computed",
     "signed_decimal_sql",
     "unit_price_sql",
     "unsigned_decimal_sql",
-    "strip_leading_zeros",
     "strip_zeros_sql",
-    "trim_control",
     "trim_sql",
     "DEFAULT_ZONE",
     "epoch_millis_sql",

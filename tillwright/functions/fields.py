@@ -29,11 +29,6 @@ def arity_sql(fields: str = "f") -> str:
     return f"size({fields})"
 
 
-def split_fields(text: str = "text") -> Column:
-    """Column of :func:`split_sql`."""
-    return F.expr(split_sql(text))
-
-
 def field(fields: str, index: int) -> Column:
     """Column of :func:`field_sql`."""
     return F.expr(field_sql(index, fields))

@@ -7,8 +7,8 @@ MONEY_TYPE = "decimal(18,2)"
 SUM_QUANTITY_TYPE = "decimal(28,3)"
 SUM_MONEY_TYPE = "decimal(28,2)"
 
-_UNSIGNED_DECIMAL = "'^[0-9]+([.][0-9]+)?$'"
-_SIGNED_DECIMAL = "'^-?[0-9]+([.][0-9]+)?$'"
+_UNSIGNED_DECIMAL = r"'^[0-9]+([.][0-9]+)?\\z'"
+_SIGNED_DECIMAL = r"'^-?[0-9]+([.][0-9]+)?\\z'"
 
 
 def unsigned_decimal_sql(x: str) -> str:
@@ -29,6 +29,6 @@ def unit_price_sql(gross: str, quantity: str) -> str:
     5.35 / 2 gives 2.67 and 4.45 / 2 gives 2.23. The result is null when the
     quantity is zero or the gross is not a number.
     """
-    g, q = f"try_cast({gross} AS double)", f"try_cast({quantity} AS double)"
-    quotient = f"CASE WHEN {q} <> 0 AND NOT isnan({g}) THEN {g} / {q} END"
+    g, q = f"CASE WHEN {signed_decimal_sql(gross)} THEN try_cast({gross} AS double) END", f"try_cast({quantity} AS double)"
+    quotient = f"CASE WHEN {q} <> 0 THEN ({g}) / {q} END"
     return f"try_cast(format_number({quotient}, '0.00') AS {MONEY_TYPE})"

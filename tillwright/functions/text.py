@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Leading or trailing characters at or below U+0020 (space and all ASCII
 # control characters), the set Java's String.trim removes. Written as a SQL
 # string literal, whose backslashes are unescaped once by the parser.
@@ -22,13 +19,3 @@ def trim_sql(x: str) -> str:
 def strip_zeros_sql(x: str) -> str:
     """Drop leading ``0`` characters; a code of zeros only becomes ``''``."""
     return f"regexp_replace({x}, '^0+', '')"
-
-
-def trim_control(c: str) -> Column:
-    """Column of :func:`trim_sql` over SQL expression ``c``."""
-    return F.expr(trim_sql(c))
-
-
-def strip_leading_zeros(c: str) -> Column:
-    """Column of :func:`strip_zeros_sql` over SQL expression ``c``."""
-    return F.expr(strip_zeros_sql(c))

@@ -16,9 +16,9 @@ from tillwright.functions.text import trim_sql
 DEFAULT_ZONE = "Asia/Shanghai"
 
 # A sale time: date, time, then ':' or '.' and one to three millisecond digits.
-_TRADE_TIME = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[:.][0-9]{1,3}$'"
-_ISO_DATE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
-_HHMM_DIGITS = "'^[0-9]{0,4}$'"
+_TRADE_TIME = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[:.][0-9]{1,3}\\z'"
+_ISO_DATE = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z'"
+_HHMM_DIGITS = r"'^[0-9]{0,4}\\z'"
 
 
 def _zone_literal(zone: str) -> str:

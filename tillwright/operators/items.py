@@ -156,7 +156,7 @@ def returns_by_shop_day(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     )
 
 
-_DOT_MILLIS = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$'"
+_DOT_MILLIS = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}\\z'"
 
 
 def normalize_fractional_times(decoded: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -34,7 +34,7 @@ ETL_LOG_TYPE = "1"
 
 def ledger_date(c: Column) -> Column:
     """A ledger day (``yyyyMMdd`` text) as a date; null when unreadable."""
-    return F.to_date(c, "yyyyMMdd")
+    return F.try_to_date(c, "yyyyMMdd")
 
 
 def ledger_resolve_errors(ledger: DataFrame) -> DataFrame:

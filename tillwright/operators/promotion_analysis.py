@@ -24,8 +24,10 @@ def merge_promotion_windows(promotions: DataFrame) -> DataFrame:
 
     Gaps-and-islands over each group sorted by start: a window opens a new
     interval when it starts after every earlier window has ended. One sort per
-    group, no pairwise comparison.
+    group, no pairwise comparison. A window that ends before it starts holds no
+    instant and is left out.
     """
+    promotions = promotions.where("coalesce(promotion_start <= promotion_end, true)")
     order = Window.partitionBy(*SNAPSHOT_GROUP).orderBy("promotion_start", "promotion_end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -60,7 +62,8 @@ def promotion_overlap_report(promotions: DataFrame) -> DataFrame:
     ordered = (a["a_file_name"] < b["b_file_name"]) | (
         (a["a_file_name"] == b["b_file_name"]) & (a["a_line_no"] < b["b_line_no"])
     )
-    overlap = (a["a_promotion_start"] <= b["b_promotion_end"]) & (b["b_promotion_start"] <= a["a_promotion_end"])
+    starts, ends = (a["a_promotion_start"], b["b_promotion_start"]), (a["a_promotion_end"], b["b_promotion_end"])
+    overlap = F.greatest(*starts) <= F.least(*ends)
     pairs = a.join(b, cond & ordered & overlap, "inner")
     return pairs.select(
         F.col("a_banner").alias("banner"),

@@ -105,7 +105,8 @@ def forecast_good_demand(
     The model is deliberately simple and explainable:
 
     * ``baseline`` - mean daily quantity over the retailer's last
-      ``history_days`` trade days (days without sales count as zero);
+      ``history_days`` days, or as many as its data covers, leaving out days on
+      which the good was sold under a promotion (days without sales count as zero);
     * ``uplift`` - the good's mean quantity on promoted sale days over its
       mean on regular sale days across all history (1 when either is missing);
     * a forecast day is promoted when the retailer's latest promotion
@@ -122,12 +123,26 @@ def forecast_good_demand(
         .agg(F.sum("quantity").alias("qty"), F.max("promoted").alias("promoted"))
         .checkpoint()
     )
-    last_day = daily.groupBy("banner").agg(F.max("day").alias("last_day"))
+    last_day = daily.groupBy("banner").agg(
+        F.max("day").alias("last_day"),
+        F.least(F.lit(history_days), F.date_diff(F.max("day"), F.min("day")) + 1).alias("history"),
+    )
     recent = (
         daily.join(last_day, "banner")
         .where(F.col("day") > F.date_sub("last_day", history_days))
-        .groupBy("banner", "retailer_shop_code", "good_code", "last_day")
-        .agg((F.sum("qty") / F.lit(history_days)).alias("baseline"))
+        .groupBy("banner", "retailer_shop_code", "good_code", "last_day", "history")
+        .agg(
+            F.sum(F.when(F.col("promoted") == 0, F.col("qty"))).alias("regular"),
+            F.sum("promoted").alias("promoted_days"),
+            F.sum("qty").alias("total"),
+        )
+        # A good promoted on every day has no regular day to go by.
+        .withColumn(
+            "baseline",
+            F.when(F.col("promoted_days") < F.col("history"), F.coalesce("regular", F.lit(0)) / (F.col("history") - F.col("promoted_days")))
+            .otherwise(F.col("total") / F.col("history")),
+        )
+        .drop("regular", "promoted_days", "total", "history")
     )
     uplift = (
         daily.groupBy("banner", "good_code")
@@ -196,9 +211,11 @@ def detect_anomalous_receipts(
     Per receipt (banner, drop day, receipt number): basket lines, log of the
     amount, tender count and hour of the first sale. Each feature becomes a
     z-score against the shop's mean and standard deviation (algebraic
-    aggregates, combined map-side), and the score is the largest absolute
-    z-score; ``reason`` names that feature. Receipts scoring at least
-    ``threshold`` are returned with every z-score.
+    aggregates, combined map-side). A tender count takes few values, so its
+    score tells how rare it is: a count that a share ``p`` of the shop's receipts
+    has scores ``sqrt(-2 ln p)``, about what a normal value that rare would. The
+    score is the largest absolute one; ``reason`` names that feature. Receipts
+    scoring at least ``threshold`` are returned with every score.
     """
     shared_folder(spark)
     lines = paid_lines_once(spark, root, zone)
@@ -242,6 +259,9 @@ def detect_anomalous_receipts(
         scored = scored.withColumn(
             f"z_{f}", F.when(sd > 0, (F.col(f) - F.col(f"{f}_mean")) / sd).otherwise(F.lit(0.0))
         )
+    counts = receipts.groupBy(*shop, "tenders").agg(F.count(F.lit(1)).alias("alike"))
+    rarity = F.sqrt(-2 * F.log(F.col("alike") / F.col("shop_receipts")))
+    scored = scored.join(counts, [*shop, "tenders"]).withColumn("z_tenders", rarity)
     zs = [F.abs(F.col(f"z_{f}")) for f in ANOMALY_FEATURES]
     score = F.greatest(*zs)
     reason = F.when(zs[0] == score, F.lit(ANOMALY_FEATURES[0]))
@@ -249,7 +269,7 @@ def detect_anomalous_receipts(
         reason = reason.when(z == score, F.lit(f))
     return (
         scored.withColumn("score", score)
-        .where((F.col("score") >= threshold) & (F.col("shop_receipts") >= 10))
+        .where(F.col("score") >= threshold)
         .select(
             "banner",
             "drop_day",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import SUM_MONEY_TYPE
@@ -244,6 +244,44 @@ def reject_reasons_by_day(spark: SparkSession, root: str, zone: str = DEFAULT_ZO
     )
 
 
+# A feed's norm is the mean of so many earlier drops, of which it needs at least so many.
+NORM_DROPS, LEAST_NORM_DROPS = 7, 3
+
+
+def reject_rate_alerts(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Share of rejected lines of each retailer's feed and drop, against its recent norm.
+
+    Headers count as neither accepted nor rejected. ``alert`` is true when the
+    share exceeds the mean of the drops before it by more than 0.01 and by more
+    than three standard deviations.
+    """
+    accepted = {
+        "items": clean_sale_items(spark, root, zone),
+        "payments": clean_payments(spark, root),
+        "products": clean_products(spark, root),
+        "promotions": promo_ops.normalize_promotions(decoded(spark, root, "promotions"), True, zone),
+    }
+    counts = [
+        rows.groupBy("banner", F.lit(feed).alias("feed"), "drop_day").agg(F.count(F.lit(1)).alias("lines"), F.lit(0).cast("long").alias("rejected"))
+        for feed, rows in accepted.items()
+    ]
+    rejected = reject_reasons_by_day(spark, root, zone).where("reason <> 'header'")
+    counts.append(rejected.select("banner", "feed", "drop_day", "lines", F.col("lines").alias("rejected")))
+    drops = (
+        reduce(DataFrame.unionByName, counts).groupBy("banner", "feed", "drop_day")
+        .agg(F.sum("lines").alias("lines"), F.sum("rejected").alias("rejected"))
+        .withColumn("share", F.col("rejected") / F.col("lines"))
+    )
+    before = Window.partitionBy("banner", "feed").orderBy("drop_day").rowsBetween(-NORM_DROPS, -1)
+    known = F.count("share").over(before) >= LEAST_NORM_DROPS
+    above = F.col("share") - F.col("norm")
+    return (
+        drops.withColumns({"norm": F.when(known, F.avg("share").over(before)), "spread": F.stddev_samp("share").over(before)})
+        .withColumn("alert", F.coalesce((above > 0.01) & (above > 3 * F.col("spread")), F.lit(False)))
+        .drop("spread")
+    )
+
+
 def drop_completeness_check(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Whether each retailer's drop of each day in ``[start, end]`` holds each feed.
 

@@ -9,6 +9,7 @@ always covers the whole span of data it is given.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,18 +139,16 @@ def in_spans(spans: list[tuple[str, dt.date, dt.date]], day_column: str = "drop_
     return test if test is not None else F.lit(False)
 
 
-def spans_lines(spark: SparkSession, root: str, feed: str, spans: list[tuple[str, dt.date, dt.date]]) -> DataFrame:
-    """Raw lines of a feed within several retailers' drop-day spans (one scan, pushed-down filter)."""
-    return read_feed_lines(spark, root, feed).where(in_spans(spans))
-
-
 def missing_drops_by_retailer(
-    spark: SparkSession, root: str, spans: list[tuple[str, dt.date, dt.date]], feeds=("items", "payments")
+    source: Callable[[str], DataFrame], spans: list[tuple[str, dt.date, dt.date]], feeds=("items", "payments")
 ) -> dict[str, dict[str, list[dt.date]]]:
-    """Per retailer, the days of its span lacking a feed's files; one query for all retailers."""
+    """Per retailer, the days of its span lacking a feed's files; one query for all retailers.
+
+    ``source`` gives the raw lines of a feed.
+    """
     parts = []
     for feed in feeds:
-        lines = spans_lines(spark, root, feed, spans)
+        lines = source(feed).where(in_spans(spans))
         prefix = FEED_PREFIXES[feed]
         if prefix is not None:
             lines = lines.where(F.col("file_name").startswith(prefix))

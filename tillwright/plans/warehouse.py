@@ -2,22 +2,17 @@
 
 A warehouse is a folder of four Parquet tables:
 
-* ``staged``     - staged sales, partitioned by ``(day, banner)``, each row
-  keeping the drop (and item line) it came from;
+* ``staged``     - staged sales, partitioned by ``(day, banner, drop_day)``;
 * ``promotions`` - the current promotion snapshot, partitioned by retailer;
 * ``final``      - final sales, partitioned by ``(day, banner)``;
 * ``ledger``     - the append-only run ledger.
 
-Reloads are idempotent. A load of drops ``[start, end]`` rewrites every trade
-day those drops touch, now or in their previous load: the day's rows from
-other drops are kept, rows from the reloaded drops are replaced. New partition
-contents are computed from the current table, cut from it with
-``checkpoint()`` (so the job may overwrite what it reads, and a lost executor
-recomputes from durable files) and written with dynamic partition overwrite,
-which replaces only the partitions present. A touched partition left with no
-rows is overwritten with an empty file. The success event is appended last,
-so a load that stops midway leaves an open error that the next catch-up
-resumes from.
+Reloads are idempotent. A load of drops ``[start, end]`` replaces the staged
+partitions of these drops, then rebuilds the final partitions of every trade
+day they touch, now or in their previous load. Each row is written once, with
+dynamic partition overwrite, which replaces only the partitions present; one
+that gets no more rows is emptied. The success event is appended last, so a
+load that stops midway leaves an open error that the next catch-up resumes from.
 """
 
 from __future__ import annotations
@@ -25,22 +20,15 @@ from __future__ import annotations
 import datetime as dt
 import socket
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from tillwright.functions.times import DEFAULT_ZONE
 from tillwright.operators import ledger as ledger_ops
@@ -57,47 +45,35 @@ from tillwright.plans.scope import (
     as_date,
     days_between,
     default_scope,
+    in_spans,
     latest_drop_day,
     missing_drops_by_retailer,
-    spans_lines,
     ymd,
 )
 from tillwright.sources.decode import decode_lines
+from tillwright.sources.drop_folders import folder_source
+from tillwright.sources.line_tables import read_feed_lines
 
-_TYPES: dict[str, DataType] = {
-    "string": StringType(),
-    "bigint": LongType(),
-    "int": IntegerType(),
-    "date": DateType(),
-    "qty": DecimalType(18, 3),
-    "money": DecimalType(18, 2),
-}
-
-
-def _schema(spec: str) -> StructType:
-    """Schema from ``"name type, ..."`` with the type names of :data:`_TYPES`."""
-    fields = [item.split() for item in spec.split(",")]
-    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
-
-
-STAGED_SCHEMA = _schema(
+STAGED_SCHEMA = (
     "bar_code string, flow_no string, banner_code string, retailer_shop_code string, good_code string, "
-    "trade_date_time string, trade_date_timestamp bigint, card_code string, quantity qty, "
-    "price money, amount money, pay_type string, is_useful int, "
-    "drop_day date, file_name string, line_no bigint, day date, banner string"
+    "trade_date_time string, trade_date_timestamp bigint, card_code string, quantity decimal(18,3), "
+    "price decimal(18,2), amount decimal(18,2), pay_type string, is_useful int, "
+    "file_name string, line_no bigint, day date, banner string, drop_day date"
 )
-FINAL_SCHEMA = _schema(
+FINAL_SCHEMA = (
     "product_code string, bar_code string, flow_no string, banner_code string, shop_code string, "
     "retailer_shop_code string, good_code string, trade_date_time string, card_code string, "
-    "quantity qty, price money, amount money, pay_type string, promotion int, "
+    "quantity decimal(18,3), price decimal(18,2), amount decimal(18,2), pay_type string, promotion int, "
     "promotion_code string, promotion_type string, day date, banner string"
 )
-PROMOTION_SCHEMA = _schema(
+PROMOTION_SCHEMA = (
     "promotion_code string, promotion_good_id string, promotion_shop_id string, promotion_type string, "
     "promotion_start bigint, promotion_end bigint, promotion_banner string, promotion_banner_code string"
 )
-LEDGER_SCHEMA = _schema(", ".join(f"{c} string" for c in ledger_ops.LEDGER_COLUMNS))
+LEDGER_SCHEMA = (", ".join(f"{c} string" for c in ledger_ops.LEDGER_COLUMNS))
 
+# Staged rows are also parted by drop, so loading a drop again leaves other drops' files alone.
+STAGED_PARTITIONS = ("day", "banner", "drop_day")
 SALES_PARTITIONS = ("day", "banner")
 PROMOTION_PARTITIONS = ("promotion_banner_code",)
 
@@ -113,12 +89,13 @@ class LoadInterrupted(RuntimeError):
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the catalog warehouse
-    (``spark.sql.warehouse.dir``, shared storage on a cluster) is used and
-    registered as the checkpoint folder.
+    Only a local session may leave it out; a folder under its catalog
+    warehouse (``spark.sql.warehouse.dir``) is then registered instead.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tillwright_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
@@ -159,7 +136,7 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
+    def _read(self, name: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
         except AnalysisException as exc:
@@ -181,44 +158,54 @@ class Warehouse:
 
     # -- writing -----------------------------------------------------------
 
+    def _partition_files(
+        self, name: str, schema: str, partitions: tuple[str, ...], scope: Column
+    ) -> set[tuple[tuple, str]]:
+        """Partition values and name of each file with rows in the partitions in ``scope``."""
+        table = self._read(name, schema)
+        if not table.inputFiles():
+            return set()
+        found = table.where(scope).select(*partitions, F.col("_metadata.file_name").alias("file")).distinct()
+        return {(tuple(row[p] for p in partitions), row["file"]) for row in found.collect()}
+
     def _overwrite_partitions(
-        self, name: str, rows: DataFrame, schema: StructType, partitions: tuple[str, ...], touched: list[dict]
+        self, name: str, rows: DataFrame, schema: str, partitions: tuple[str, ...], scope: Column
     ) -> None:
-        """Replace exactly the ``touched`` partitions of table ``name`` with ``rows``.
+        """Replace the partitions in ``scope`` of table ``name`` with ``rows``, which must not be read from it.
 
-        ``rows`` must be cut from the table's own lineage (checkpointed).
-        Partitions in ``touched`` that receive no row are emptied.
+        ``scope`` is a condition on the partition columns. A partition that
+        gets no row, and so keeps its old files, is emptied.
         """
         target = f"{self.path}/{name}"
-        # The partitions written are gathered while writing (a set bounded by
-        # the touched partitions), so no second pass over the rows is needed.
-        written = Observation(f"partitions of {name}")
-        ordered = rows.select(*[f.name for f in schema.fields]).observe(
-            written, F.collect_set(F.struct(*partitions)).alias("parts")
-        )
+        old = self._partition_files(name, schema, partitions, scope)
         (
-            ordered.hint("rebalance", *partitions)
+            rows.select(*StructType.fromDDL(schema).fieldNames()).hint("rebalance", *partitions)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partitions)
             .parquet(target)
         )
-        present = {tuple(part) for part in written.get["parts"]}
-        data_fields = StructType([f for f in schema.fields if f.name not in partitions])
-        for part in touched:
-            values = tuple(part[p] for p in partitions)
-            if values in present:
-                continue
-            folder = "/".join(f"{p}={_partition_text(v)}" for p, v in zip(partitions, values))
+        left = old & self._partition_files(name, schema, partitions, scope) if old else ()
+        self._empty(name, schema, partitions, {part for part, _ in left})
+
+    def _empty(self, name: str, schema: str, partitions: tuple[str, ...], values: Iterable[tuple]) -> None:
+        """Leave the given partitions without rows."""
+        values = sorted(values)
+        if not values:
+            return
+        target = f"{self.path}/{name}"
+        data_fields = StructType([f for f in StructType.fromDDL(schema).fields if f.name not in partitions])
+        for part in values:
+            folder = "/".join(f"{p}={_partition_text(v)}" for p, v in zip(partitions, part))
             self.spark.createDataFrame([], data_fields).write.mode("overwrite").parquet(f"{target}/{folder}")
 
     def drop_partitions(self, name: str, banner: str, days: list[dt.date]) -> None:
-        """Empty the ``(day, banner)`` partitions of the staged or final table."""
-        schema = {"staged": STAGED_SCHEMA, "final": FINAL_SCHEMA}[name]
-        data_fields = StructType([f for f in schema.fields if f.name not in SALES_PARTITIONS])
-        for day in days:
-            folder = f"{self.path}/{name}/day={_partition_text(day)}/banner={banner}"
-            self.spark.createDataFrame([], data_fields).write.mode("overwrite").parquet(folder)
+        """Empty the partitions of a retailer's trade days in the staged or final table."""
+        schema, partitions = {
+            "staged": (STAGED_SCHEMA, STAGED_PARTITIONS), "final": (FINAL_SCHEMA, SALES_PARTITIONS)
+        }[name]
+        scope = (F.col("banner") == banner) & F.col("day").isin(days)
+        self._empty(name, schema, partitions, {part for part, _ in self._partition_files(name, schema, partitions, scope)})
 
     def register_tables(self, database: str) -> list[str]:
         """Register the four tables in the session catalog under ``database``.
@@ -303,18 +290,22 @@ def write_ledger_events(
     return rows
 
 
-def _refresh_snapshots(warehouse: Warehouse, root: str, snapshots: list[tuple[str, dt.date]]) -> None:
+# Raw lines of a feed: from the line tables, or from drop folders.
+LineSource = Callable[[str], DataFrame]
+
+
+def _refresh_snapshots(warehouse: Warehouse, source: LineSource, snapshots: list[tuple[str, dt.date]]) -> None:
     """Replace each retailer's promotions partition with the snapshot of its given drop."""
     spans = [(banner, day, day) for banner, day in snapshots]
-    decoded = decode_lines(spans_lines(warehouse.spark, root, "promotions", spans), "promotions")
-    rows = normalize_promotions(decoded, False, warehouse.zone).select(*PROMOTION_COLUMNS).checkpoint()
-    touched = [{"promotion_banner_code": banner} for banner, _ in snapshots]
-    warehouse._overwrite_partitions("promotions", rows, PROMOTION_SCHEMA, PROMOTION_PARTITIONS, touched)
+    decoded = decode_lines(source("promotions").where(in_spans(spans)), "promotions")
+    rows = normalize_promotions(decoded, False, warehouse.zone).select(*PROMOTION_COLUMNS)
+    scope = F.col("promotion_banner_code").isin([banner for banner, _ in snapshots])
+    warehouse._overwrite_partitions("promotions", rows, PROMOTION_SCHEMA, PROMOTION_PARTITIONS, scope)
 
 
 def refresh_promotions(warehouse: Warehouse, root: str, banner: str, day) -> DataFrame:
     """Replace the retailer's promotions partition with the snapshot of drop ``day``."""
-    _refresh_snapshots(warehouse, root, [(banner, as_date(day))])
+    _refresh_snapshots(warehouse, partial(read_feed_lines, warehouse.spark, root), [(banner, as_date(day))])
     return warehouse.promotions().where(F.col("promotion_banner_code") == banner)
 
 
@@ -339,8 +330,7 @@ def _rebuild_final(warehouse: Warehouse, root: str, days_by_banner: dict[str, li
         .withColumnRenamed("promotion_banner", "banner")
     )
     rows = build_final_rows(staged.select(*STAGED_COLUMNS), product_map, shop_map, promotions, RANGE_SCOPE)
-    touched = [{"day": d, "banner": b} for b, days in days_by_banner.items() for d in days]
-    warehouse._overwrite_partitions("final", rows.checkpoint(), FINAL_SCHEMA, SALES_PARTITIONS, touched)
+    warehouse._overwrite_partitions("final", rows, FINAL_SCHEMA, SALES_PARTITIONS, _days_filter(days_by_banner))
 
 
 def _final_rows_of(warehouse: Warehouse, banner: str, days: list[dt.date]) -> DataFrame:
@@ -368,6 +358,7 @@ def load_ranges(
     stamp: RunStamp | None = None,
     logging_enabled: bool = True,
     stop_after_staged: bool = False,
+    source: LineSource | None = None,
 ) -> dict[str, LoadOutcome]:
     """Load several retailers' drop ranges (one range per retailer) in one set of Spark jobs.
 
@@ -378,10 +369,13 @@ def load_ranges(
     retailers share the scans, joins and writes (their partitions are
     disjoint), so a catch-up over many retailers costs one load, not one
     per retailer. A retailer whose range lacks an item or payment file fails
-    alone, before anything is written for it; an error in the shared work
-    fails every retailer of the call. Each outcome is logged in the ledger.
+    alone, before anything is written for it. After an error in the shared work
+    each retailer is loaded by itself, so only those at fault fail. Each outcome
+    is logged in the ledger. ``source`` gives the raw lines of a feed, by default
+    those of the line tables in ``root``.
     """
     spark = warehouse.spark
+    source = source or partial(read_feed_lines, spark, root)
     stamp = stamp or RunStamp.local()
     spans = [(b, as_date(s), as_date(e)) for b, s, e in ranges]
     outcomes = {b: LoadOutcome(b, s, e, "skipped", 0) for b, s, e in spans if s > e}
@@ -395,39 +389,36 @@ def load_ranges(
         if logging_enabled and batch:
             warehouse.append_ledger(ledger_events(spark, batch, stamp, warehouse.zone))
 
-    missing = missing_drops_by_retailer(spark, root, spans)
+    missing = missing_drops_by_retailer(source, spans)
     failed_now: list = []
     for banner, start, end in spans:
         if banner in missing:
             error = str(MissingDropError(banner, missing[banner]))
             outcomes[banner] = LoadOutcome(banner, start, end, "error", error=error)
-            log(failed_now, banner, ledger_ops.ERROR, start, f"load failed: {error}"[:500], start)
+            log(failed_now, banner, ledger_ops.ERROR, start, f"load failed: {error}", start)
     flush(failed_now)
     spans = [span for span in spans if span[0] not in missing]
     if not spans:
         return outcomes
     try:
         zone = warehouse.zone
-        items = clean_sale_items(decode_lines(spans_lines(spark, root, "items", spans), "items"), zone)
-        payments = clean_payments(decode_lines(spans_lines(spark, root, "payments", spans), "payments"))
+        items = clean_sale_items(decode_lines(source("items").where(in_spans(spans)), "items"), zone)
+        payments = clean_payments(decode_lines(source("payments").where(in_spans(spans)), "payments"))
         last_drops = [(b, e, e) for b, _, e in spans]
-        products = clean_products(decode_lines(spans_lines(spark, root, "products", last_drops), "products"))
-        new = build_staged_rows(items, payments, products, RANGE_SCOPE, lineage=True).checkpoint()
-        per_day = new.groupBy("banner", "day").count().collect()
+        products = clean_products(decode_lines(source("products").where(in_spans(last_drops)), "products"))
+        new = build_staged_rows(items, payments, products, RANGE_SCOPE, lineage=True)
         drop_test = None
         for banner, start, end in spans:
             one = (F.col("banner") == banner) & F.col("drop_day").between(F.lit(start), F.lit(end))
             drop_test = one if drop_test is None else drop_test | one
-        previous = warehouse.staged().where(drop_test).select("banner", "day").distinct().collect()
+        previous = warehouse._partition_files("staged", STAGED_SCHEMA, STAGED_PARTITIONS, drop_test)
+        warehouse._overwrite_partitions("staged", new, STAGED_SCHEMA, STAGED_PARTITIONS, drop_test)
+        per_day = warehouse.staged().where(drop_test).groupBy("banner", "day").count().collect()
         days_by_banner: dict[str, set] = {b: set() for b, _, _ in spans}
-        for row in [*per_day, *previous]:
-            if row["day"] is not None:
-                days_by_banner[row["banner"]].add(row["day"])
+        for day, banner in [(day, banner) for (day, banner, _), _ in previous] + [(r["day"], r["banner"]) for r in per_day]:
+            if day is not None:
+                days_by_banner[banner].add(day)
         days_by_banner = {b: sorted(d) for b, d in days_by_banner.items()}
-        kept = warehouse.staged().where(_days_filter(days_by_banner) & ~drop_test)
-        merged = kept.unionByName(new.select(*[f.name for f in STAGED_SCHEMA.fields])).checkpoint()
-        touched = [{"day": d, "banner": b} for b, days in days_by_banner.items() for d in days]
-        warehouse._overwrite_partitions("staged", merged, STAGED_SCHEMA, SALES_PARTITIONS, touched)
         counts = {b: 0 for b, _, _ in spans}
         for row in per_day:
             counts[row["banner"]] += row["count"]
@@ -437,7 +428,7 @@ def load_ranges(
         flush(infos)
         if stop_after_staged:
             raise LoadInterrupted("load stopped after the staged write")
-        _refresh_snapshots(warehouse, root, [(b, e) for b, _, e in spans])
+        _refresh_snapshots(warehouse, source, [(b, e) for b, _, e in spans])
         _rebuild_final(warehouse, root, days_by_banner)
         successes: list = []
         for banner, start, end in spans:
@@ -445,10 +436,14 @@ def load_ranges(
             outcomes[banner] = LoadOutcome(banner, start, end, "success", counts[banner], days_by_banner[banner])
         flush(successes)
     except Exception as exc:
+        if len(spans) > 1:
+            for span in spans:
+                outcomes |= load_ranges(warehouse, root, [span], stamp, logging_enabled, stop_after_staged, source)
+            return outcomes
         errors: list = []
         for banner, start, end in spans:
             message = f"{type(exc).__name__}: {exc}"
-            log(errors, banner, ledger_ops.ERROR, start, f"load failed: {message}"[:500], start)
+            log(errors, banner, ledger_ops.ERROR, start, f"load failed: {message}", start)
             outcomes[banner] = LoadOutcome(banner, start, end, "error", error=message)
         flush(errors)
     return outcomes
@@ -463,6 +458,7 @@ def load_date_range(
     stamp: RunStamp | None = None,
     logging_enabled: bool = True,
     stop_after_staged: bool = False,
+    source: LineSource | None = None,
 ) -> tuple[DataFrame, int]:
     """Load one retailer's drops ``[start, end]`` into the staged, promotion and final tables.
 
@@ -475,12 +471,26 @@ def load_date_range(
     final table's files as they are now: use them before a later load
     rewrites the same partitions.
     """
-    outcome = load_ranges(warehouse, root, [(banner, start, end)], stamp, logging_enabled, stop_after_staged)[banner]
+    outcome = load_ranges(
+        warehouse, root, [(banner, start, end)], stamp, logging_enabled, stop_after_staged, source
+    )[banner]
     if outcome.outcome == "error":
         raise LoadFailed(outcome.error)
     return _final_rows_of(warehouse, banner, outcome.days), outcome.staged_rows
 
 
+def load_drop_folders(
+    warehouse: Warehouse, folders: str, root: str, banner: str, start, end, stamp: RunStamp | None = None
+) -> DataFrame:
+    """As :func:`load_date_range`, with the lines of the files in ``<folders>/<banner>/<yyyyMMdd>/``.
+
+    The product and shop maps still come from ``root``. A missing folder counts
+    as missing files. Returns the final rows of the touched trade days.
+    """
+    source = folder_source(warehouse.spark, folders, banner, days_between(as_date(start), as_date(end)))
+    return load_date_range(warehouse, root, banner, start, end, stamp, source=source)[0]
+
+
 def backfill_final_sales(warehouse: Warehouse, root: str, banner: str, start, end) -> DataFrame:
     """Rebuild the retailer's final partitions for trade days ``[start, end]`` from the staged table.
 

@@ -21,6 +21,10 @@ ENCODING = "GBK"
 
 LINEAGE = ["banner", "drop_day", "file_name", "line_no"]
 
+# Session setting: deal lines over so many tasks before they are decoded. Off
+# unless set; it pays where a table is stored in fewer splits than there are cores.
+DECODE_PARTITIONS = "spark.tillwright.decodePartitions"
+
 
 def enable_legacy_charsets(spark: SparkSession) -> None:
     """Allow GBK in ``decode`` and substitute U+FFFD for undecodable bytes."""
@@ -52,6 +56,8 @@ def decode_lines(lines: DataFrame, feed: str, encoding: str = ENCODING) -> DataF
     spaces, tabs, case and repeated lines are kept as they are.
     """
     enable_legacy_charsets(lines.sparkSession)
+    if partitions := lines.sparkSession.conf.get(DECODE_PARTITIONS, None):
+        lines = lines.repartition(int(partitions), "file_name", "line_no")
     body = strip_carriage_return("line")
     return (
         feed_files(lines, feed)

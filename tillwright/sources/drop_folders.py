@@ -21,11 +21,13 @@ tables, routing files by name like the loads do.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwright.sources.line_tables import FEED_PREFIXES, FEED_TABLES, table_path
+from tillwright.sources.line_tables import FEED_PREFIXES, FEED_TABLES, LINE_TABLE_SCHEMA, table_path
 
 _FOLDER_PATTERN = r"/([^/]+)/([0-9]{8})/[^/]+$"
 
@@ -44,9 +46,32 @@ def drop_folder_paths(root: str, banners=None, days: list[dt.date] | None = None
 
 def read_drop_folder_lines(spark: SparkSession, root: str, banners=None, days: list[dt.date] | None = None) -> DataFrame:
     """Line rows of every file in the selected drop folders."""
+    return _file_lines(spark.read.option("lineSep", "\n").text(drop_folder_paths(root, banners, days)))
+
+
+def folder_source(spark: SparkSession, root: str, banner: str, days: list[dt.date]) -> Callable[[str], DataFrame]:
+    """A function from a feed to its lines in one retailer's drop folders.
+
+    Unlike in the line tables, a carriage return inside a line ends it. Days
+    without a folder have no lines.
+    """
+    paths = f"{root.rstrip('/')}/{banner}/{{{','.join(d.strftime('%Y%m%d') for d in days)}}}/*"
+
+    def lines(feed: str) -> DataFrame:
+        try:
+            return _file_lines(spark.read.text(paths)).where(feed_of_file(F.col("file_name")) == feed)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], LINE_TABLE_SCHEMA)
+
+    return lines
+
+
+def _file_lines(text: DataFrame) -> DataFrame:
+    """Line-table rows of files read as text."""
     raw = (
-        spark.read.option("lineSep", "\n")
-        .text(drop_folder_paths(root, banners, days))
+        text
         .select(
             F.col("value").cast("binary").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
@@ -62,7 +87,7 @@ def read_drop_folder_lines(spark: SparkSession, root: str, banners=None, days: l
     offsets = splits.select(
         "file_path", "block_start", "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
-    return raw.join(F.broadcast(offsets), ["file_path", "block_start"]).select(
+    return raw.join(offsets, ["file_path", "block_start"]).select(
         F.regexp_extract("file_path", _FOLDER_PATTERN, 1).alias("banner"),
         F.regexp_extract("file_path", _FOLDER_PATTERN, 2).alias("drop_day"),
         F.url_decode(F.replace(F.col("escaped_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),

@@ -12,9 +12,6 @@ load reads only what it needs.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import unquote, urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
@@ -60,46 +57,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-# Below this many stored bytes per scan task, spreading costs more than it saves.
-SPREAD_MIN_BYTES_PER_TASK = 1 << 20
-
-
-def _stored_bytes(df: DataFrame) -> int | None:
-    """Total size of the files behind ``df`` when they are local, else None."""
-    total = 0
-    for uri in df.inputFiles():
-        parsed = urlparse(uri)
-        if parsed.scheme not in ("", "file"):
-            return None
-        total += os.path.getsize(unquote(parsed.path))
-    return total
-
-
-def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread line rows over at least ``min_partitions`` tasks when the scan yields fewer.
-
-    Decoding and parsing are CPU work done per line; a table stored as a few
-    large row groups would otherwise be processed by a few tasks while the
-    other cores idle. Rows are hash-partitioned by their line key, so the
-    split is deterministic under retries, into the session's shuffle
-    partitions, which adaptive execution coalesces to the data's size (a
-    small table never becomes thousands of tiny tasks on a big cluster).
-    Scans that already have enough splits (any large input) are left as they
-    are, and so are inputs too small for the extra shuffle to pay off.
-    """
-    spark = lines.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    stored = _stored_bytes(lines)
-    if stored is not None and stored < SPREAD_MIN_BYTES_PER_TASK * 2:
-        return lines
-    have = lines.rdd.getNumPartitions()
-    if have >= wanted or (stored is not None and stored < SPREAD_MIN_BYTES_PER_TASK * have * 2):
-        return lines
-    return lines.repartition("file_name", "line_no")
-
-
 def read_feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Raw line table of ``feed`` (items, payments, products or promotions), spread over the cores."""
+    """Raw line table of ``feed`` (items, payments, products or promotions)."""
     if feed not in FEED_TABLES:
         raise ValueError(f"unknown feed {feed!r}; expected one of {', '.join(FEEDS)}")
-    return spread(spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(root, FEED_TABLES[feed])))
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table_path(root, FEED_TABLES[feed]))
