@@ -51,7 +51,9 @@ BASE_KINDS = ("assign", "access", "hex")
 SCANS = "blob string, kind string, version int"
 FINDINGS = "blob string, kind string, version int, start long, end long"
 # Up to so many contents to scan are named to all executors; for more, texts and names are shuffled.
-BROADCAST_BLOBS = 50_000
+BROADCAST_BLOBS = 10_000
+# The same for contents whose secrets are to be masked.
+BROADCAST_HITS = 50_000
 
 
 def _matches(rule: Rule) -> Column:
@@ -165,7 +167,7 @@ def masked(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
             acc -> concat(acc.done, substring(text, int(acc.at + 1))))""")
     # The row travels as one struct, so that none of its names can clash.
     rows = documents.select(F.struct("*").alias("row"), F.col("text"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
-    new = rows.join(hits, "blob", "left").select(
+    new = rows.join(F.broadcast(hits) if hits.count() <= BROADCAST_HITS else hits, "blob", "left").select(
         "row", F.col("spans").isNotNull().alias("hit"), F.when(F.col("spans").isNotNull(), cut).otherwise(F.col("text")).alias("text")
     )
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("hit"), F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}
