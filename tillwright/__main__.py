@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--banner", required=True)
     p.add_argument("--start", required=True)
     p.add_argument("--end", required=True)
+    p.add_argument("--folders", help="read <folders>/<banner>/<yyyyMMdd>/ instead of the line tables")
     p = sub.add_parser("load-incremental", help="load every retailer's pending range from the ledger")
     common(p)
     p.add_argument("--as-of", required=True)
@@ -126,7 +127,11 @@ def main(argv: list[str] | None = None) -> int:
         warehouse.seed_ledger(ledger_jobs.read_ledger(spark, args.tables))
     elif args.command == "load-range":
         try:
-            _, rows = wh.load_date_range(warehouse, args.tables, args.banner, args.start, args.end)
+            scope = (args.tables, args.banner, args.start, args.end)
+            if args.folders:
+                wh.load_drop_folders(warehouse, args.folders, *scope)
+                return 0
+            _, rows = wh.load_date_range(warehouse, *scope)
         except wh.LoadFailed as exc:
             print(f"load failed: {exc}", file=sys.stderr)
             return 1
