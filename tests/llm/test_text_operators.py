@@ -210,6 +210,8 @@ def test_byte_pairs_match_the_tokenizer(spark):
         digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
         want = (len(ids), digest(",".join(map(str, ids))), digest(expert.decode(ids, skip_special_tokens=False)))
         assert (got[n]["n_tokens"], got[n]["ids_sha256"], got[n]["decoded_sha256"]) == want
+    ids = documents(spark, ODD_TEXTS).select("text", byte_pairs.encode("text", spec).alias("ids"))
+    assert all(r["text"] == (r["back"] or None) or r["text"] == r["back"] for r in ids.select("text", byte_pairs.decode("ids", spec).alias("back")).collect())
     assert byte_pairs.Encoder(spec).decode([0xFF, 200]) == expert.decode([0xFF, 200])
     assert byte_pairs.tokenized(documents(spark, [])).count() == 0
 

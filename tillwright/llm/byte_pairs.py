@@ -197,17 +197,37 @@ def encode(text: Column | str, spec: str) -> Column:
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(spec)
         for batch in texts:
-            ids, lengths = [], [0]
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                found = encoder.encode([t or "" for t in batch.slice(start, TEXTS_AT_ONCE).to_pylist()])
-                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-                lengths += map(len, found)
-            flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(flat))
+            yield _id_lists(encoder, batch)[0]
 
     return encoded(text)
 
 
+def encode_and_decode(text: Column | str, spec: str) -> Column:
+    """Struct of the token ids of a text column and the text that these decode to, made by one Python worker."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(spec)
+        for batch in texts:
+            ids, ends = _id_lists(encoder, batch)
+            flat = ids.values.to_numpy()
+            decoded = [encoder.decode(flat[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            yield pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
+def _id_lists(encoder: Encoder, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """Token ids of each text, and where each text's ids end in the flat values."""
+    ids, lengths = [np.empty(0, np.int32)], [0]
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        found = encoder.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        lengths += map(len, found)
+    ends = np.cumsum(lengths)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), ends
+
+
 def decode(ids: Column | str, spec: str) -> Column:
     """Text of a column of token ids, special tokens included; null ids give an empty text."""
 
@@ -233,8 +253,7 @@ def encoded_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
     decoded text. There is one row for each input row; other columns are ignored.
     """
     spec = tokenizer_spec(tokenizer_dir)
-    ids = documents.select("doc_id", encode("text", spec).alias("ids"))
-    return ids.select("doc_id", "ids", decode("ids", spec).alias("decoded")).select(
+    return documents.select("doc_id", encode_and_decode("text", spec).alias("found")).select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
