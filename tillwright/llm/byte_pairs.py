@@ -12,7 +12,9 @@ from __future__ import annotations
 import gc
 import json
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,8 +27,12 @@ from tillwright.llm.recent import Recent
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Encoded words that a Python worker remembers (see `Recent`), and texts that it encodes at once.
+# White space and what follows it up to the next. No word goes on from one piece to the next.
+PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# Encoded words, and as many pieces, that a Python worker remembers (see `Recent`), and the longest of them.
 REMEMBERED_WORDS = 200_000
+LONGEST_REMEMBERED = 64
+# Texts that it encodes at once.
 TEXTS_AT_ONCE = 512
 # Pairs of neighbouring tokens that it remembers.
 REMEMBERED_PAIRS = 400_000
@@ -146,39 +152,64 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary and remembers the words it has seen."""
+    """Encodes texts with a vocabulary and remembers the words and pieces it has seen.
+
+    Ids are kept as the bytes of 32-bit integers, which join fast.
+    """
 
     def __init__(self, spec: str) -> None:
         self.vocabulary = Vocabulary(spec)
-        special = self.vocabulary.special
-        self.words = Recent(REMEMBERED_WORDS)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
+        self.special = {content: _as_bytes([i]) for content, i in self.vocabulary.special.items()}
+        self.words, self.pieces = Recent(REMEMBERED_WORDS), Recent(REMEMBERED_WORDS)
+        self.borders = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
 
     def _split(self, text: str) -> list[str]:
-        if not any(s in text for s in self.vocabulary.special):
-            return WORDS.findall(text)
-        parts = self.special.split(text)
-        return list(chain.from_iterable([p] if n % 2 else WORDS.findall(p) for n, p in enumerate(parts)))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text. A special token's own string stands for that token."""
-        split = [self._split(t) for t in texts]
-        new, special = self.words.missing(chain.from_iterable(split)), self.vocabulary.special
-        encoded = {w: w.encode() for w in new if w not in special}
-        self.words.update((w, (special[w],)) for w in new if w in special)
+        if not any(s in text for s in self.special):
+            return PIECES.findall(text)
+        parts = self.borders.split(text)
+        return list(chain.from_iterable([p] if n % 2 else PIECES.findall(p) for n, p in enumerate(parts)))
+
+    def _learn(self, words: Iterable[str]) -> list[str]:
+        """Encode the words that are not remembered, and return them."""
+        encoded = {w: w.encode() for w in self.words.missing(words)}
+        found = self.vocabulary.encode_words(list(encoded.values()))
+        self.words.update((w, _as_bytes(found[b])) for w, b in encoded.items())
+        return list(encoded)
+
+    def encode_to_bytes(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as 32-bit integers. A special token's own string stands for that token."""
         gc.disable()  # Tries are large and free of cycles; looking through them takes as long as the walk.
         try:
-            found = self.vocabulary.encode_words(list(encoded.values()))
+            return self._encode(texts)
         finally:
             gc.enable()
-        self.words.update((w, found[b]) for w, b in encoded.items())
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        split = [self._split(t) for t in texts]
+        new_pieces = self.pieces.missing(chain.from_iterable(split))
+        words = {p: WORDS.findall(p) for p in new_pieces if p not in self.special}
+        new_words = self._learn(chain.from_iterable(words.values()))
+        self.pieces.update((p, b"".join(map(self.words.__getitem__, w))) for p, w in words.items())
+        self.pieces.update((p, self.special[p]) for p in new_pieces if p in self.special)
+        found = [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+        for known, new in ((self.pieces, new_pieces), (self.words, new_words)):
+            for long in [x for x in new if len(x) > LONGEST_REMEMBERED]:
+                del known[long]
+        return found
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text."""
+        return [np.frombuffer(ids, np.int32).tolist() for ids in self.encode_to_bytes(texts)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; bytes that are no valid UTF-8 become U+FFFD."""
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _as_bytes(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 _ENCODERS: dict[str, Encoder] = {}
 
 
@@ -219,13 +250,11 @@ def encode_and_decode(text: Column | str, spec: str) -> Column:
 
 def _id_lists(encoder: Encoder, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Token ids of each text, and where each text's ids end in the flat values."""
-    ids, lengths = [np.empty(0, np.int32)], [0]
+    ids = []
     for start in range(0, len(texts), TEXTS_AT_ONCE):
-        found = encoder.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
-        ids.append(np.fromiter(chain.from_iterable(found), np.int32))
-        lengths += map(len, found)
-    ends = np.cumsum(lengths)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))), ends
+        ids += encoder.encode_to_bytes([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))), ends
 
 
 def decode(ids: Column | str, spec: str) -> Column:
