@@ -241,3 +241,11 @@ def test_token_files_give_back_all_ids_in_order(spark, monkeypatch):
         start += len(ids)
     assert [tuple(r) for r in got] == want
     assert [(r[0], r[1], r[2]) for r in sorted(token_files.token_file_digests(spark, path).collect())] == [(n, s, len(i)) for n, s, i in want]
+
+
+def test_identified_documents_keep_columns_of_any_name(spark):
+    texts = [("the cat sat on the mat and looked at the bird", "en"), ("le chat dort sur le tapis avec une souris", "fr"), (None, None)]
+    rows = spark.createDataFrame([(i, t, lang, i, i) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, found int, __found int")
+    kept = language.identified(rows)
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, rows.where("text IS NOT NULL").collect()))

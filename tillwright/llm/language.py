@@ -120,5 +120,6 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def identified(documents: DataFrame) -> DataFrame:
     """The documents whose language is clear, with dictionaries fitted on their own labels."""
     found = language("text", fit_dictionaries(documents.select("text", "lang")))
-    kept = documents.withColumns({"__found": found}).where(F.col("__found.margin") >= MIN_MARGIN)
-    return kept.drop("__found")
+    # The row travels as one struct, so that none of its names can clash.
+    rows = documents.select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.where(F.col("found.margin") >= MIN_MARGIN).select("row.*")
