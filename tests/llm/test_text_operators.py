@@ -150,6 +150,30 @@ def test_masks_cover_secrets_only(spark):
     assert got[3]["text"] == 'é𝄞 [secret]"' and got[3]["n_chars"] == len(got[3]["text"])
 
 
+def test_masks_cover_private_keys_whole(spark):
+    # Made-up keys: random base64 in the form of key files.
+    rng = random.Random(6)
+    run = lambda n: "".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=n))
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [*(run(64) for _ in range(12)), run(22) + "=="]
+    long = "\n".join(run(64) for _ in range(2000))
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n"
+    cases = {
+        "\n".join(["see", begin, *lines, end, "for access"]): "see\n[secret]\nfor access",
+        " ".join(["see", begin, *lines, end, "for access"]): "see [secret] for access",
+        "key: '" + "\\n".join([begin, *lines, end]) + "' ok": "key: '[secret]' ok",
+        "\n".join([begin, fields, *lines, end, begin, *lines, end]): "[secret]\n[secret]",
+        "\n".join([begin, fields, *lines]): "[secret]",
+        "\n".join([begin, *lines, "", "-- Then more text"]): "[secret]\n\n-- Then more text",
+        "\n".join([begin, lines[0][:9]]): "[secret]",
+        "\n".join([begin, long, end, "after"]): "[secret]\nafter",
+        f"Files start with {begin} and then hold the key.": "Files start with [secret] and then hold the key.",
+        begin + " a-b" * 50_000: "[secret]" + " a-b" * 50_000,
+    }
+    got = {r["doc_id"]: r["text"] for r in secret_scan.masked(documents(spark, list(cases))).collect()}
+    assert [got[n] for n in range(len(cases))] == list(cases.values())
+
+
 # Made-up personal data.
 PRIVATE = [
     "to a.b@mail.example.org, 10.0.0.255 or 10.0.0.256", "card 4111 1111 1111 1111 and 4111-1111-1111-1112", "+1 (555) 555-0100 or +123",

@@ -32,6 +32,18 @@ class Rule:
     least: int = 1
 
 
+# A private key from its BEGIN line to its END line. Without an END line, or with one very far away, the key ends
+# with its base64 text: header fields, long runs of base64, and one shorter run after them or at the end of the text.
+_GAP = r"(?:\\[nrt]|[^A-Za-z0-9+/=\\-]){1,80}+"
+_KEY_END = r"-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+    rf"(?:(?!-----)[\s\S]){{0,32768}}+{_KEY_END}"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{24,}}+)++(?:{_GAP}[A-Za-z0-9+/=]++)?+(?:{_GAP}{_KEY_END})?+|{_GAP}[A-Za-z0-9+/=]++\s*+\z)?+"
+    r")?+"
+)
+
 RULES = (
     Rule(
         "assign",
@@ -42,7 +54,7 @@ RULES = (
     ),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}", literal="AKIA"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", literal="PRIVATE KEY-----"),
+    Rule("private_key", 2, _PRIVATE_KEY, literal="PRIVATE KEY-----"),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", literal=".eyJ"),
 )
 # Kinds that the counts and the digest of `document_secrets` cover.
