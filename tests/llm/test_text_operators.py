@@ -210,6 +210,17 @@ def test_personal_data_keeps_fixed_forms_and_adds_variants(spark):
     assert personal_data.fit_model([]).find("12345 67890") == []
 
 
+def test_personal_data_in_rows_of_numbers(monkeypatch):
+    monkeypatch.setattr(personal_data, "BLOCK_PIECES", 50)
+    # Made-up phone numbers.
+    rng = random.Random(2)
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    model = personal_data.fit_model([f"{words(n, 5)} +1 {phone()} {words(n, 3)}" for n in range(60)])
+    row = [phone() for _ in range(60)]
+    text = " ".join(row)
+    assert [text[a:b] for _, a, b in personal_data.finder(model)(text)[1]] == row
+
+
 ODD_TEXTS = [None, "", " ", "  a\n\n b ", "It's 1234 o'clock!!", "é𝄞ﬁ̀ Σ ς", "<|endoftext|>x <|endoftext|>", "ab" * 4000, "Same", "Same", "日本語 " * 200]
 
 

@@ -29,6 +29,10 @@ LONGEST_SAMPLE_TEXT = 8192
 PASSES = 5
 # An entity found by the model has at most so many pieces (words, numbers and signs).
 MAX_PIECES = 12
+# Pieces of a long place whose candidates are scored, and held in memory, at once.
+BLOCK_PIECES = 512
+# Longer places hardly repeat, so their entities are not remembered.
+LONGEST_KNOWN_PLACE = 128
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,7 +40,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBERS = re.compile(r"[+(]?[0-9][0-9\x20().+/-]{4,62}[0-9]")
+_NUMBERS = re.compile(r"[+(]?[0-9][0-9\x20().+/-]{4,}[0-9]")
 _PIECES = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]")
 
 
@@ -193,16 +197,19 @@ class SpanModel:
 
     def find(self, place: str) -> list[Span]:
         """The most likely entities of a place, boundaries and kinds chosen together."""
-        bounds, ids = self._candidates(place)
-        n, scores = len(ids), self._scores(ids)
+        bounds = [0, *(m.end() for m in _PIECES.finditer(place))]
+        n = len(bounds) - 1
         best = np.full((n + 1, self.steps.shape[0]), -np.inf)
         best[0, 0] = 0
-        back = {}
+        back = np.zeros((*best.shape, 2), np.int64)
         for i in range(n):
+            if i % BLOCK_PIECES == 0:
+                block = place[bounds[i] : bounds[min(i + BLOCK_PIECES + MAX_PIECES - 1, n)]]
+                scores = self._scores(self._candidates(block)[1])
             arriving = best[i][:, None] + self.steps
             source, reached = arriving.argmax(axis=0), arriving.max(axis=0)
             for length in range(1, min(MAX_PIECES, n - i) + 1):
-                score = reached + scores[i, length - 1]
+                score = reached + scores[i % BLOCK_PIECES, length - 1]
                 for label in np.flatnonzero(score > best[i + length]):
                     best[i + length, label], back[i + length, label] = score[label], (i, source[label])
         at, label, found = n, int(best[n].argmax()), []
@@ -218,7 +225,7 @@ class SpanModel:
 def fit_model(texts: list[str]) -> SpanModel:
     """Fit on the fixed forms in ``texts`` and on variants of them.
 
-    A phone number without its country code still is one. Nothing is to be
+    A phone number without its country code still is one, also next to others. Nothing is to be
     found in the first half of an entity, in a card number with another last
     digit, or in the words before an entity.
     """
@@ -233,7 +240,8 @@ def fit_model(texts: list[str]) -> SpanModel:
             entity = text[a:b]
             examples += [(entity[: (b - a) // 2], []), (text[max(0, a - 24) : a], [])]
             if kind == "phone" and (code := re.match(r"\+[0-9]{1,3}[\x20-]", entity)):
-                examples.append((entity[code.end() :], [("phone", 0, b - a - code.end())]))
+                short, n = entity[code.end() :], b - a - code.end()
+                examples += [(short, [("phone", 0, n)]), (f"{short} {short}", [("phone", 0, n), ("phone", n + 1, 2 * n + 1)])]
             if kind == "card":
                 examples.append((entity[:-1] + str((int(entity[-1]) + 5) % 10), []))
     model = SpanModel()
@@ -243,7 +251,8 @@ def fit_model(texts: list[str]) -> SpanModel:
 
 def finder(model: SpanModel) -> Callable[[str | None], tuple[list[Span], list[Span]]]:
     """A function from a text to its fixed forms and to the spans that the model adds."""
-    find = lru_cache(maxsize=10_000)(model.find)
+    known = lru_cache(maxsize=10_000)(model.find)
+    find = lambda place: (known if len(place) <= LONGEST_KNOWN_PLACE else model.find)(place)
 
     def spans(text: str | None) -> tuple[list[Span], list[Span]]:
         fixed, added = fixed_forms(text or ""), []
