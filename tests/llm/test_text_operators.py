@@ -221,6 +221,19 @@ def test_personal_data_in_rows_of_numbers(monkeypatch):
     assert [text[a:b] for _, a, b in personal_data.finder(model)(text)[1]] == row
 
 
+def test_model_sample_has_distinct_texts_of_every_kind(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "SAMPLE_TEXTS", 12)
+    monkeypatch.setattr(personal_data, "PLAIN_SAMPLE_TEXTS", 4)
+    # Made-up personal data, rare among dates and prices and next to a text with very many copies.
+    phones, mails = [f"call +1 (555) 555-01{n}" for n in range(10, 14)], [f"to m{n}@mail.example.org" for n in range(30)]
+    texts = [*phones, *mails, *["card 4111 1111 1111 1111"] * 500, *(f"on 2030-01-02 we paid {n},250.00" for n in range(800)), None, "no digit"]
+    sample = personal_data.sample_texts(documents(spark, texts))
+    assert len(sample) == len(set(sample)) == 16 and set(phones) < set(sample)
+    assert [sum(x in t for t in sample) for x in ("@", "card", "paid")] == [7, 1, 4]
+    assert personal_data.sample_texts(documents(spark, [])) == []
+    assert personal_data.sample_texts(documents(spark, ["x" * 9000 + " 12", "call +1 (555) 555-0100 " + "x" * 9000]))[0].startswith("call")
+
+
 ODD_TEXTS = [None, "", " ", "  a\n\n b ", "It's 1234 o'clock!!", "é𝄞ﬁ̀ Σ ς", "<|endoftext|>x <|endoftext|>", "ab" * 4000, "Same", "Same", "日本語 " * 200]
 
 

@@ -17,14 +17,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
 
-# The model is fitted on so many texts that hold digits or an @, none longer than so many characters.
+# The model is fitted on so many texts that hold fixed forms, each kind in turn, and on some without any.
 SAMPLE_TEXTS = 300
+PLAIN_SAMPLE_TEXTS = 75
+# Of longer texts, the sample has so many characters from the start.
 LONGEST_SAMPLE_TEXT = 8192
 PASSES = 5
 # An entity found by the model has at most so many pieces (words, numbers and signs).
@@ -249,6 +251,28 @@ def fit_model(texts: list[str]) -> SpanModel:
     return model
 
 
+def sample_texts(documents: DataFrame) -> list[str]:
+    """Distinct texts of ``documents(text)`` to fit the model on.
+
+    Kinds take turns, each with its texts of the smallest hashes, until there
+    are :data:`SAMPLE_TEXTS`; so a rare kind is not crowded out by others, nor
+    by texts that only hold dates or prices.
+    """
+
+    @F.arrow_udf("array<string>")
+    def held_kinds(texts: pa.Array) -> pa.Array:
+        """Kinds of fixed forms in each text; an empty name for a text that has none, but places to look at."""
+        found = [(text, {k for k, _, _ in fixed_forms(text)}) for text in texts.to_pylist()]
+        return pa.array([sorted(kinds) or [""] * bool(places(text)) for text, kinds in found], pa.list_(pa.string()))
+
+    texts = documents.where("text RLIKE '@|[0-9]'").select(F.substring("text", 1, LONGEST_SAMPLE_TEXT).alias("text")).withColumn("h", F.xxhash64("text"))
+    held = texts.select("h", F.explode(held_kinds("text")).alias("kind")).distinct()
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("h"))
+    ranked = held.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS).orderBy("rank", "kind").collect()
+    chosen = list(dict.fromkeys(r.h for r in ranked if r.kind))[:SAMPLE_TEXTS] + [r.h for r in ranked if not r.kind][:PLAIN_SAMPLE_TEXTS]
+    return [r.text for r in sorted(texts.where(F.col("h").isin(chosen)).dropDuplicates(["h"]).collect(), key=lambda r: r.h)]
+
+
 def finder(model: SpanModel) -> Callable[[str | None], tuple[list[Span], list[Span]]]:
     """A function from a text to its fixed forms and to the spans that the model adds."""
     known = lru_cache(maxsize=10_000)(model.find)
@@ -297,8 +321,7 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``kind:start:end``, cover the fixed forms; ``spans`` lists all spans likewise.
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    hints = documents.where(f"length(text) <= {LONGEST_SAMPLE_TEXT} AND text RLIKE '@|[0-9]{{2}}'").select("text", F.xxhash64("text").alias("h"))
-    model = fit_model([r.text for r in hints.orderBy("h").limit(SAMPLE_TEXTS).collect()])
+    model = fit_model(sample_texts(documents))
     found = documents.select("doc_id", personal_data("text", model).alias("found"))
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     counts = [F.expr(f"bigint(size(filter(found, s -> s.fixed AND s.kind = '{k}'))) AS n_{k}") for k in KINDS]
