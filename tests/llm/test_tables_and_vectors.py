@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillwright.llm import embeddings, mixing, sharding, top_products
+from tillwright.llm.storage import shared_path
 
 VECTORS = "vec_id long, embedding array<float>, label int, rep int, links int"
 
@@ -34,6 +35,30 @@ def test_shards_fit_and_split_only_where_needed(spark):
     assert sharding.assign_shards(sizes.where("false")).count() == 0
 
 
+def test_written_shards_hold_every_row_once(spark):
+    # Key 1 is too large for one shard; some keys are null.
+    rows = spark.range(600).selectExpr("if(id < 300, 1, if(id < 320, null, id)) AS doc_id", "if(id = 599, null, repeat('x', int(id % 7))) AS text", "id AS n")
+    path = shared_path(spark, "shards")
+    sharding.write_shards(rows, F.col("doc_id"), F.octet_length("text"), path, 200)
+    got = sharding.read_shards(spark, path, rows.schema)
+    assert Counter(map(tuple, got.drop("shard").collect())) == Counter(map(tuple, rows.collect()))
+    sizes = got.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()
+    assert len(sizes) > 9 and max(r["bytes"] or 0 for r in sizes) <= 200
+    none = shared_path(spark, "shards")
+    sharding.write_shards(rows.where("false"), F.col("doc_id"), F.octet_length("text"), none)
+    assert sharding.read_shards(spark, none, rows.schema).count() == 0
+
+
+def test_document_shards_are_read_from_written_files(spark, small_root, monkeypatch):
+    written, write = [], sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda *args: (write(*args), written.append(args[3])))
+    documents = spark.read.parquet(f"{small_root}/documents.parquet")
+    got = sharding.document_shards(spark, small_root)
+    assert spark.read.parquet(*written).count() == documents.count()
+    want = documents.selectExpr("doc_id", "coalesce(octet_length(text), 0)").collect()
+    assert Counter((r["doc_id"], r["bytes"]) for r in got.collect()) == Counter(map(tuple, want))
+
+
 def test_shortages_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([(["x", "a"], 10), (["x", "b"], 1000), (["y", "a"], 1000), (["y", "b"], 1000)], "path array<string>, tokens long")
     weights = {("x",): 1.0, ("y",): 1.0, ("x", "a"): 1.0, ("x", "b"): 1.0, ("y", "a"): 3.0, ("y", "b"): 1.0}
