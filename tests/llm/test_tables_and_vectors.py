@@ -86,6 +86,14 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark, monkeypatch):
     assert mixing.mix(frame.where("false"), F.array("source"), F.col("doc_id"), F.col("tokens"), weights).count() == 0
 
 
+def test_only_texts_made_of_rows_are_tables(spark):
+    prose = "A long sentence about nothing in particular. " * 20
+    tables = ["a | b | c\n1 | 2 | 3", "Prices\n| x | 1 |\r\n|---|---|\r\n| y | 2 |\r\n", "a|b|c"]
+    others = [f"Home | Shop\n{prose}", f"Home | Shop | Help\n{prose}\n{prose}", f"Home | Shop | Help {prose}", prose, "", None]
+    rows = spark.createDataFrame(list(enumerate(tables + others)), "id long, text string").select("id", mixing.domain("text").alias("domain"))
+    assert [r["domain"] for r in sorted(rows.collect())] == ["tables"] * len(tables) + ["prose"] * len(others)
+
+
 def test_all_close_vectors_are_linked(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_VECTORS", 40)
     monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 30)

@@ -22,6 +22,9 @@ SIZE_POWER = 0.7
 # Documents of a source that are put in order at once.
 BUCKET_DOCUMENTS = 10_000
 
+# A line of three or more cells, none of them as long as a paragraph; and any line that is not blank.
+TABLE_ROW = r"(?md)^(?:[^|\n]{0,200}+\|){2,}+[^|\n]{0,200}+$"
+FULL_LINE = r"\S[^\n]*+"
 # Kinds of text that the documents' mix tells apart, with their weights.
 DOMAIN_WEIGHTS = {("prose",): 0.9, ("tables",): 0.1}
 
@@ -121,10 +124,15 @@ def mix(
     )
 
 
+def domain(text: str) -> Column:
+    """``tables`` for a text column whose lines are table rows for the better part, else ``prose``; a few menus or titles with bars do not count."""
+    table = F.regexp_count(text, F.lit(TABLE_ROW)) * 2 >= F.regexp_count(text, F.lit(FULL_LINE))
+    return F.when(F.contains(text, F.lit("|")) & table, "tables").otherwise("prose")
+
+
 def _mixed(documents: DataFrame) -> DataFrame:
-    domain = F.when(F.contains("text", F.lit(" | ")), "tables").otherwise("prose")
     words = F.regexp_count("text", F.lit(r"\S+"))
-    return mix(documents, F.array(domain, "lang", "source"), F.col("doc_id"), words, DOMAIN_WEIGHTS)
+    return mix(documents, F.array(domain("text"), "lang", "source"), F.col("doc_id"), words, DOMAIN_WEIGHTS)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
