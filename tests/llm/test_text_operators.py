@@ -111,6 +111,13 @@ def test_language_of_held_out_texts(spark):
     assert language.identified(documents(spark, list(texts), list(langs))).columns == frame.columns
 
 
+def test_language_with_long_texts_only_is_learned(spark):
+    texts = ["short text of one language", "1 " * 9000 + words(1, 3000), None]
+    fitted = language.fit_dictionaries(documents(spark, texts, ["aa", "bb", "bb"]))
+    assert set(fitted) == {"aa", "bb"} and 8000 < len(fitted["bb"]) <= language.LONGEST_SAMPLE_TEXT
+    assert language.classifier(fitted)(words(1, 40))[0] == "bb"
+
+
 # Made-up credentials of the right forms.
 SECRETS = [
     'Password: "abc/def+123" and token=short secret=token: hidden1', "AKIA" + "A1B2C3D4E5F6G7H8" + " AKIAAKIA", "x" + "0123456789abcdef" * 2,

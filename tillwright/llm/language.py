@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-# The dictionaries are fitted on so many texts of each language, none longer than so many characters.
+# The dictionaries are fitted on so many texts of each language; longer ones count with so many characters from their first letter on.
 TEXTS_PER_LANGUAGE = 64
 LONGEST_SAMPLE_TEXT = 8192
 # A text is compressed in pieces, so that the dictionary counts throughout.
@@ -40,9 +40,9 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, str]:
     those with the smallest hashes, so the sample's size does not depend on the
     table's. Rows without text or language are passed over.
     """
-    rows = labelled.select("lang", "text", F.xxhash64("text").alias("h")).where(
-        f"lang IS NOT NULL AND text RLIKE '\\\\p{{L}}' AND length(text) <= {LONGEST_SAMPLE_TEXT}"
-    )
+    from_letter = F.substring(F.regexp_replace("text", r"\A\P{L}+", ""), 1, LONGEST_SAMPLE_TEXT)
+    piece = F.when(F.length("text") > LONGEST_SAMPLE_TEXT, from_letter).otherwise(F.col("text")).alias("text")
+    rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", piece).withColumn("h", F.xxhash64("text"))
     found = rows.groupBy("lang", "h").agg(F.count("*").alias("n"))
     common = {r.lang: r.n for r in found.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
