@@ -68,6 +68,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark, monkeypatch):
+    # Made-up fingerprints: the second is three bits from the first and from the third, which are six bits apart.
+    prints = {"a": 0, "b": 0b111, "c": 0b111111, "d": 0xFF << 20, "e": 0xFF << 40}
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda rows, _: rows.selectExpr(
+        "doc_id", "xxhash64(text) AS text_hash", "CASE text " + " ".join(f"WHEN '{t}' THEN {p}L" for t, p in prints.items()) + " END AS fp"))
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (7, "d"), (7, "e"), (7, "e")], "doc_id long, text string")
+    got = sorted((r["fingerprint"][-2:], r["component_id"]) for r in simhash.near_duplicates(rows).collect())
+    assert [c for _, c in got] == [1, 7, 7, 7, 1, 1]
+    assert sorted(map(tuple, simhash.deduplicated(rows).collect())) == [(1, "a"), (7, "d"), (7, "e")]
+    unnamed = rows.selectExpr("bigint(null) AS doc_id", "text")
+    assert simhash.deduplicated(unnamed).count() == 3
+
+
 @pytest.mark.parametrize("thresholds", [(0, 0, 0, 0), (1, 0, 0), (2, 0), (1, 1)])
 def test_every_plan_finds_all_close_fingerprints(spark, thresholds, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK_ROWS", 40)

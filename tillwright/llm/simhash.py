@@ -58,15 +58,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fp)`` of every document, ``fp`` being the fingerprint's 64 bits as a signed long."""
+    """``(doc_id, text_hash, fp)`` of every document, ``fp`` being the fingerprint's 64 bits as a signed long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        hashed, "doc_id long, fp long"
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string")).mapInArrow(
+        hashed, "doc_id long, text_hash long, fp long"
     )
 
 
@@ -248,6 +248,21 @@ def links(
     return dealt.groupBy("cell").applyInArrow(compared, "a long, b long").distinct()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``(doc_id, text_hash, fp, component, component_id)`` of every document, ``component`` being its group's smallest fingerprint."""
+    prints = stored(with_fingerprints(documents, shingle_words), "fingerprints")
+    # Exact copies collapse here, before any comparison. Ids may repeat or be missing, so fingerprints are what is linked.
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).withColumn("rep", F.col("fp")), "distinct-fingerprints")
+    found = connected_components(links(distinct, distance))
+    groups = stored(
+        distinct.join(found, distinct.rep == found.node, "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component")),
+        "fingerprint-groups",
+    )
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = stored(groups.join(names, "component").select("fp", "component", "component_id"), "named-groups")
+    return prints.join(named, "fp")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -259,14 +274,7 @@ def near_duplicates(
     texts without words share fingerprint 0. Rows without ``doc_id`` take part;
     their group is null if no member has an id. Other columns are ignored.
     """
-    prints = stored(with_fingerprints(documents, shingle_words), "fingerprints")
-    # Exact copies collapse here, before any comparison.
-    distinct = stored(
-        prints.groupBy("fp").agg(F.min("doc_id").alias("rep")).where("rep IS NOT NULL"), "distinct-fingerprints"
-    )
-    found = connected_components(links(distinct, distance))
-    groups = distinct.join(found, distinct.rep == found.node, "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
-    return prints.join(stored(groups, "fingerprint-groups"), "fp", "left").select(
+    return _grouped(documents, shingle_words, distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -279,8 +287,12 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``; all columns stay.
 
-    Of rows that repeat an id one stays. Rows without ``doc_id`` all stay.
+    A row without ``doc_id`` is kept only where its group has no id at all.
     """
-    groups = stored(near_duplicates(documents), "near-duplicates")
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(documents.where("doc_id IS NULL"))
+    grouped = _grouped(documents, SHINGLE_WORDS, MAX_DISTANCE)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    kept = stored(grouped.groupBy("component").agg(first).select("first.doc_id", "first.text_hash"), "kept-documents")
+    # The row travels as one struct, so that none of its names can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = rows.id.eqNullSafe(kept.doc_id) & (rows.hash == kept.text_hash)
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")
