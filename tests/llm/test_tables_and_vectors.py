@@ -135,3 +135,8 @@ def test_top_products_are_exact(spark, monkeypatch):
     few = top_products.top_embeddings(vectors(spark, [(0, [1, 1]), (50, [2, 2]), (3, [1, 1, 1])])).collect()
     assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in few) == [(0, 50, 4 * 256**2), (50, 0, 4 * 256**2)]
     assert top_products.top_embeddings(vectors(spark, [])).count() == 0
+
+
+def test_own_vectors_take_no_place_among_the_best():
+    ids, scores = np.array([50] * 4 + list(range(1, 9))), np.array([[99, 98, 97, 96, *range(20, 12, -1)]])
+    assert top_products.best(np.array([50]), ids, scores, 5)[1].tolist() == [1, 2, 3, 4, 5]

@@ -47,9 +47,10 @@ def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The highest scores of each query (a row of ``scores``), ties to the smaller id, its own id left out."""
     others = query_ids[:, None] != ids[None]
-    if scores.shape[1] > top + 1:
-        # Each query's own row may be among its top + 1 highest.
-        others &= scores >= np.partition(scores, -(top + 1), axis=1)[:, -(top + 1)][:, None]
+    if scores.shape[1] > top:
+        # A query's own id may come with several vectors, none of which takes a place.
+        ranked = np.where(others, scores, np.iinfo(np.int64).min)
+        others &= scores >= np.partition(ranked, -top, axis=1)[:, -top][:, None]
     rows, columns = np.nonzero(others)
     order = np.lexsort((ids[columns], -scores[rows, columns], rows))
     rows, columns = rows[order], columns[order]
