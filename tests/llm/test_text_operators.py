@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 import xxhash
 
-from tillwright.llm import byte_pairs, language, personal_data, secret_scan, simhash, token_files
+from tillwright.llm import byte_pairs, language, personal_data, secret_scan, simhash, token_files, word_encoder
 from tillwright.llm.components import connected_components
 from tillwright.llm.storage import shared_path
 
@@ -298,7 +299,7 @@ def test_words_are_packed_and_unpacked():
 
 def test_token_files_give_back_all_ids_in_order(spark, monkeypatch):
     monkeypatch.setattr(token_files, "RECORD_IDS", 50)
-    expert, spec = tokenizer(token_files.TOKENIZER_FILE)
+    expert, spec = tokenizer(word_encoder.TOKENIZER_FILE)
     path = shared_path(spark, "token-files")
     token_files.write_token_files(documents(spark, ODD_TEXTS).repartition(5), spec, path)
     got = sorted(token_files.read_token_files(spark, path).collect())
@@ -308,7 +309,20 @@ def test_token_files_give_back_all_ids_in_order(spark, monkeypatch):
         want.append((n, start, ids))
         start += len(ids)
     assert [tuple(r) for r in got] == want
-    assert [(r[0], r[1], r[2]) for r in sorted(token_files.token_file_digests(spark, path).collect())] == [(n, s, len(i)) for n, s, i in want]
+    crc = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert [tuple(r) for r in sorted(token_files.token_file_digests(spark, path).collect())] == [(n, s, len(i), crc(i)) for n, s, i in want]
+
+
+def test_word_encoder_equals_the_library(monkeypatch):
+    monkeypatch.setattr(word_encoder, "REMEMBERED_WORDS", 50)
+    expert, spec = tokenizer(word_encoder.TOKENIZER_FILE)
+    encoder, rng = word_encoder.WordEncoder(spec), random.Random(3)
+    latin = [chr(c) for c in range(1, 256)] + list("'sdmtrelv \n") * 10
+    wide = latin + [chr(c) for c in range(256, 600)] + ["<|endoftext|>", "Σ", "İ", "\u0301", "\u2003", "œ", "中", "\U0001f600"] * 20
+    for letters in (latin, wide):
+        texts = ["".join(rng.choices(letters, k=rng.randint(0, 60))) for _ in range(2000)]
+        ids, counts = encoder.encode(texts)
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [expert.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_identified_documents_keep_columns_of_any_name(spark):

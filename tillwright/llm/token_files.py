@@ -9,28 +9,22 @@ kept, so any block can be decoded by itself.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tillwright.llm.recent import Recent
 from tillwright.llm.storage import shared_path
+from tillwright.llm.word_encoder import tokenizer_spec, word_encoder
 
-TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1024
 # Documents are written together in records of about so many ids.
 RECORD_IDS = 1 << 18
-# Pieces of text whose ids a Python worker remembers (see `Recent`).
-REMEMBERED_PIECES = 150_000
 
 # Ids in a word and bits for each, by selector. Selector 15 holds the place of an exception.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -93,56 +87,6 @@ def unpack(words: np.ndarray, exceptions: np.ndarray) -> np.ndarray:
     return values
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces' ids.
-
-    Pieces are parted by spaces and line ends, across which this tokenizer
-    never joins anything.
-    """
-
-    def __init__(self, spec: str) -> None:
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known = Recent(REMEMBERED_PIECES)
-        # An added token parts the texts around it: pieces joined by one are encoded in a single call.
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.border_id, self.border = next(((i, t.content) for i, t in added.items() if not t.normalized), (None, None))
-
-    def _encode_pieces(self, pieces: list[str]) -> None:
-        joined = [p for p in pieces if self.border and self.border not in p]
-        groups = [joined[i : i + 100] for i in range(0, len(joined), 100)]
-        texts = [self.border.join(g) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            ids, at = [*found.ids, self.border_id], 0
-            for piece in group:
-                end = ids.index(self.border_id, at)
-                self.known[piece] = tuple(ids[at:end])
-                at = end + 1
-        for piece in pieces:
-            if piece not in self.known:
-                self.known[piece] = tuple(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-        """Token ids of all texts in a row, without special tokens around them, and each text's number of ids."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._encode_pieces(self.known.missing(chain.from_iterable(split)))
-        found = [list(map(self.known.__getitem__, pieces)) for pieces in split]
-        flat = chain.from_iterable(chain.from_iterable(found))
-        return np.fromiter(flat, np.uint64), [sum(map(len, f)) for f in found]
-
-
-_ENCODERS: dict[str, PieceEncoder] = {}
-
-
-def _encoder(spec: str) -> PieceEncoder:
-    """One encoder for each tokenizer in a Python worker, kept from task to task."""
-    if spec not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[spec] = PieceEncoder(spec)
-    return _ENCODERS[spec]
-
-
 def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int = END_ID) -> None:
     """Encode ``documents(doc_id, text)`` and write their ids to ``path`` in order of ``doc_id``, nulls first.
 
@@ -153,8 +97,7 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, record = _encoder(spec), TaskContext.get().partitionId(), 0
+        encoder, part, record = word_encoder(spec), TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, size, end = [], [], [], 0, np.array([end_id], np.uint64)
 
         def rows() -> pa.RecordBatch:
@@ -236,8 +179,6 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The tokenizer comes from the folder that ``TOKENIZER_DIR`` names.
     """
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        spec = file.read()
     path = shared_path(spark, "token-files")
-    write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), spec, path)
+    write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_spec(), path)
     return token_file_digests(spark, path)
