@@ -321,8 +321,7 @@ def test_word_encoder_equals_the_library(monkeypatch):
     wide = latin + [chr(c) for c in range(256, 600)] + ["<|endoftext|>", "Σ", "İ", "\u0301", "\u2003", "œ", "中", "\U0001f600"] * 20
     for letters in (latin, wide):
         texts = ["".join(rng.choices(letters, k=rng.randint(0, 60))) for _ in range(2000)]
-        ids, counts = encoder.encode(texts)
-        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [expert.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [own.tolist() for own in encoder.encode(texts)] == [expert.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_identified_documents_keep_columns_of_any_name(spark):

@@ -98,7 +98,7 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, record = word_encoder(spec), TaskContext.get().partitionId(), 0
-        doc_ids, lengths, ids, size, end = [], [], [], 0, np.array([end_id], np.uint64)
+        doc_ids, lengths, ids, size, end = [], [], [], 0, np.array([end_id], np.uint32)
 
         def rows() -> pa.RecordBatch:
             words, blocks, exceptions = pack(np.concatenate(ids))
@@ -109,12 +109,12 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
         for batch in batches:
             for start in range(0, len(batch), 512):
                 some = batch.slice(start, 512)
-                found, counts = encoder.encode([t or "" for t in some.column("text").to_pylist()])
-                for doc_id, count, own in zip(some.column("doc_id").to_pylist(), counts, np.split(found, np.cumsum(counts)[:-1]), strict=True):
+                found = encoder.encode([t or "" for t in some.column("text").to_pylist()])
+                for doc_id, own in zip(some.column("doc_id").to_pylist(), found, strict=True):
                     doc_ids.append(doc_id)
-                    lengths.append(count + 1)
+                    lengths.append(len(own) + 1)
                     ids += [own, end]
-                    size += count + 1
+                    size += len(own) + 1
                     if size >= RECORD_IDS:
                         yield rows()
                         record, size = record + 1, 0

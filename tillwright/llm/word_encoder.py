@@ -71,21 +71,20 @@ class WordEncoder:
         for unit in units:
             (words if self._plain(unit) else pieces).append(unit)
         for piece, found in zip(pieces, self.whole.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.known[piece] = tuple(found.ids)
+            self.known[piece] = np.array(found.ids, "<u4").tobytes()
         groups = [words[i : i + WORDS_IN_A_CALL] for i in range(0, len(words), WORDS_IN_A_CALL)]
         for group, found in zip(groups, self.words.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids, start = found.ids, 0
-            for word, end in zip(group, (np.flatnonzero(self.ends[ids]) + 1).tolist(), strict=True):
-                self.known[word] = tuple(ids[start:end])
+            ids, start = np.array(found.ids, "<u4"), 0
+            packed = ids.tobytes()
+            for word, end in zip(group, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
+                self.known[word] = packed[start:end]
                 start = end
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, list[int]]:
-        """Token ids of all texts in a row, and each text's number of ids."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text, as unsigned 32-bit integers."""
         split = [self._split(t) for t in texts]
         self._learn(self.known.missing(chain.from_iterable(split)))
-        found = [list(map(self.known.__getitem__, units)) for units in split]
-        counts = [sum(map(len, f)) for f in found]
-        return np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.uint32, sum(counts)), counts
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<u4") for units in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
