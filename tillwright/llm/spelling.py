@@ -29,7 +29,7 @@ MISSPELLED = 97
 # Marks of a word's start and end; its grams hold them.
 START, END = "<", ">"
 SHORTEST_GRAM, LONGEST_GRAM = 2, 8
-# A longer gram is in the dictionary if so many words hold it, or more, so that the dictionary has at most so many grams.
+# A gram is in the dictionary if so many words hold it, or more, so that the dictionary has at most so many grams.
 LEAST_WORDS, MOST_GRAMS = 25, 500_000
 # Counts that a Python worker gathers before it hands them on.
 COUNTS_AT_ONCE = 300_000
@@ -68,7 +68,7 @@ def counted_words(documents: DataFrame, least_length: int = LEAST_LENGTH, least_
 
 
 def gram_dictionary(words: DataFrame) -> dict[str, int]:
-    """Longer grams that many of the ``words(word)`` hold, with their number.
+    """Grams that many of the ``words(word)`` hold, with their number.
 
     The least number follows from that of all grams, so at most ``MOST_GRAMS`` reach it.
     """
@@ -78,13 +78,13 @@ def gram_dictionary(words: DataFrame) -> dict[str, int]:
         for batch in batches:
             for word in batch.column(0).to_pylist():
                 marked = START + word + END
-                found.update({marked[p : p + n] for n in range(SHORTEST_GRAM + 1, LONGEST_GRAM + 1) for p in range(len(marked) - n + 1)})
+                found.update({marked[p : p + n] for n in range(SHORTEST_GRAM, LONGEST_GRAM + 1) for p in range(len(marked) - n + 1)})
                 if len(found) >= COUNTS_AT_ONCE:
                     yield _counted(found)
         yield _counted(found)
 
     places = words.agg(F.sum(F.length("word") + 2)).first()[0] or 0
-    least = max(LEAST_WORDS, places * (LONGEST_GRAM - SHORTEST_GRAM) // MOST_GRAMS + 1)
+    least = max(LEAST_WORDS, places * (LONGEST_GRAM - SHORTEST_GRAM + 1) // MOST_GRAMS + 1)
     grams = words.select("word").mapInArrow(counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return {r["word"]: r["n"] for r in grams.where(F.col("n") >= least).collect()}
 
@@ -94,7 +94,7 @@ def longest_gram(length: int) -> int:
 
     With half of the marked word, an edit leaves a gram on one side at least.
     """
-    return min(LONGEST_GRAM, (length + 2) // 2 + 1)
+    return min(LONGEST_GRAM, (length + 2) // 2)
 
 
 def word_grams(word: str, longest: int, known: dict[str, int]) -> list[tuple[str, int]]:
@@ -112,7 +112,7 @@ def word_grams(word: str, longest: int, known: dict[str, int]) -> list[tuple[str
 def shortest_lists(grams: list[tuple[str, int]], known: dict[str, int]) -> set[int]:
     """Places of grams, rare ones first, of which one stays the same wherever a single edit is."""
     chosen, open_edits = set(), set(range(1, len(grams)))
-    for p in sorted(range(len(grams)), key=lambda p: known.get(grams[p][0], 0 if len(grams[p][0]) > SHORTEST_GRAM else LEAST_WORDS)):
+    for p in sorted(range(len(grams)), key=lambda p: known.get(grams[p][0], 0)):
         if left := {i for i in open_edits if i < p or i >= p + grams[p][1]}:
             chosen.add(p)
             open_edits -= left
@@ -147,7 +147,8 @@ def near_words(words: DataFrame) -> DataFrame:
     probes = index.where("chosen").drop("chosen")
     others = index.select("length", "gram", F.col("place").alias("other_place"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     once = (F.length("other") > F.length("word")) | (F.col("other") > F.col("word"))
-    close = (F.abs(F.col("place") - F.col("other_place")) <= 1) & once
+    # A letter more before the gram moves it on.
+    close = (F.col("other_place") - F.col("place")).between(0, F.length("other") - F.length("word")) & once
     found = probes.join(others, ["length", "gram"]).where(close & (F.levenshtein("word", "other", 1) == 1))
     return found.select("word", "n", "other", "other_n").distinct()
 
