@@ -18,6 +18,7 @@ load that stops midway leaves an open error that the next catch-up resumes from.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import socket
 import uuid
 from collections.abc import Callable, Iterable
@@ -156,6 +157,10 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self._read("ledger", LEDGER_SCHEMA)
 
+    def _written(self, table: DataFrame) -> bool:
+        """Whether a table read by :meth:`_read` has files."""
+        return bool(table.inputFiles())
+
     # -- writing -----------------------------------------------------------
 
     def _partition_files(
@@ -163,7 +168,7 @@ class Warehouse:
     ) -> set[tuple[tuple, str]]:
         """Partition values and name of each file with rows in the partitions in ``scope``."""
         table = self._read(name, schema)
-        if not table.inputFiles():
+        if not self._written(table):
             return set()
         found = table.where(scope).select(*partitions, F.col("_metadata.file_name").alias("file")).distinct()
         return {(tuple(row[p] for p in partitions), row["file"]) for row in found.collect()}
@@ -176,17 +181,19 @@ class Warehouse:
         ``scope`` is a condition on the partition columns. A partition that
         gets no row, and so keeps its old files, is emptied.
         """
-        target = f"{self.path}/{name}"
         old = self._partition_files(name, schema, partitions, scope)
+        self._replace(name, rows.select(*StructType.fromDDL(schema).fieldNames()).hint("rebalance", *partitions), partitions)
+        left = old & self._partition_files(name, schema, partitions, scope) if old else ()
+        self._empty(name, schema, partitions, {part for part, _ in left})
+
+    def _replace(self, name: str, rows: DataFrame, partitions: tuple[str, ...]) -> None:
+        """Write ``rows`` in place of the partitions that they fall in."""
         (
-            rows.select(*StructType.fromDDL(schema).fieldNames()).hint("rebalance", *partitions)
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partitions)
-            .parquet(target)
+            .parquet(f"{self.path}/{name}")
         )
-        left = old & self._partition_files(name, schema, partitions, scope) if old else ()
-        self._empty(name, schema, partitions, {part for part, _ in left})
 
     def _empty(self, name: str, schema: str, partitions: tuple[str, ...], values: Iterable[tuple]) -> None:
         """Leave the given partitions without rows."""
@@ -239,8 +246,16 @@ class Warehouse:
         ledger.select(*ledger_ops.LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/ledger")
 
 
+# Characters that partition folders hold as a percent sign and two hexadecimal digits.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{[\]^]""")
+
+
 def _partition_text(value) -> str:
-    return value.isoformat() if isinstance(value, dt.date) else str(value)
+    """A partition value as Spark writes it in folder names."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    text = value.isoformat() if isinstance(value, dt.date) else str(value)
+    return _ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", text)
 
 
 def ledger_events(
@@ -370,7 +385,7 @@ def load_ranges(
     disjoint), so a catch-up over many retailers costs one load, not one
     per retailer. A retailer whose range lacks an item or payment file fails
     alone, before anything is written for it. After an error in the shared work
-    each retailer is loaded by itself, so only those at fault fail. Each outcome
+    each half of the retailers is loaded by itself, until only those at fault fail. Each outcome
     is logged in the ledger. ``source`` gives the raw lines of a feed, by default
     those of the line tables in ``root``.
     """
@@ -437,8 +452,9 @@ def load_ranges(
         flush(successes)
     except Exception as exc:
         if len(spans) > 1:
-            for span in spans:
-                outcomes |= load_ranges(warehouse, root, [span], stamp, logging_enabled, stop_after_staged, source)
+            half = len(spans) // 2
+            for part in (spans[:half], spans[half:]):
+                outcomes |= load_ranges(warehouse, root, part, stamp, logging_enabled, stop_after_staged, source)
             return outcomes
         errors: list = []
         for banner, start, end in spans:
