@@ -9,10 +9,10 @@ always covers the whole span of data it is given.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.sources.line_tables import FEED_PREFIXES, read_feed_lines
@@ -130,13 +130,26 @@ def require_drops(spark: SparkSession, root: str, banner: str, start: dt.date, e
         raise MissingDropError(banner, missing)
 
 
-def in_spans(spans: list[tuple[str, dt.date, dt.date]], day_column: str = "drop_day"):
-    """Rows of any ``(banner, first, last)`` span: retailer matches and text day in range."""
-    test = None
-    for banner, first, last in spans:
-        one = (F.col("banner") == banner) & (F.col(day_column) >= ymd(first)) & (F.col(day_column) <= ymd(last))
-        test = one if test is None else test | one
-    return test if test is not None else F.lit(False)
+def on_days(days: dict[str, Iterable[dt.date]], day_column: str = "day", text: bool = False) -> Column:
+    """Rows of the given days of each retailer.
+
+    ``text`` says that the day column holds ``yyyyMMdd`` text. The plan is as
+    large for many retailers as for one: their bounds reach the scan, and one
+    set of keys settles the rest (or picks partitions, if both columns are such).
+    """
+    write = ymd if text else dt.date.isoformat
+    wanted = [(banner, day) for banner, own in days.items() for day in own]
+    if not wanted:
+        return F.lit(False)
+    first, last = (pick(day for _, day in wanted) for pick in (min, max))
+    banner, day = F.col("banner"), F.col(day_column)
+    bounds = day.between(*(F.lit(ymd(d) if text else d) for d in (first, last))) & banner.isin(sorted(days))
+    return bounds & F.concat_ws("/", day.cast("string"), banner).isin([f"{write(day)}/{banner}" for banner, day in wanted])
+
+
+def in_spans(spans: list[tuple[str, dt.date, dt.date]], day_column: str = "drop_day", text: bool = True) -> Column:
+    """Rows of any ``(banner, first, last)`` span, one for each retailer."""
+    return on_days({banner: days_between(first, last) for banner, first, last in spans}, day_column, text)
 
 
 def missing_drops_by_retailer(

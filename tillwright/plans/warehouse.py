@@ -49,6 +49,7 @@ from tillwright.plans.scope import (
     in_spans,
     latest_drop_day,
     missing_drops_by_retailer,
+    on_days,
     ymd,
 )
 from tillwright.sources.decode import decode_lines
@@ -309,8 +310,10 @@ def write_ledger_events(
 LineSource = Callable[[str], DataFrame]
 
 
-def _refresh_snapshots(warehouse: Warehouse, source: LineSource, snapshots: list[tuple[str, dt.date]]) -> None:
+def refresh_snapshots(warehouse: Warehouse, source: LineSource, snapshots: list[tuple[str, dt.date]]) -> None:
     """Replace each retailer's promotions partition with the snapshot of its given drop."""
+    if not snapshots:
+        return
     spans = [(banner, day, day) for banner, day in snapshots]
     decoded = decode_lines(source("promotions").where(in_spans(spans)), "promotions")
     rows = normalize_promotions(decoded, False, warehouse.zone).select(*PROMOTION_COLUMNS)
@@ -320,24 +323,16 @@ def _refresh_snapshots(warehouse: Warehouse, source: LineSource, snapshots: list
 
 def refresh_promotions(warehouse: Warehouse, root: str, banner: str, day) -> DataFrame:
     """Replace the retailer's promotions partition with the snapshot of drop ``day``."""
-    _refresh_snapshots(warehouse, partial(read_feed_lines, warehouse.spark, root), [(banner, as_date(day))])
+    refresh_snapshots(warehouse, partial(read_feed_lines, warehouse.spark, root), [(banner, as_date(day))])
     return warehouse.promotions().where(F.col("promotion_banner_code") == banner)
 
 
-def _days_filter(days_by_banner: dict[str, list[dt.date]]):
-    test = None
-    for banner, days in days_by_banner.items():
-        one = (F.col("banner") == banner) & F.col("day").isin(days)
-        test = one if test is None else test | one
-    return test if test is not None else F.lit(False)
-
-
 def _rebuild_final(warehouse: Warehouse, root: str, days_by_banner: dict[str, list[dt.date]]) -> None:
     """Recompute the final partitions of the given retailers' days from all their staged rows."""
     days_by_banner = {b: d for b, d in days_by_banner.items() if d}
     if not days_by_banner:
         return
-    staged = warehouse.staged().where(_days_filter(days_by_banner) & (F.col("is_useful") == 1))
+    staged = warehouse.staged().where(on_days(days_by_banner) & (F.col("is_useful") == 1))
     product_map, shop_map = dimension_maps(warehouse.spark, root)
     promotions = (
         warehouse.promotions()
@@ -345,7 +340,7 @@ def _rebuild_final(warehouse: Warehouse, root: str, days_by_banner: dict[str, li
         .withColumnRenamed("promotion_banner", "banner")
     )
     rows = build_final_rows(staged.select(*STAGED_COLUMNS), product_map, shop_map, promotions, RANGE_SCOPE)
-    warehouse._overwrite_partitions("final", rows, FINAL_SCHEMA, SALES_PARTITIONS, _days_filter(days_by_banner))
+    warehouse._overwrite_partitions("final", rows, FINAL_SCHEMA, SALES_PARTITIONS, on_days(days_by_banner))
 
 
 def _final_rows_of(warehouse: Warehouse, banner: str, days: list[dt.date]) -> DataFrame:
@@ -422,10 +417,7 @@ def load_ranges(
         last_drops = [(b, e, e) for b, _, e in spans]
         products = clean_products(decode_lines(source("products").where(in_spans(last_drops)), "products"))
         new = build_staged_rows(items, payments, products, RANGE_SCOPE, lineage=True)
-        drop_test = None
-        for banner, start, end in spans:
-            one = (F.col("banner") == banner) & F.col("drop_day").between(F.lit(start), F.lit(end))
-            drop_test = one if drop_test is None else drop_test | one
+        drop_test = in_spans(spans, text=False)
         previous = warehouse._partition_files("staged", STAGED_SCHEMA, STAGED_PARTITIONS, drop_test)
         warehouse._overwrite_partitions("staged", new, STAGED_SCHEMA, STAGED_PARTITIONS, drop_test)
         per_day = warehouse.staged().where(drop_test).groupBy("banner", "day").count().collect()
@@ -443,7 +435,7 @@ def load_ranges(
         flush(infos)
         if stop_after_staged:
             raise LoadInterrupted("load stopped after the staged write")
-        _refresh_snapshots(warehouse, source, [(b, e) for b, _, e in spans])
+        refresh_snapshots(warehouse, source, [(b, e) for b, _, e in spans])
         _rebuild_final(warehouse, root, days_by_banner)
         successes: list = []
         for banner, start, end in spans:

@@ -19,6 +19,7 @@ from tillwright.operators import items as item_ops
 from tillwright.operators import payments as payment_ops
 from tillwright.operators import products as product_ops
 from tillwright.operators.enrich import STAGED_COLUMNS, build_staged_rows
+from tillwright.plans.scope import on_days
 from tillwright.plans.warehouse import shared_folder
 from tillwright.sources.decode import decode_lines
 from tillwright.streaming.landing import (
@@ -228,17 +229,12 @@ def start_daily_shop_totals(
         payments = payment_ops.clean_payments(decode_lines(land.lines("payments", drops), "payments"))
         receipts = paid_receipts(lines, payments)
         overwrite_partitions(receipts, receipts_path, RECEIPT_PARTITIONS)
-        touched = receipts.select("banner", "day").distinct().collect()
-        if not touched:
-            return
-        days_of = {}
-        for row in touched:
+        days_of: dict[str, list] = {}
+        for row in receipts.select("banner", "day").distinct().collect():
             days_of.setdefault(row["banner"], []).append(row["day"])
-        wanted = None
-        for banner, days in days_of.items():
-            test = (F.col("banner") == banner) & F.col("day").isin(days)
-            wanted = test if wanted is None else wanted | test
-        stored = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path).where(wanted)
+        if not days_of:
+            return
+        stored = spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path).where(on_days(days_of))
         overwrite_partitions(totals_from_receipts(stored), output, ("banner", "day"))
 
     return run_landing_stream(spark, sources, land, checkpoint, recompute, available_now, files_per_trigger)

@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tillwright.sources.line_tables import FEED_TABLES
+from tillwright.plans.scope import as_date, on_days
+from tillwright.sources.line_tables import FEED_PREFIXES, FEED_TABLES
 from tillwright.sources.line_tables import LINE_TABLE_SCHEMA as LINE_SCHEMA
 
 LANDING_PARTITIONS = ("feed", "banner", "drop_day", "batch_id")
+DROPS_SCHEMA = "feed string, banner string, drop_day string, named boolean, batch_id long"
 
 
 def feed_source(root: str, feed: str) -> str:
@@ -58,7 +60,11 @@ def feeds_stream(
 
 
 class Landing:
-    """Landed line rows of a stream, partitioned by feed, retailer, drop and batch."""
+    """Landed line rows of a stream, partitioned by feed, retailer, drop and batch.
+
+    A small table beside them lists the drops of each batch, so asking what has
+    landed opens no line file.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -66,17 +72,32 @@ class Landing:
 
     def land(self, batch: DataFrame, batch_id: int) -> None:
         """Write a micro-batch's rows; replaying the batch overwrites the same partitions."""
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*LANDING_PARTITIONS)
-            .parquet(self.path)
+        named = reduce(
+            lambda test, feed: test | ((F.col("feed") == feed) & F.col("file_name").startswith(FEED_PREFIXES[feed])),
+            [feed for feed, prefix in FEED_PREFIXES.items() if prefix], F.lit(False),
         )
+        drops = batch.groupBy("feed", "banner", "drop_day").agg(F.max(named).alias("named"))
+        for rows, path, partitions in (
+            (batch, self.path, LANDING_PARTITIONS), (drops.coalesce(1), f"{self.path}_drops", ("batch_id",))
+        ):
+            (
+                rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*partitions)
+                .parquet(path)
+            )
+
+    def drops(self) -> DataFrame:
+        """Drops of each batch: ``feed, banner, drop_day, named, batch_id``.
+
+        ``named`` says whether the batch had a file of the drop whose name is that of its feed.
+        """
+        return self._read(f"{self.path}_drops", StructType.fromDDL(DROPS_SCHEMA))
 
     def drop_days(self) -> DataFrame:
-        """Every landed ``(banner, drop_day)``, from the partition folders."""
-        return self._landed().select("banner", "drop_day").distinct()
+        """Every landed ``(banner, drop_day)``."""
+        return self.drops().select("banner", "drop_day").distinct()
 
     def watermarks(self, batch_id: int | None) -> DataFrame:
         """Per retailer: latest landed drop day, and the latest before batch ``batch_id``.
@@ -84,7 +105,7 @@ class Landing:
         Columns ``banner, watermark, previous``; ``previous`` is null for a
         retailer first seen in that batch (or when ``batch_id`` is None).
         """
-        landed = self._landed()
+        landed = self.drops()
         before = F.col("batch_id") < F.lit(batch_id) if batch_id is not None else F.lit(False)
         return landed.groupBy("banner").agg(
             F.max("drop_day").alias("watermark"),
@@ -101,8 +122,11 @@ class Landing:
                 StructField("batch_id", LongType()),
             ]
         )
+        return self._read(self.path, schema)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self.path)
+            return self.spark.read.schema(schema).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -111,12 +135,15 @@ class Landing:
     def lines(self, feed: str, drops: DataFrame | None = None) -> DataFrame:
         """Landed rows of ``feed`` in line-table shape, optionally only for ``drops``.
 
-        ``drops`` holds ``(banner, drop_day)`` text keys; it is small (the drops
-        one batch touched) and is broadcast.
+        ``drops`` holds ``(banner, drop_day)`` text keys, few enough to collect (the
+        drops one batch touched); only their files are read.
         """
         rows = self._landed().where(F.col("feed") == feed)
         if drops is not None:
-            rows = rows.join(F.broadcast(drops), ["banner", "drop_day"], "left_semi")
+            days: dict[str, set] = {}
+            for banner, day in drops.distinct().collect():
+                days.setdefault(banner, set()).add(as_date(day))
+            rows = rows.where(on_days(days, "drop_day", text=True))
         return rows.select(*[f.name for f in LINE_SCHEMA.fields])
 
 
