@@ -74,3 +74,40 @@ def product_barcode_conflicts(products: DataFrame) -> DataFrame:
         "banner", "drop_day", "dim_product_code", F.lit("changed").alias("kind"), "barcodes", "previous"
     )
     return multiple.unionByName(changed)
+
+
+def product_records(decoded: DataFrame) -> DataFrame:
+    """As :func:`clean_products`, with the good's trimmed name and price text."""
+    return (
+        judged_products(decoded)
+        .where("reject_reason IS NULL")
+        .selectExpr(
+            *LINEAGE,
+            f"{strip_zeros_sql(trim_sql(field_sql(1)))} AS dim_product_code",
+            f"{trim_sql(field_sql(3))} AS bar_code",
+            f"{trim_sql(field_sql(2))} AS name",
+            f"{trim_sql(field_sql(5))} AS price",
+        )
+    )
+
+
+def product_master_history(records: DataFrame) -> DataFrame:
+    """Periods in which each record (good, barcode, name, price) stood in its retailer's snapshots.
+
+    Snapshots are numbered per retailer, so a day without one ends no period.
+    Within a period, a record's snapshot number less its place in the record's own
+    order stays the same. Each window holds the snapshots of one retailer or record.
+    """
+    record = ["banner", "dim_product_code", "bar_code", "name", "price"]
+    by_day = Window.partitionBy("banner").orderBy("drop_day")
+    snapshots = records.select("banner", "drop_day").distinct().select(
+        "banner", "drop_day", F.row_number().over(by_day).alias("snapshot"), F.lead("drop_day").over(by_day).alias("next_day")
+    )
+    own = records.select(*record, "drop_day").distinct().join(snapshots, ["banner", "drop_day"])
+    period = F.col("snapshot") - F.row_number().over(Window.partitionBy(*record).orderBy("snapshot"))
+    return (
+        own.withColumn("period", period)
+        .groupBy(*record, "period")
+        .agg(F.min("drop_day").alias("valid_from"), F.date_sub(F.max_by("next_day", "snapshot"), 1).alias("valid_to"))
+        .drop("period")
+    )

@@ -86,6 +86,12 @@ def pay_type_mix(spark: SparkSession, root: str) -> DataFrame:
     return payment_ops.pay_type_mix(clean_payments(spark, root))
 
 
+def reconcile_tender_amounts(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Receipts whose tenders don't add up to their accepted sale lines."""
+    tenders = payment_ops.tender_amounts(decoded(spark, root, "payments"))
+    return payment_ops.reconcile_tender_amounts(clean_sale_items(spark, root, zone), tenders)
+
+
 def product_barcode_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Goods with several barcodes in a snapshot or a barcode set that changed."""
     return product_ops.product_barcode_conflicts(clean_products(spark, root))
