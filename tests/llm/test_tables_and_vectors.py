@@ -35,6 +35,15 @@ def test_shards_fit_and_split_only_where_needed(spark):
     assert sharding.assign_shards(sizes.where("false")).count() == 0
 
 
+def test_sharded_documents_may_have_a_column_shard(spark):
+    rows = spark.range(300).selectExpr("id AS doc_id", "repeat('x', 10) AS text", "id % 7 AS Shard")
+    path = shared_path(spark, "shards")
+    sharding.write_shards(rows, F.col("doc_id"), F.octet_length("text"), path, 200)
+    got = sharding.read_shards(spark, path, rows.schema)
+    assert got.columns == ["doc_id", "text", "Shard", "shard_"] and got.select("shard_").distinct().count() >= 15
+    assert Counter(map(tuple, got.drop("shard_").collect())) == Counter(map(tuple, rows.collect()))
+
+
 def test_written_shards_hold_every_row_once(spark):
     # Key 1 is too large for one shard; some keys are null.
     rows = spark.range(600).selectExpr("if(id < 300, 1, if(id < 320, null, id)) AS doc_id", "if(id = 599, null, repeat('x', int(id % 7))) AS text", "id AS n")

@@ -63,18 +63,22 @@ def _looked_up(rows: DataFrame, tables: list[tuple[int, DataFrame]]) -> DataFram
     return rows.select("row", "address", "bytes", F.coalesce(*[f"found_{last}" for last, _ in tables]).alias("found"))
 
 
-def _dealt(rows: DataFrame, key: Column, size: Column, max_bytes: int) -> DataFrame:
-    """Each of ``rows`` with its own shard: ``(row, bytes, found)``, ``found`` being ``(shard, shard_bytes, shard_rows)``."""
+def _dealt(rows: DataFrame, key: Column, size: Column, max_bytes: int) -> tuple[DataFrame, int]:
+    """Each of ``rows`` with its own shard, and the number of shards.
+
+    The rows are ``(row, bytes, found)``, ``found`` being ``(shard, shard_bytes, shard_rows)``.
+    """
     rows = rows.select(F.struct("*").alias("row"), _bits(key).alias("address"), F.coalesce(size.cast("long"), F.lit(0)).alias("bytes"))
     tables, done = _directory(stored(rows.select("address", "bytes"), "shard-addresses"), max_bytes, 0, KEY_BITS)
-    dealt = _looked_up(rows, tables)
+    dealt, directory = _looked_up(rows, tables), [table for _, table in tables]
     if not done:
         # Places differ from one reading of the input to the next, so these rows are written down with them.
         place = F.concat("address", _bits(F.monotonically_increasing_id())).alias("address")
         large = stored(dealt.where("found IS NULL").select("row", place, "bytes"), "shard-large-keys")
         tables, _ = _directory(large.select("address", "bytes"), max_bytes, KEY_BITS, ADDRESS_BITS)
         dealt = dealt.where("found IS NOT NULL").union(_looked_up(large, tables))
-    return dealt.drop("address")
+        directory += [table for _, table in tables]
+    return dealt.drop("address"), sum(table.select("found.shard").distinct().count() for table in directory)
 
 
 def assign_shards(sizes: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
@@ -85,24 +89,35 @@ def assign_shards(sizes: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFra
     that does. Rows with the same key, or a null one, stay together as long as
     they fit. Null sizes count as 0. There is one output row for each input row.
     """
-    return _dealt(sizes.select("key", "bytes"), F.col("key"), F.col("bytes"), max_bytes).select("row.key", "bytes", "found.*")
+    return _dealt(sizes.select("key", "bytes"), F.col("key"), F.col("bytes"), max_bytes)[0].select("row.key", "bytes", "found.*")
+
+
+def shard_column(schema: StructType) -> str:
+    """Name of the column that holds the shard: ``shard``, with underscores behind it if documents have such a column."""
+    name, taken = "shard", {f.name.lower() for f in schema}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def write_shards(documents: DataFrame, key: Column, size: Column, path: str, max_bytes: int = MAX_SHARD_BYTES) -> None:
-    """Write ``documents`` to ``path`` as Parquet, one ``shard=`` folder for each shard.
+    """Write ``documents`` to ``path`` as Parquet, one folder for each shard, named after :func:`shard_column`.
 
     Rows are dealt out as by :func:`assign_shards`, with keys and sizes from the
     columns ``key`` and ``size``; keys may repeat. A folder's name has a ``b``
-    before the hash prefix. The documents have no column ``shard`` of their own.
+    before the hash prefix.
     """
-    dealt = _dealt(documents, key, size, max_bytes).select("row.*", F.concat(F.lit("b"), "found.shard").alias("shard"))
-    dealt.repartition("shard").write.partitionBy("shard").parquet(path)
+    name = shard_column(documents.schema)
+    dealt, shards = _dealt(documents, key, size, max_bytes)
+    named = dealt.select("row.*", F.concat(F.lit("b"), "found.shard").alias(name))
+    named.repartition(max(shards, 1), name).write.partitionBy(name).parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The documents in the shards under ``path``, with the hash prefix as ``shard``; ``schema`` is that of the documents."""
-    files = spark.read.schema(StructType([*schema, StructField("shard", StringType())])).parquet(path)
-    return files.withColumn("shard", F.expr("substring(shard, 2)"))
+    """The documents in the shards under ``path``, and the hash prefix as :func:`shard_column`; ``schema`` is that of the documents."""
+    name = shard_column(schema)
+    files = spark.read.schema(StructType([*schema, StructField(name, StringType())])).parquet(path)
+    return files.withColumn(name, F.substring(name, 2, ADDRESS_BITS))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,6 +129,6 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = shared_path(spark, "shards")
     write_shards(documents, F.col("doc_id"), F.octet_length("text"), path)
     size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)).alias("bytes")
-    rows = stored(read_shards(spark, path, documents.schema).select("doc_id", size, "shard"), "shard-contents")
+    rows = stored(read_shards(spark, path, documents.schema).select("doc_id", size, F.col(shard_column(documents.schema)).alias("shard")), "shard-contents")
     totals = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
     return rows.join(totals, "shard").select("doc_id", "bytes", "shard", "shard_bytes", "shard_rows")
