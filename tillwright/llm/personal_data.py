@@ -12,6 +12,7 @@ added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -280,12 +281,21 @@ def finder(model: SpanModel) -> Callable[[str | None], tuple[list[Span], list[Sp
 
     def spans(text: str | None) -> tuple[list[Span], list[Span]]:
         fixed, added = fixed_forms(text or ""), []
-        taken = sorted((a, b) for _, a, b in fixed)
+        # Fixed spans that meet are joined, so the first that ends behind a place tells whether any overlaps it.
+        starts, ends = [], []
+        for a, b in sorted((a, b) for _, a, b in fixed):
+            if ends and a <= ends[-1]:
+                ends[-1] = max(b, ends[-1])
+            else:
+                starts.append(a)
+                ends.append(b)
         for start, end in places(text or ""):
-            if any(a <= start and end <= b for a, b in taken[:50]):
+            around = bisect_right(ends, start)
+            if around < len(ends) and starts[around] <= start and end <= ends[around]:
                 continue
             for kind, a, b in find(text[start:end]):
-                if not any(x < start + b and start + a < y for x, y in taken):
+                after = bisect_right(ends, start + a)
+                if after == len(ends) or start + b <= starts[after]:
                     added.append((kind, start + a, start + b))
         return fixed, added
 
