@@ -126,6 +126,23 @@ def test_all_close_vectors_are_linked(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(vectors(spark, [])).count() == 0
 
 
+def test_links_count_for_both_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 40)
+    rng = np.random.default_rng(4)
+    first = embeddings.unit_rows(rng.standard_normal((3000, 16)))
+    aside = rng.standard_normal(first.shape)
+    aside = embeddings.unit_rows(aside - (aside * first).sum(1, keepdims=True) * first)
+    cosine = embeddings.MIN_COSINE + 1e-4
+    pairs = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
+    got = {r["vec_id"]: r for r in embeddings.near_duplicate_vectors(vectors(spark, enumerate(pairs))).collect()}
+    units = embeddings.unit_rows(pairs.astype(np.float32).astype(np.float64))
+    alone = (units @ units.T >= embeddings.MIN_COSINE).sum(axis=1) == 2
+    both = [n for n in range(3000) if alone[n] and alone[n + 3000]]
+    links = [(got[n]["n_links"], got[n + 3000]["n_links"]) for n in both]
+    assert len(both) > 2000 and set(links) <= {(0, 0), (1, 1)} and links.count((1, 1)) >= 0.99 * len(both)
+    assert all(got[n + 3000]["component_id"] == (n if linked else n + 3000) for n, (linked, _) in zip(both, links, strict=True))
+
+
 def test_top_products_are_exact(spark, monkeypatch):
     monkeypatch.setattr(top_products, "BUCKET_VECTORS", 60)
     rng = np.random.default_rng(3)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tillwright.llm.components import connected_components, merge_labels
 from tillwright.llm.storage import stored
 
 MIN_COSINE = 0.95
-# Share of partners at exactly MIN_COSINE that a vector's own visits must meet; closer ones are met more often.
+# Share of pairs at exactly MIN_COSINE of which one vector must visit the other's cell; closer ones meet more often.
 TARGET_RECALL = 0.999
 # Vectors that the codebooks are fitted on, and of these the ones used to find how far visits must go.
 SAMPLE_VECTORS = 20_000
@@ -69,17 +70,19 @@ def reach(units: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float
     """How much farther than the nearest cell a visit must go.
 
     For each vector ten partners at exactly ``cosine`` are made in random
-    directions; the given share of partners lies in cells within the result.
+    directions. In the given share of these pairs, at least one of the two
+    finds the other's cell within the result.
     """
     units = np.tile(units, (10, 1))
     noise = np.random.default_rng(0).standard_normal(units.shape)
     noise = unit_rows(noise - (noise * units).sum(1, keepdims=True) * units + 1e-300)
     partners = cosine * units + np.sqrt(1 - cosine**2) * noise
-    half, excess = units.shape[1] // 2, np.zeros(len(units))
+    half, each, excess = units.shape[1] // 2, np.arange(len(units)), np.zeros((2, len(units)))
     for part, book in zip((np.s_[:half], np.s_[half:]), books, strict=True):
-        own, cell = distances(units[:, part], book), distances(partners[:, part], book).argmin(axis=1)
-        excess += own[np.arange(len(own)), cell] - own.min(axis=1)
-    return float(np.quantile(excess, recall, method="higher"))
+        own, other = distances(units[:, part], book), distances(partners[:, part], book)
+        excess[0] += own[each, other.argmin(axis=1)] - own.min(axis=1)
+        excess[1] += other[each, own.argmin(axis=1)] - other.min(axis=1)
+    return float(np.quantile(excess.min(axis=0), recall, method="higher"))
 
 
 def nearest_cells(first: np.ndarray, second: np.ndarray, farther: float) -> list[int]:
@@ -126,11 +129,23 @@ def _indexed(vectors: DataFrame, rows: int, dim: int, cosine: float, recall: flo
     return vectors.mapInArrow(placed, "rep long, copies long, embedding array<float>, cell long, visits array<long>")
 
 
+def _contains(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+    """Whether each list (row) holds each of the sorted, distinct ``values`` (column)."""
+    lists, found = lists.combine_chunks(), np.zeros((len(lists), len(values)), bool)
+    flat, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    if len(values):
+        at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+        held = values[at] == flat
+        found[rows[held], at[held]] = True
+    return found
+
+
 def close_pairs(vectors: DataFrame, cosine: float = MIN_COSINE, recall: float = TARGET_RECALL) -> DataFrame:
     """Links among ``vectors(rep, copies, embedding)`` of one dimension: ``(a, b, links)``.
 
     For each vector ``a``, ``links`` adds up to the ``copies`` of all other
     vectors found within ``cosine``; the edges ``(a, b)`` connect what is linked.
+    A pair counts for both vectors, whichever of them visits the other's cell.
     """
     dim = vectors.select(F.max(F.size("embedding"))).first()[0]
     index = stored(_indexed(vectors, vectors.count(), dim, cosine, recall), "multi-index")
@@ -141,10 +156,11 @@ def close_pairs(vectors: DataFrame, cosine: float = MIN_COSINE, recall: float =
     cells = stored(held.join(visited, "cell"), "cells")
     own = "int(pmod(xxhash64(rep), {}))".format
     members = index.join(cells, "cell").select(
-        "cell", F.expr(own("held")).alias("piece"), F.explode(F.expr("sequence(0, visited - 1)")).alias("by"), "rep", "copies", "embedding", F.lit(True).alias("member")
+        "cell", F.expr(own("held")).alias("piece"), F.explode(F.expr("sequence(0, visited - 1)")).alias("by"), "rep", "copies", "embedding", "visits", F.lit(True).alias("member")
     )
-    visitors = index.select("rep", "copies", "embedding", F.explode("visits").alias("cell")).join(cells, "cell").select(
-        "cell", F.explode(F.expr("sequence(0, held - 1)")).alias("piece"), F.expr(own("visited")).alias("by"), "rep", "copies", "embedding", F.lit(False).alias("member")
+    # A visitor brings its own cell in place of its visits.
+    visitors = index.select("rep", "copies", "embedding", F.array("cell").alias("home"), F.explode("visits").alias("cell")).join(cells, "cell").select(
+        "cell", F.explode(F.expr("sequence(0, held - 1)")).alias("piece"), F.expr(own("visited")).alias("by"), "rep", "copies", "embedding", "home", F.lit(False).alias("member")
     )
 
     def compared(table: pa.Table) -> pa.Table:
@@ -152,11 +168,15 @@ def close_pairs(vectors: DataFrame, cosine: float = MIN_COSINE, recall: float =
         units, rep, copies = unit_rows(matrix(table.column("embedding"))), table.column("rep").to_numpy(), table.column("copies").to_numpy()
         ours, theirs = np.flatnonzero(~member), np.flatnonzero(member)
         labels, links = np.arange(len(rep)), np.zeros(len(rep), np.int64)
+        homes, home = np.unique(table.column("visits").filter(pc.invert(table.column("member"))).combine_chunks().flatten(), return_inverse=True)
+        returns = _contains(table.column("visits").filter(table.column("member")), homes)
         for start in range(0, len(ours), 512):
             mine = ours[start : start + 512]
             near = units[mine] @ units[theirs].T >= cosine
             near &= rep[mine][:, None] != rep[theirs][None]
             links[mine] = near @ copies[theirs]
+            # Members that visit the visitor's cell find the pair there.
+            links[theirs] += copies[mine] @ (near & ~returns[:, home[start : start + 512]].T)
             i, j = np.nonzero(near)
             labels = merge_labels(labels, mine[i], theirs[j])
         kept = (links > 0) | (labels != np.arange(len(rep)))
