@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions import local_text_to_epoch_millis
 from tillwright.functions.times import DEFAULT_ZONE
+from tillwright.operators.enrich import promotion_flag
 
 SNAPSHOT_GROUP = ["banner", "drop_day", "promotion_good_id", "promotion_shop_id"]
 
@@ -81,6 +82,29 @@ def promotion_overlap_report(promotions: DataFrame) -> DataFrame:
     )
 
 
+def count_promotions_in_force(promotions: DataFrame) -> DataFrame:
+    """How many promotions apply to a good in a shop, over disjoint spans of time.
+
+    Returns ``(banner, drop_day, promotion_good_id, promotion_shop_id,
+    span_start, span_end, promotions, typed)``, both ends inclusive; ``typed``
+    counts those whose type is not blank. Spans without a promotion are left out.
+    """
+    edges = (
+        promotions.where("promotion_start <= promotion_end")
+        .withColumn("typed", promotion_flag())
+        .selectExpr(*SNAPSHOT_GROUP, "stack(2, promotion_start, 1, typed, promotion_end + 1, -1, -typed) AS (span_start, one, typed)")
+        .groupBy(*SNAPSHOT_GROUP, "span_start").agg(F.sum("one").alias("one"), F.sum("typed").alias("typed"))
+    )
+    in_order = Window.partitionBy(*SNAPSHOT_GROUP).orderBy("span_start")
+    return edges.select(
+        *SNAPSHOT_GROUP,
+        "span_start",
+        (F.lead("span_start").over(in_order) - 1).alias("span_end"),
+        F.sum("one").over(in_order).alias("promotions"),
+        F.sum("typed").over(in_order).alias("typed"),
+    ).where("promotions > 0")
+
+
 def latest_snapshot_days(snapshot_days: DataFrame, on_or_before) -> DataFrame:
     """Each retailer's latest snapshot day not after ``on_or_before`` (a date Column)."""
     return (

@@ -16,13 +16,16 @@ rows and ``promoted`` whether any of its final rows carries a promotion.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import SUM_MONEY_TYPE, SUM_QUANTITY_TYPE
 from tillwright.functions.times import DEFAULT_ZONE
-from tillwright.operators.promotion_analysis import merge_promotion_windows
-from tillwright.plans.sales import all_promotions, daily_final_sales, daily_inputs, daily_staged_sales
+from tillwright.operators.promotion_analysis import count_promotions_in_force, merge_promotion_windows
+from tillwright.plans.sales import all_promotions, daily_final_sales, daily_inputs, daily_staged_sales, dimension_maps
 from tillwright.sources.line_tables import read_table
 
 LINE_KEY = ["banner", "drop_day", "file_name", "line_no"]
@@ -239,27 +242,73 @@ def canonical_shop_daily_sales(spark: SparkSession, root: str, zone: str = DEFAU
     )
 
 
-def tender_overcount_audit(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Paid amount over-counted by repeated staged and final rows, per retailer and day.
+def line_repetitions(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Every accepted sale line once, with the number of staged and final rows it has.
 
-    A paid line appears ``staged_rows`` times among the paid staged rows, so
-    the staged amount is the sum of ``amount * staged_rows`` over the lines;
-    the final amount is summed over the final rows themselves.
+    Each join partner is counted per key before it meets the lines, so no join
+    repeats a line: ``(banner, day, amount, paid, staged_rows, barcoded_rows,
+    final_rows, product_rows, shop_rows, promoted_rows)``. The last three count
+    the final rows that found a product code, a shop code and a promotion.
     """
-    lines = (
-        paid_lines_once(spark, root, zone)
+    items, payments, products = daily_inputs(spark, root, zone)
+    product_map, shop_map = dimension_maps(spark, root)
+    rows = F.count(F.lit(1))
+    drop = ["banner", "drop_day"]
+    tenders = payments.groupBy(*drop, F.col("flow_no_m").alias("flow_no")).agg(rows.alias("tenders"))
+    barcodes = products.groupBy(*drop, F.col("dim_product_code").alias("good_code")).agg(
+        rows.alias("barcodes"), F.count("bar_code").alias("known_barcodes")
+    )
+    codes = product_map.groupBy(F.col("banner_code").alias("banner"), F.col("gid").alias("good_code")).agg(
+        rows.alias("products"), F.count("product_code").alias("known_products")
+    )
+    shops = shop_map.groupBy(F.col("banner_id").alias("banner"), F.col("banner_shop_code").alias("retailer_shop_code")).agg(
+        rows.alias("shops"), F.count("shop_code").alias("known_shops")
+    )
+    promotions = count_promotions_in_force(all_promotions(spark, root, False, zone)).withColumnsRenamed(
+        {"promotion_good_id": "good_code", "promotion_shop_id": "retailer_shop_code"}
+    )
+    lines, spans = items.alias("l"), promotions.alias("p")
+    same = [F.col(f"l.{c}") == F.col(f"p.{c}") for c in (*drop, "good_code", "retailer_shop_code")]
+    in_force = F.col("trade_date_timestamp").between(F.col("span_start"), F.col("span_end"))
+    counted = (
+        lines.join(spans, reduce(and_, same, in_force), "left").select("l.*", "promotions", "typed")
+        .join(tenders, [*drop, "flow_no"], "left")
+        .join(barcodes, [*drop, "good_code"], "left")
+        .join(codes, ["banner", "good_code"], "left")
+        .join(shops, ["banner", "retailer_shop_code"], "left")
+    )
+    # A left join keeps a line without partners as one row.
+    times = lambda *counts: " * ".join(f"coalesce({c}, {0 if c.startswith(('known', 'typed')) else 1})" for c in counts)
+    final = lambda *counts: f"if(tenders IS NULL, 0, {times('tenders', 'barcodes', *counts)})"
+    return counted.selectExpr(
+        "banner",
+        "day",
+        "amount",
+        "tenders IS NOT NULL AS paid",
+        f"{times('tenders', 'barcodes')} AS staged_rows",
+        f"{times('tenders', 'known_barcodes')} AS barcoded_rows",
+        f"{final('products', 'shops', 'promotions')} AS final_rows",
+        f"{final('known_products', 'shops', 'promotions')} AS product_rows",
+        f"{final('products', 'known_shops', 'promotions')} AS shop_rows",
+        f"{final('products', 'shops', 'typed')} AS promoted_rows",
+    )
+
+
+def tender_overcount_audit(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Paid amount over-counted by repeated staged and final rows, per retailer and day."""
+    amount_of = lambda rows: F.sum(F.col("amount") * F.col(rows)).cast(SUM_MONEY_TYPE)
+    return (
+        line_repetitions(spark, root, zone)
+        .where("paid")
         .groupBy("banner", "day")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             _sum_amt().alias("line_amount"),
-            F.sum(F.col("amount") * F.col("staged_rows")).cast(SUM_MONEY_TYPE).alias("staged_amount"),
+            amount_of("staged_rows").alias("staged_amount"),
+            amount_of("final_rows").alias("final_amount"),
             F.count(F.when(F.col("staged_rows") > 1, 1)).alias("repeated_lines"),
         )
     )
-    final = daily_final_sales(spark, root, zone).groupBy("banner", "day").agg(_sum_amt().alias("final_amount"))
-    return lines.join(final, ["banner", "day"], "left").select(
-        "banner", "day", "lines", "line_amount", "staged_amount", "final_amount", "repeated_lines"
-    )
 
 
 def _unmapped(final: DataFrame, code: str, mapped: str) -> DataFrame:
@@ -287,34 +336,16 @@ def unmapped_shops_report(spark: SparkSession, root: str, zone: str = DEFAULT_ZO
 
 def join_coverage_report(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """How many staged and final rows found each join partner, per retailer and day."""
-    staged = (
-        daily_staged_sales(spark, root, zone)
-        .groupBy("banner", "day")
-        .agg(
-            F.count(F.lit(1)).alias("staged_rows"),
-            F.count(F.when(F.col("is_useful") == 1, 1)).alias("paid_rows"),
-            F.count(F.when(F.col("bar_code").isNotNull(), 1)).alias("barcoded_rows"),
-        )
-    )
-    final = (
-        daily_final_sales(spark, root, zone)
+    counts = ("barcoded_rows", "final_rows", "product_rows", "shop_rows", "promoted_rows")
+    return (
+        line_repetitions(spark, root, zone)
         .groupBy("banner", "day")
         .agg(
-            F.count(F.lit(1)).alias("final_rows"),
-            F.count(F.when(F.col("product_code").isNotNull(), 1)).alias("product_rows"),
-            F.count(F.when(F.col("shop_code").isNotNull(), 1)).alias("shop_rows"),
-            F.count(F.when(F.col("promotion") == 1, 1)).alias("promoted_rows"),
+            F.sum("staged_rows").alias("staged_rows"),
+            F.sum(F.when(F.col("paid"), F.col("staged_rows")).otherwise(0)).alias("paid_rows"),
+            *[F.sum(c).alias(c) for c in counts],
         )
     )
-    zero = F.lit(0).cast("bigint")
-    return staged.join(final, ["banner", "day"], "left").select(
-        "banner",
-        "day",
-        "staged_rows",
-        "paid_rows",
-        "barcoded_rows",
-        *[F.coalesce(c, zero).alias(c) for c in ("final_rows", "product_rows", "shop_rows", "promoted_rows")],
-    )
 
 
 def reconcile_staged_final(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
