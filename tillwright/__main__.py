@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tillwright.plans import analytics, feeds, ledger_jobs, lines, promotion_jobs, sales
+from tillwright.plans import analytics, feeds, ledger_jobs, lines, promotion_jobs, sales, shops, withdrawals
 from tillwright.plans import warehouse as wh
 from tillwright.session import configure
 
@@ -69,6 +69,8 @@ REPORTS = {
     "forecast_good_demand": analytics.forecast_good_demand,
     "detect_anomalous_receipts": analytics.detect_anomalous_receipts,
     "ledger_run_history": ledger_jobs.ledger_run_history,
+    "gross_margin_by_shop_day": shops.gross_margin_by_shop_day,
+    "out_of_stock_suspects": shops.out_of_stock_suspects,
 }
 
 
@@ -100,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--banner", required=True)
     p.add_argument("--start", required=True)
     p.add_argument("--end", required=True)
+    p = sub.add_parser("withdraw", help="take one retailer's drops of a date range back out of all sales tables")
+    common(p)
+    p.add_argument("--banner", required=True)
+    p.add_argument("--start", required=True)
+    p.add_argument("--end", required=True)
     p = sub.add_parser("refresh-promotions", help="set a retailer's promotions to a drop's snapshot")
     common(p)
     p.add_argument("--banner", required=True)
@@ -142,6 +149,8 @@ def main(argv: list[str] | None = None) -> int:
         wh.catch_up_until_current(warehouse, args.tables, args.as_of).show(truncate=False)
     elif args.command == "backfill":
         wh.backfill_final_sales(warehouse, args.tables, args.banner, args.start, args.end)
+    elif args.command == "withdraw":
+        withdrawals.withdraw_drops(warehouse, args.tables, args.banner, args.start, args.end)
     elif args.command == "refresh-promotions":
         wh.refresh_promotions(warehouse, args.tables, args.banner, args.day)
     return 0

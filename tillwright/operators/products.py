@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions import arity_sql, field_sql, split_sql, strip_zeros_sql, trim_sql, with_computed
+from tillwright.functions import (
+    arity_sql,
+    field_sql,
+    split_sql,
+    strip_zeros_sql,
+    trim_sql,
+    unsigned_decimal_sql,
+    with_computed,
+)
 from tillwright.sources.decode import LINEAGE
 
 PRODUCT_ARITY = 78
@@ -111,3 +119,25 @@ def product_master_history(records: DataFrame) -> DataFrame:
         .agg(F.min("drop_day").alias("valid_from"), F.date_sub(F.max_by("next_day", "snapshot"), 1).alias("valid_to"))
         .drop("period")
     )
+
+
+def unit_costs(decoded: DataFrame) -> DataFrame:
+    """Each good's unit cost in each snapshot: ``(banner, drop_day, good_code, unit_cost)``.
+
+    The highest of several costs counts. Costs that are not plain numbers, or have
+    more than twelve digits before the point, don't; six places after it are kept.
+    """
+    cost = trim_sql(field_sql(6))
+    return (
+        judged_products(decoded)
+        .where("reject_reason IS NULL")
+        .selectExpr(
+            "banner",
+            "drop_day",
+            f"{strip_zeros_sql(trim_sql(field_sql(1)))} AS good_code",
+            f"CASE WHEN {unsigned_decimal_sql(cost)} THEN try_cast({cost} AS decimal(18,6)) END AS unit_cost",
+        )
+        .groupBy("banner", "drop_day", "good_code")
+        .agg(F.max("unit_cost").alias("unit_cost"))
+        .where("unit_cost IS NOT NULL")
+    )
