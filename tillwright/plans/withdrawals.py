@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tillwright.operators import ledger as ledger_ops
 from tillwright.operators.enrich import build_final_rows, build_staged_rows
+from tillwright.operators.items import clean_sale_items
+from tillwright.operators.payments import clean_payments
+from tillwright.operators.products import clean_products
 from tillwright.operators.promotions import normalize_promotions
 from tillwright.plans.feeds import decoded
-from tillwright.plans.sales import DAILY_SCOPE, daily_inputs, dimension_maps
+from tillwright.plans.sales import DAILY_SCOPE, dimension_maps
 from tillwright.plans.scope import as_date, days_between, default_scope, missing_drop_days, on_days, ymd
 from tillwright.plans.warehouse import (
     FINAL_SCHEMA,
@@ -35,12 +38,14 @@ from tillwright.plans.warehouse import (
 
 def _rebuild_days(warehouse: Warehouse, root: str, banner: str, days: list[dt.date], staged: DataFrame) -> None:
     """Replace the retailer's final rows of ``days`` by those of ``staged``, each day with its latest drop's promotions."""
-    scope = on_days({banner: days})
+    spark, scope = warehouse.spark, on_days({banner: days})
     rows = staged.where(scope)
-    latest = rows.groupBy("day").agg(F.max("drop_day").alias("drop_day"))
-    paid = rows.where("is_useful = 1").drop("drop_day").join(latest, "day")
-    promotions = normalize_promotions(decoded(warehouse.spark, root, "promotions", banner), False, warehouse.zone)
-    final = build_final_rows(paid, *dimension_maps(warehouse.spark, root, banner), promotions, DAILY_SCOPE)
+    latest = [tuple(row) for row in rows.groupBy("day").agg(F.max("drop_day")).collect()]  # A row for each trade day.
+    drops = sorted({drop for _, drop in latest})
+    lines = decoded(spark, root, "promotions", banner, *(drops[i] for i in (0, -1) if drops)).where(on_days({banner: drops}, "drop_day"))
+    paid = rows.where("is_useful = 1").drop("drop_day").join(spark.createDataFrame(latest, "day date, drop_day date"), "day")
+    promotions = normalize_promotions(lines, False, warehouse.zone)
+    final = build_final_rows(paid, *dimension_maps(spark, root, banner), promotions, DAILY_SCOPE)
     warehouse._overwrite_partitions("final", final, FINAL_SCHEMA, SALES_PARTITIONS, scope)
 
 
@@ -55,10 +60,10 @@ def load_history(warehouse: Warehouse, root: str, banner: str, start, end, stamp
     drops = [day for day in days_between(start, end) if day not in missing]
     if not drops:
         return []
-    of_drops = on_days({banner: drops}, "drop_day")
-    items, payments, products = (feed.where(of_drops) for feed in daily_inputs(spark, root, warehouse.zone))
+    lines = lambda feed: decoded(spark, root, feed, banner, start, end).where(on_days({banner: drops}, "drop_day"))
+    items, payments = clean_sale_items(lines("items"), warehouse.zone), clean_payments(lines("payments"))
+    staged = build_staged_rows(items, payments, clean_products(lines("products")), DAILY_SCOPE, lineage=True)
     mine = F.col("banner") == banner
-    staged = build_staged_rows(items, payments, products, DAILY_SCOPE, lineage=True)
     warehouse._overwrite_partitions("staged", staged, STAGED_SCHEMA, STAGED_PARTITIONS, mine)
     refresh_promotions(warehouse, root, banner, drops[-1])
     held = {part for name in ("staged", "final") for part in _days(warehouse, name, mine)}
