@@ -324,6 +324,21 @@ def test_word_encoder_equals_the_library(monkeypatch):
         assert [own.tolist() for own in encoder.encode(texts)] == [expert.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_plain_texts_are_looked_up_once_for_many_texts():
+    expert, spec = tokenizer(word_encoder.TOKENIZER_FILE)
+    encoder, rng, looked_up = word_encoder.WordEncoder(spec), random.Random(8), []
+
+    class Counted(word_encoder.Recent):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoder.known = Counted(1000)
+    texts = ["".join(rng.choices("'''sdmtrevl  \n\r\tAÉß÷²½µ7.,!", k=rng.randint(0, 60))) for _ in range(3000)] + ["the cat's hat " * 50] * 20
+    assert [own.tolist() for own in encoder.encode(texts)] == [expert.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(looked_up) == len(set(looked_up))
+
+
 def test_identified_documents_keep_columns_of_any_name(spark):
     texts = [("the cat sat on the mat and looked at the bird", "en"), ("le chat dort sur le tapis avec une souris", "fr"), (None, None)]
     rows = spark.createDataFrame([(i, t, lang, i, i) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, found int, __found int")

@@ -43,15 +43,19 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not n:
         return np.empty(0, np.uint64), np.empty(0, np.int64), exceptions
     # For each place, the first selector (so the most ids) that fits what follows in its block.
-    left = np.minimum(n, (np.arange(n) // BLOCK_IDS + 1) * BLOCK_IDS) - np.arange(n)
-    choice = np.full(n, 15, np.uint8)
+    left = (np.minimum(n, (np.arange(n) // BLOCK_IDS + 1) * BLOCK_IDS) - np.arange(n)).astype(np.int16)
+    widest = np.zeros(n, np.uint8)
+    for narrower, width in zip(WIDTHS[1:], WIDTHS[2:]):
+        np.copyto(widest, width, where=values >> np.uint64(narrower) != 0, casting="unsafe")
+    choice, reach = np.full(n, 15, np.uint8), 1
     for selector in range(14, -1, -1):
         count, width = int(COUNTS[selector]), int(WIDTHS[selector])
         if n < count:
-            continue
-        misfits = np.r_[0, np.cumsum(values >> np.uint64(width) != 0)]
-        fits = (misfits[count:] == misfits[:-count]) & (left[: n - count + 1] >= count)
-        choice[: len(fits)][fits] = selector
+            break
+        # The widest id among the next `count`, from two overlapping runs of the last length.
+        widest = np.maximum(widest[: n - count + 1], widest[count - reach :])
+        reach = count
+        np.copyto(choice[: len(widest)], selector, where=(widest <= width) & (left[: len(widest)] >= count))
     # All blocks step through their ids side by side.
     at, ends, starts = np.arange(0, n, BLOCK_IDS), np.r_[np.arange(BLOCK_IDS, n, BLOCK_IDS), n], []
     while len(at):

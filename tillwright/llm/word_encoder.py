@@ -1,8 +1,8 @@
 """Token ids of texts by way of their words.
 
 The tokenizer in use lower-cases a text, splits it into words and encodes each
-word by itself. So a Python worker splits the texts, remembers the ids of the
-words it has seen lately, and has the tokenizers library encode new ones only.
+word by itself. So a Python worker splits many texts at once, remembers the ids
+of the words it has seen lately, and has the tokenizers library encode new ones only.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillwright.llm.recent import Recent
@@ -26,6 +27,32 @@ WORDS_IN_A_CALL = 200
 _PLAIN = re.compile(r"[\t\n\r -~¡-ÿ]*")
 _WORDS = re.compile(r"[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼-¾]|[^\sa-z0-9ª²³µ¹º¼-¾ß-öø-ÿ]+")
 
+# The same split for arrays of characters: space, letters, digits (each a word by itself) and other signs.
+SPACE, LETTER, DIGIT, SIGN = range(4)
+_KINDS = np.array([SPACE if c.isspace() else LETTER if c.isalpha() else DIGIT if c.isnumeric() else SIGN for c in map(chr, range(256))], np.uint8)
+
+
+def _plain_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words of plain texts, the places among them of all words in order, and the number of words before each text and in all."""
+    data = np.frombuffer("\n".join([*texts, "\n\n"]).lower().encode("latin-1"), np.uint8)
+    kinds = _KINDS[data]
+    starts = np.r_[True, kinds[1:] != kinds[:-1]] & (kinds != SPACE) | (kinds == DIGIT)
+    # An apostrophe after a letter, digit or space takes the letters of a contraction with it.
+    marks = np.flatnonzero(starts & (data == ord("'")))
+    first, second = data[marks + 1], data[marks + 2]
+    pairs = [(first == ord(a)) & (second == ord(b)) for a, b in ("re", "ve", "ll")]
+    length = np.isin(first, np.frombuffer(b"stmd", np.uint8)) + 2 * np.logical_or.reduce(pairs)
+    marks, length = marks[length > 0], length[length > 0]
+    starts[marks + 1] = False
+    after = marks + 1 + length
+    starts[after] = kinds[after] != SPACE
+
+    begins, inside = np.flatnonzero(starts), kinds != SPACE
+    offsets = np.r_[np.cumsum(inside, dtype=np.int32)[begins] - 1, np.count_nonzero(inside)].astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
+    distinct = [w.decode("latin-1") for w in words.dictionary.to_numpy(zero_copy_only=False)]
+    return distinct, words.indices.to_numpy(), np.searchsorted(begins, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+
 
 def tokenizer_spec(folder: str | None = None) -> str:
     """The JSON of the word tokenizer in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
@@ -61,8 +88,6 @@ class WordEncoder:
 
     def _split(self, text: str) -> list[str]:
         """Lower-case words, and whole pieces between spaces where only the library can tell the words."""
-        if self._plain(text):
-            return _WORDS.findall(text.lower())
         pieces = text.replace("\n", " ").split(" ")
         return list(chain.from_iterable(_WORDS.findall(p.lower()) if self._plain(p) else [p] for p in pieces))
 
@@ -80,11 +105,24 @@ class WordEncoder:
                 self.known[word] = packed[start:end]
                 start = end
 
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        words, places, borders = _plain_words(texts)
+        self._learn(self.known.missing(words))
+        found = [self.known[w] for w in words]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        # The ids of all words, one after the other.
+        counts, firsts = sizes[places], (np.cumsum(sizes) - sizes)[places]
+        ends = np.r_[0, np.cumsum(counts)]
+        every = ids[np.repeat(firsts - ends[:-1], counts) + np.arange(ends[-1])]
+        return [every[a:b] for a, b in pairwise(ends[borders].tolist())]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as unsigned 32-bit integers."""
-        split = [self._split(t) for t in texts]
-        self._learn(self.known.missing(chain.from_iterable(split)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<u4") for units in split]
+        plain = [self._plain(t) for t in texts]
+        found = iter(self._encode_plain([t for t, simple in zip(texts, plain, strict=True) if simple]))
+        split = [None if simple else self._split(t) for t, simple in zip(texts, plain, strict=True)]
+        self._learn(self.known.missing(chain.from_iterable(filter(None, split))))
+        return [next(found) if units is None else np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<u4") for units in split]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
