@@ -9,7 +9,7 @@ import tempfile
 import pytest
 
 from tillwright.plans import feeds
-from tillwright.sources.drop_folders import read_drop_folder_lines, write_line_tables
+from tillwright.sources.drop_folders import folder_source, read_drop_folder_lines, write_line_tables
 
 
 def write_drop(root: str, banner: str, day: str, name: str, lines: list[bytes]) -> None:
@@ -102,3 +102,17 @@ def test_round_trip_of_real_line_tables(spark, small_root):
         for r in read_drop_folder_lines(spark, root).collect()
     }
     assert back == original
+
+
+def test_a_feed_reads_its_own_files_and_numbers_lines_without_moving_them(spark, drops):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        items = folder_source(spark, drops, "B1", [dt.date(2018, 5, 16), dt.date(2018, 5, 17)])("items")
+        assert len(items.inputFiles()) == 2
+        assert sorted((r["drop_day"], r["file_name"], r["line_no"]) for r in items.collect()) == [
+            *[("20180516", "实物流水 20180516.txt", n) for n in (1, 2, 3, 4)], ("20180517", "实物流水_20180517.txt", 1)
+        ]
+        assert "SortMergeJoin" not in items._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

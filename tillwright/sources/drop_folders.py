@@ -12,7 +12,8 @@ every job reads (``banner, drop_day, file_name, line_no, line``):
   are read in several splits, so positions are built without sorting a file
   in one task: each split's line count is aggregated (one row per split),
   running totals over a file's splits give each split's first line number,
-  and a line adds its position inside its split.
+  and a line adds its position inside its split. The few rows of splits go to
+  the lines, which stay where they are read.
 
 :func:`write_line_tables` stores the lines of every feed as the four line
 tables, routing files by name like the loads do.
@@ -58,8 +59,12 @@ def folder_source(spark: SparkSession, root: str, banner: str, days: list[dt.dat
     paths = f"{root.rstrip('/')}/{banner}/{{{','.join(d.strftime('%Y%m%d') for d in days)}}}/*"
 
     def lines(feed: str) -> DataFrame:
+        # Files of other feeds are left out by name, before they are read.
+        prefix = FEED_PREFIXES[feed]
         try:
-            return _file_lines(spark.read.text(paths)).where(feed_of_file(F.col("file_name")) == feed)
+            if prefix is not None:
+                return _file_lines(spark.read.text(paths, pathGlobFilter=f"{prefix}*"))
+            return _file_lines(spark.read.text(paths).where(feed_of_file(_unescaped("_metadata.file_name")) == feed))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -68,6 +73,11 @@ def folder_source(spark: SparkSession, root: str, banner: str, days: list[dt.dat
     return lines
 
 
+def _unescaped(name: str) -> F.Column:
+    """A file name without the URL escaping of the file source."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+
+
 def _file_lines(text: DataFrame) -> DataFrame:
     """Line-table rows of files read as text."""
     raw = (
@@ -80,19 +90,20 @@ def _file_lines(text: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    splits = raw.groupBy("file_path", "block_start").agg(
+    splits = raw.groupBy("file_path", "escaped_name", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "file_path", "block_start", "first_id", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
-    )
-    return raw.join(offsets, ["file_path", "block_start"]).select(
+        "file_path",
+        "block_start",
         F.regexp_extract("file_path", _FOLDER_PATTERN, 1).alias("banner"),
         F.regexp_extract("file_path", _FOLDER_PATTERN, 2).alias("drop_day"),
-        F.url_decode(F.replace(F.col("escaped_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),
-        "line",
+        _unescaped("escaped_name").alias("file_name"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id") + 1).alias("shift"),
+    )
+    return raw.join(F.broadcast(offsets), ["file_path", "block_start"]).select(
+        "banner", "drop_day", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
 
 
