@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import brute_force as bf
 
-from tillwright.plans import late_payments
+from tillwright.plans import late_payments, sales
 from tillwright.plans import warehouse as W
 
 
@@ -49,3 +49,12 @@ def test_settled_sales(spark, table_root):
     before = rows(warehouse.staged()), rows(warehouse.final())
     assert late_payments.settle_late_payments(warehouse, table_root).count() == 0
     assert (rows(warehouse.staged()), rows(warehouse.final())) == before
+
+
+def test_history_joins_lines_to_tenders_once(spark, small_root, monkeypatch):
+    joins, build = [], sales.build_staged_rows
+    monkeypatch.setattr(sales, "build_staged_rows", lambda *args, **options: joins.append(1) or build(*args, **options))
+    warehouse = W.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir=W.shared_folder(spark)))
+    late_payments.daily_history(warehouse, small_root)
+    assert len(joins) == 1
+    assert rows(warehouse.final()) == rows(sales.daily_final_sales(spark, small_root), warehouse.final().columns)

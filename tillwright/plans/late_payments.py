@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.times import DEFAULT_ZONE
 from tillwright.operators.enrich import ITEM_LINEAGE, STAGED_COLUMNS, build_final_rows
 from tillwright.plans.feeds import clean_payments, clean_sale_items
-from tillwright.plans.sales import DAILY_SCOPE, all_promotions, daily_final_sales, daily_staged_sales, dimension_maps
+from tillwright.plans.sales import DAILY_SCOPE, all_promotions, daily_staged_sales, dimension_maps, enrich_paid_rows
 from tillwright.plans.scope import on_days
 from tillwright.plans.warehouse import (
     FINAL_SCHEMA,
@@ -17,6 +19,7 @@ from tillwright.plans.warehouse import (
     STAGED_SCHEMA,
     Warehouse,
     new_warehouse_path,
+    shared_folder,
 )
 
 
@@ -28,6 +31,13 @@ def late_tenders(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read back, so each use reads only the columns it needs."""
+    path = f"{shared_folder(rows.sparkSession).rstrip('/')}/settlement-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def settle_late_payments(warehouse: Warehouse, root: str) -> DataFrame:
     """Settle unpaid staged rows by the late tenders in ``root``; returns the rows added to the final table.
 
@@ -38,7 +48,7 @@ def settle_late_payments(warehouse: Warehouse, root: str) -> DataFrame:
     finished one finds nothing to settle.
     """
     spark, zone = warehouse.spark, warehouse.zone
-    late = late_tenders(clean_sale_items(spark, root, zone), clean_payments(spark, root)).checkpoint()
+    late = _stored(late_tenders(clean_sale_items(spark, root, zone), clean_payments(spark, root)))
     unpaid = warehouse.staged().where("is_useful IS NULL")
     receipt = ["banner", "drop_day", "flow_no"]
     days: dict[str, set] = {}
@@ -47,15 +57,16 @@ def settle_late_payments(warehouse: Warehouse, root: str) -> DataFrame:
     scope = on_days(days)
 
     # All staged rows of these days, the unpaid ones once for each late tender. Kept, as the tables read here change below.
-    matches = late.select("*", F.lit(True).alias("unpaid"), F.lit(True).alias("late"))
-    rows = warehouse.staged().where(scope).withColumn("unpaid", F.col("is_useful").isNull()).join(matches, [*receipt, "unpaid"], "left")
-    settled = F.col("late").isNotNull()
-    rows = rows.select(
+    # Only unpaid rows take part in the join; the others stay where they are read.
+    staged = warehouse.staged().where(scope)
+    matched = staged.where("is_useful IS NULL").join(late.withColumn("settled", F.lit(True)), receipt, "left")
+    rows = staged.where("is_useful IS NOT NULL").unionByName(matched, allowMissingColumns=True)
+    rows = _stored(rows.select(
         *[c for c in (*STAGED_COLUMNS, *ITEM_LINEAGE) if c not in ("pay_type", "is_useful")],
         F.coalesce("late_type", "pay_type").alias("pay_type"),
-        F.when(settled, 1).otherwise(F.col("is_useful")).alias("is_useful"),
-        settled.alias("settled"),
-    ).checkpoint()
+        F.when(F.col("settled"), 1).otherwise(F.col("is_useful")).alias("is_useful"),
+        F.coalesce("settled", F.lit(False)).alias("settled"),
+    ))
 
     product_map, shop_map = dimension_maps(spark, root)
     promotions = all_promotions(spark, root, False, zone)
@@ -67,10 +78,12 @@ def settle_late_payments(warehouse: Warehouse, root: str) -> DataFrame:
 
 
 def daily_history(warehouse: Warehouse, root: str) -> None:
-    """Fill the staged and final tables with the daily history of all retailers."""
-    everything = F.lit(True)
-    warehouse._overwrite_partitions("staged", daily_staged_sales(warehouse.spark, root, warehouse.zone), STAGED_SCHEMA, STAGED_PARTITIONS, everything)
-    warehouse._overwrite_partitions("final", daily_final_sales(warehouse.spark, root, warehouse.zone), FINAL_SCHEMA, SALES_PARTITIONS, everything)
+    """Fill the staged and final tables with the daily history of all retailers, the final one from the staged rows."""
+    spark, zone, everything = warehouse.spark, warehouse.zone, F.lit(True)
+    warehouse._overwrite_partitions("staged", daily_staged_sales(spark, root, zone), STAGED_SCHEMA, STAGED_PARTITIONS, everything)
+    promotions = all_promotions(spark, root, False, zone)
+    final = enrich_paid_rows(warehouse.staged().where("is_useful = 1"), *dimension_maps(spark, root), promotions, DAILY_SCOPE, lineage=True)
+    warehouse._overwrite_partitions("final", final, FINAL_SCHEMA, SALES_PARTITIONS, everything)
 
 
 def settle_late_payments_job(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
