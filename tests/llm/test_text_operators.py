@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -339,6 +340,38 @@ def test_words_of_plain_texts_are_looked_up_once_for_many_texts():
     assert len(looked_up) == len(set(looked_up))
 
 
+def test_new_and_known_words_take_one_look_up_each():
+    expert, spec = tokenizer(word_encoder.TOKENIZER_FILE)
+    encoder, looked_up = word_encoder.WordEncoder(spec), []
+
+    class Counted(word_encoder.Recent):
+        def __contains__(self, word):
+            looked_up.append(word)
+            return super().__contains__(word)
+
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoder.known = Counted(3)
+    for texts in (["the cat's hat", "", "The hat"], ["a hat, été", "the dog"], ["one cat"], [" ", ""]):
+        assert [own.tolist() for own in encoder.encode(texts)] == [expert.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(looked_up) == len(set(looked_up))
+        looked_up.clear()
+
+
+def test_documents_are_encoded_together_up_to_a_size_of_text(monkeypatch):
+    monkeypatch.setattr(word_encoder, "TEXT_BYTES", 100)
+    expert, spec = tokenizer(word_encoder.TOKENIZER_FILE)
+    texts = [None, "x" * 60, "été " * 30, "", "a b", "y" * 350, None, *["to be"] * 50]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": pa.array(range(len(t)), pa.int64()), "text": pa.array(t, pa.string())}) for t in (texts, [], [None])]
+    parts = list(word_encoder.encoded(iter(batches), spec))
+    got = [(n, ids.tolist()) for doc_ids, found in parts for n, ids in zip(doc_ids, found, strict=True)]
+    assert got == [(n, expert.encode(t or "", add_special_tokens=False).ids) for own in (texts, [None]) for n, t in enumerate(own)]
+    sizes = [sum(len((texts[n] or "").encode()) for n in doc_ids[1:]) for doc_ids, _ in parts]
+    assert max(sizes) <= 100 and len(parts) < 12
+
+
 def test_identified_documents_keep_columns_of_any_name(spark):
     texts = [("the cat sat on the mat and looked at the bird", "en"), ("le chat dort sur le tapis avec une souris", "fr"), (None, None)]
     rows = spark.createDataFrame([(i, t, lang, i, i) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string, found int, __found int")

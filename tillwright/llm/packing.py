@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm.storage import shared_path, stored
-from tillwright.llm.word_encoder import tokenizer_spec, word_encoder
+from tillwright.llm.word_encoder import encoded, tokenizer_spec
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -217,21 +217,19 @@ def token_pieces(documents: DataFrame, spec: str, size: int = SEQUENCE_TOKENS, e
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, ranks = word_encoder(spec), TaskContext.get().partitionId(), [0] * (size + 1)
+        part, ranks = TaskContext.get().partitionId(), [0] * (size + 1)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                some, rows = batch.slice(at, 512), []
-                found = encoder.encode([t or "" for t in some.column("text").to_pylist()])
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), found, strict=True):
-                    own, total = ids.tobytes() + end, len(ids) + 1
-                    for start in range(0, total, size):
-                        length = min(size, total - start)
-                        rows.append((part, doc_id, start, total, length, ranks[length], own[4 * start : 4 * (start + length)]))
-                        ranks[length] += 1
-                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start", "doc_tokens", "length", "rank", "ids"])
+        for some, found in encoded(batches, spec):
+            rows = []
+            for doc_id, ids in zip(some, found, strict=True):
+                own, total = ids.tobytes() + end, len(ids) + 1
+                for start in range(0, total, size):
+                    length = min(size, total - start)
+                    rows.append((part, doc_id, start, total, length, ranks[length], own[4 * start : 4 * (start + length)]))
+                    ranks[length] += 1
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "start", "doc_tokens", "length", "rank", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
 

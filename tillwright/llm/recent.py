@@ -16,11 +16,24 @@ class Recent(dict):
         super().__init__()
         self.size, self.old = size, {}
 
-    def missing(self, words: Iterable) -> list:
-        """The distinct words without a result; all others can then be looked up."""
+    def __missing__(self, word):
+        if (result := self.old.get(word)) is not None:
+            self[word] = result
+        return result
+
+    def _forget(self) -> None:
         if len(self) > self.size:
             self.old = dict(self)
             self.clear()
+
+    def recall(self, words: Iterable) -> list:
+        """The result of each word, or None where there is none."""
+        self._forget()
+        return list(map(self.__getitem__, words))
+
+    def missing(self, words: Iterable) -> list:
+        """The distinct words without a result; all others can then be looked up."""
+        self._forget()
         missing = []
         for word in set(words):
             if word not in self:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.llm.storage import shared_path
-from tillwright.llm.word_encoder import tokenizer_spec, word_encoder
+from tillwright.llm.word_encoder import encoded, tokenizer_spec
 
 END_ID = 1
 BLOCK_IDS = 1024
@@ -29,6 +29,8 @@ RECORD_IDS = 1 << 18
 # Ids in a word and bits for each, by selector. Selector 15 holds the place of an exception.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
+# The least of these widths for an id of so many bits. Above 52 bits, where the number of bits is rounded, it is 60 anyway.
+FITTING = WIDTHS[1:][np.searchsorted(WIDTHS[1:], np.arange(61))].astype(np.uint8)
 EXCEPTION = 1 << 59
 RECORD = "part int, record long, doc_ids array<long>, lengths array<long>, words binary, blocks array<long>, exceptions array<long>"
 
@@ -43,10 +45,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not n:
         return np.empty(0, np.uint64), np.empty(0, np.int64), exceptions
     # For each place, the first selector (so the most ids) that fits what follows in its block.
-    left = (np.minimum(n, (np.arange(n) // BLOCK_IDS + 1) * BLOCK_IDS) - np.arange(n)).astype(np.int16)
-    widest = np.zeros(n, np.uint8)
-    for narrower, width in zip(WIDTHS[1:], WIDTHS[2:]):
-        np.copyto(widest, width, where=values >> np.uint64(narrower) != 0, casting="unsafe")
+    left = np.resize(np.arange(BLOCK_IDS, 0, -1, dtype=np.int16), n)
+    last = (n - 1) // BLOCK_IDS * BLOCK_IDS
+    left[last:] = np.arange(n - last, 0, -1)
+    widest = FITTING[np.frexp(values.astype(np.float64))[1]]
     choice, reach = np.full(n, 15, np.uint8), 1
     for selector in range(14, -1, -1):
         count, width = int(COUNTS[selector]), int(WIDTHS[selector])
@@ -55,22 +57,28 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # The widest id among the next `count`, from two overlapping runs of the last length.
         widest = np.maximum(widest[: n - count + 1], widest[count - reach :])
         reach = count
-        np.copyto(choice[: len(widest)], selector, where=(widest <= width) & (left[: len(widest)] >= count))
+        fits = (widest <= width) & (left[: len(widest)] >= count)
+        if not fits.any():
+            break
+        # What fits here has fitted every selector above.
+        choice[: len(widest)] -= fits
     # All blocks step through their ids side by side.
-    at, ends, starts = np.arange(0, n, BLOCK_IDS), np.r_[np.arange(BLOCK_IDS, n, BLOCK_IDS), n], []
+    at, ends, begins = np.arange(0, n, BLOCK_IDS), np.r_[np.arange(BLOCK_IDS, n, BLOCK_IDS), n], np.zeros(n, bool)
     while len(at):
-        starts.append(at)
+        begins[at] = True
         at = at + COUNTS[choice[at]]
         going = at < ends
         at, ends = at[going], ends[going]
-    starts = np.sort(np.concatenate(starts))
+    starts = np.flatnonzero(begins)
     selectors = choice[starts]
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors):
-        own = np.flatnonzero(selectors == selector)
         if width := int(WIDTHS[selector]):
+            own = np.flatnonzero(selectors == selector)
+            first, word = starts[own], words[own]
             for k in range(COUNTS[selector]):
-                words[own] |= values[starts[own] + k] << np.uint64(k * width)
+                word |= values[first + k] << np.uint64(k * width)
+            words[own] = word
     return words, np.flatnonzero(starts % BLOCK_IDS == 0), exceptions
 
 
@@ -101,7 +109,7 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, record = word_encoder(spec), TaskContext.get().partitionId(), 0
+        part, record = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids, size, end = [], [], [], 0, np.array([end_id], np.uint32)
 
         def rows() -> pa.RecordBatch:
@@ -110,19 +118,16 @@ def write_token_files(documents: DataFrame, spec: str, path: str, end_id: int =
             columns = [pa.array([part], pa.int32()), pa.array([record], pa.int64()), lists[0], lists[1], pa.array([words.astype("<u8").tobytes()]), lists[2], lists[3]]
             return pa.RecordBatch.from_arrays(columns, ["part", "record", "doc_ids", "lengths", "words", "blocks", "exceptions"])
 
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                some = batch.slice(start, 512)
-                found = encoder.encode([t or "" for t in some.column("text").to_pylist()])
-                for doc_id, own in zip(some.column("doc_id").to_pylist(), found, strict=True):
-                    doc_ids.append(doc_id)
-                    lengths.append(len(own) + 1)
-                    ids += [own, end]
-                    size += len(own) + 1
-                    if size >= RECORD_IDS:
-                        yield rows()
-                        record, size = record + 1, 0
-                        doc_ids, lengths, ids = [], [], []
+        for some, found in encoded(batches, spec):
+            for doc_id, own in zip(some, found, strict=True):
+                doc_ids.append(doc_id)
+                lengths.append(len(own) + 1)
+                ids += [own, end]
+                size += len(own) + 1
+                if size >= RECORD_IDS:
+                    yield rows()
+                    record, size = record + 1, 0
+                    doc_ids, lengths, ids = [], [], []
         if doc_ids:
             yield rows()
 

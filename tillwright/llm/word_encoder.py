@@ -10,33 +10,41 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillwright.llm.recent import Recent
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers (see `Recent`).
-REMEMBERED_WORDS = 200_000
-WORDS_IN_A_CALL = 200
+REMEMBERED_WORDS = 400_000
+WORDS_IN_A_CALL = 20
+# Documents are encoded together up to about so many bytes of text: the more, the fewer words are looked up again.
+TEXT_BYTES = 4 << 20
 
 # Latin-1 texts without other control characters. For them, the pattern below splits as the tokenizer's own does.
 _PLAIN = re.compile(r"[\t\n\r -~¡-ÿ]*")
-_WORDS = re.compile(r"[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼-¾]|[^\sa-z0-9ª²³µ¹º¼-¾ß-öø-ÿ]+")
+_WORDS = re.compile(r"[a-zªµºß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9²³¹¼-¾]|[^\sa-z0-9ª²³µ¹º¼-¾ß-öø-ÿ]+".encode("latin-1"))
 
 # The same split for arrays of characters: space, letters, digits (each a word by itself) and other signs.
 SPACE, LETTER, DIGIT, SIGN = range(4)
-_KINDS = np.array([SPACE if c.isspace() else LETTER if c.isalpha() else DIGIT if c.isnumeric() else SIGN for c in map(chr, range(256))], np.uint8)
+_LATIN = [chr(c) for c in range(256)]
+_KINDS = bytes(SPACE if c.isspace() else LETTER if c.isalpha() else DIGIT if c.isnumeric() else SIGN for c in _LATIN)
+_LOWER = "".join(_LATIN).lower().encode("latin-1")
+_SPACES = "".join(filter(str.isspace, _LATIN)).encode("latin-1")
 
 
-def _plain_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _plain_words(texts: list[str]) -> tuple[list[bytes], pa.Array, np.ndarray]:
     """Distinct words of plain texts, the places among them of all words in order, and the number of words before each text and in all."""
-    data = np.frombuffer("\n".join([*texts, "\n\n"]).lower().encode("latin-1"), np.uint8)
-    kinds = _KINDS[data]
-    starts = np.r_[True, kinds[1:] != kinds[:-1]] & (kinds != SPACE) | (kinds == DIGIT)
+    lower = "\n".join([*texts, "\n\n"]).encode("latin-1").translate(_LOWER)
+    data, kinds = np.frombuffer(lower, np.uint8), np.frombuffer(lower.translate(_KINDS), np.uint8)
+    inside = kinds != SPACE
+    starts = np.r_[True, kinds[1:] != kinds[:-1]] & inside | (kinds == DIGIT)
     # An apostrophe after a letter, digit or space takes the letters of a contraction with it.
     marks = np.flatnonzero(starts & (data == ord("'")))
     first, second = data[marks + 1], data[marks + 2]
@@ -45,13 +53,14 @@ def _plain_words(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     marks, length = marks[length > 0], length[length > 0]
     starts[marks + 1] = False
     after = marks + 1 + length
-    starts[after] = kinds[after] != SPACE
+    starts[after] = inside[after]
 
-    begins, inside = np.flatnonzero(starts), kinds != SPACE
-    offsets = np.r_[np.cumsum(inside, dtype=np.int32)[begins] - 1, np.count_nonzero(inside)].astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-    distinct = [w.decode("latin-1") for w in words.dictionary.to_numpy(zero_copy_only=False)]
-    return distinct, words.indices.to_numpy(), np.searchsorted(begins, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+    joined = lower.translate(None, _SPACES)
+    offsets = np.append(np.flatnonzero(starts[inside]), len(joined)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
+    borders = accumulate((len(t) + 1 for t in texts), initial=0)
+    counts = [np.count_nonzero(starts[a:b]) for a, b in pairwise(borders)]
+    return words.dictionary.to_pylist(), words.indices, np.cumsum([0, *counts])
 
 
 def tokenizer_spec(folder: str | None = None) -> str:
@@ -86,35 +95,41 @@ class WordEncoder:
     def _plain(self, text: str) -> bool:
         return _PLAIN.fullmatch(text) is not None and not any(a in text for a in self.added)
 
-    def _split(self, text: str) -> list[str]:
-        """Lower-case words, and whole pieces between spaces where only the library can tell the words."""
+    def _split(self, text: str) -> list[bytes | str]:
+        """Lower-case words as Latin-1 bytes, and whole pieces between spaces where only the library can tell the words."""
         pieces = text.replace("\n", " ").split(" ")
-        return list(chain.from_iterable(_WORDS.findall(p.lower()) if self._plain(p) else [p] for p in pieces))
-
-    def _learn(self, units: list[str]) -> None:
-        words, pieces = [], []
-        for unit in units:
-            (words if self._plain(unit) else pieces).append(unit)
+        return list(chain.from_iterable(_WORDS.findall(p.lower().encode("latin-1")) if self._plain(p) else [p] for p in pieces))
+
+    def _learn_words(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of each word, which are remembered."""
+        groups = [b" ".join(words[i : i + WORDS_IN_A_CALL]).decode("latin-1") for i in range(0, len(words), WORDS_IN_A_CALL)]
+        found = self.words.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(f.ids for f in found), "<u4")
+        packed, ends = ids.tobytes(), 4 * np.flatnonzero(self.ends[ids]) + 4
+        results = [packed[a:b] for a, b in pairwise([0, *ends.tolist()])]
+        self.known.update(zip(words, results, strict=True))
+        return results
+
+    def _learn(self, units: list[bytes | str]) -> None:
+        pieces = [u for u in units if isinstance(u, str)]
         for piece, found in zip(pieces, self.whole.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        groups = [words[i : i + WORDS_IN_A_CALL] for i in range(0, len(words), WORDS_IN_A_CALL)]
-        for group, found in zip(groups, self.words.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids, start = np.array(found.ids, "<u4"), 0
-            packed = ids.tobytes()
-            for word, end in zip(group, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
-                self.known[word] = packed[start:end]
-                start = end
+        self._learn_words([u for u in units if isinstance(u, bytes)])
 
     def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         words, places, borders = _plain_words(texts)
-        self._learn(self.known.missing(words))
-        found = [self.known[w] for w in words]
-        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+        if not words:
+            return [np.empty(0, "<u4") for _ in texts]
+        found = self.known.recall(words)
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._learn_words([words[i] for i in new]), strict=True):
+            found[i] = ids
         # The ids of all words, one after the other.
-        counts, firsts = sizes[places], (np.cumsum(sizes) - sizes)[places]
-        ends = np.r_[0, np.cumsum(counts)]
-        every = ids[np.repeat(firsts - ends[:-1], counts) + np.arange(ends[-1])]
-        return [every[a:b] for a, b in pairwise(ends[borders].tolist())]
+        every = pa.array(found, pa.large_binary()).take(places)
+        _, offsets, data = every.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(every) + 1)[borders] // 4
+        ids = np.frombuffer(data, "<u4", ends[-1])
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as unsigned 32-bit integers."""
@@ -134,3 +149,14 @@ def word_encoder(spec: str) -> WordEncoder:
         _ENCODERS.clear()
         _ENCODERS[spec] = WordEncoder(spec)
     return _ENCODERS[spec]
+
+
+def encoded(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and token ids of the documents in ``batches(doc_id, text)``, some at a time. A null text counts as empty."""
+    encoder = word_encoder(spec)
+    for batch in filter(len, batches):
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            some = batch.slice(start, end - start)
+            yield some.column("doc_id").to_pylist(), encoder.encode([t or "" for t in some.column("text").to_pylist()])
